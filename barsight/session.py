@@ -50,9 +50,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared work root for written outputs and staging.
 
     The root is ``spark.barsight.workDir`` when set, else the session's
-    checkpoint folder.  It must be storage every executor can reach.
+    checkpoint folder, else its warehouse folder.  It must be storage every
+    executor can reach.
     """
-    root = spark.conf.get("spark.barsight.workDir", None) or checkpoint_root(spark)
+    root = (spark.conf.get("spark.barsight.workDir", None) or checkpoint_root(spark)
+            or spark.conf.get("spark.sql.warehouse.dir", None))
     if not root:
         raise ValueError(
             "no shared work folder: set spark.checkpoint.dir or spark.barsight.workDir")
