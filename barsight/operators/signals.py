@@ -65,3 +65,24 @@ def crossovers(history: DataFrame) -> DataFrame:
     return (with_prev.withColumn("Direction", direction)
             .filter(F.col("_prev").isNotNull() & cur.isNotNull() & F.col("Direction").isNotNull())
             .select("Date", "Ticker", "Direction", "Price", "MA50", "MA_Diff_Pct"))
+
+
+def last_series_rows(series: DataFrame, window: int = 50) -> DataFrame:
+    """Each ticker's newest series row with its full moving average: Ticker, Date, Price, MA50.
+
+    It depends on the ticker's own rows only, so it can be kept per ticker as
+    bars arrive; ``signals_from_last_rows`` turns it into the latest signals.
+    """
+    with_ma = series.withColumn("MA50", moving_average("Price", window))
+    newest = with_ma.groupBy("Ticker").agg(
+        F.max_by(F.struct("Date", "Price", "MA50"), "Date").alias("_row"))
+    return newest.select("Ticker", "_row.Date", "_row.Price", "_row.MA50")
+
+
+def signals_from_last_rows(last_rows: DataFrame) -> DataFrame:
+    """Latest signals from per-ticker newest rows: tickers whose newest row is on the latest date."""
+    latest = last_rows.select(F.max("Date")).scalar()
+    snap = last_rows.filter(F.col("Date") == latest)
+    return (snap.withColumn("MA_Diff_Pct", ma_distance())
+            .withColumn("Trend", classify_trend("MA_Diff_Pct"))
+            .select("Ticker", "Price", "MA50", "MA_Diff_Pct", "Trend"))

@@ -8,8 +8,9 @@ with the declared update schema and handles each micro-batch in
 1. invalid rows go to the batch's quarantine table with their reason;
 2. valid rows go to the batch's change table (trimmed ticker, parsed date,
    load_id kept);
-3. optional derived outputs (signals, growth, headline) are recomputed on the
-   merged prices and written beside them;
+3. per-ticker outputs (growth, each ticker's newest row with its average)
+   are recomputed for the tickers the batch touched only, and written beside
+   them;
 4. a marker is written last.
 
 Each batch writes into its own attempt folder and is visible only once its
@@ -22,6 +23,11 @@ The merged price table is the history upserted with every published change
 (``merged_prices``): the winner per (ticker, sector, trade_date) is chosen by
 the same rule as the batch upsert, which is order-independent, so batches
 may hold several loads and loads may arrive in any grouping.
+
+A per-ticker output depends on one ticker's own series, so a batch costs the
+history of the tickers it touched, not the whole table.  ``current(name)``
+takes, per ticker, the rows of the newest batch that touched it, and the
+base computation (made once when the stream starts) for the others.
 """
 
 from __future__ import annotations
@@ -38,7 +44,7 @@ from barsight.schemas import BAR_UPDATES, DAILY_BARS
 from barsight.sources import publish
 
 MARKER = "_PUBLISHED"
-Derived = Callable[[DataFrame], DataFrame]
+PerTicker = Callable[[DataFrame], DataFrame]
 
 
 def read_update_stream(spark: SparkSession, landing_dir: str,
@@ -65,16 +71,17 @@ class UpdateMerger:
     """Merge a stream of update loads into a price history, batch by batch.
 
     ``state_dir`` holds the stream checkpoint and the per-batch folders; it
-    must be shared storage.  ``derived`` maps an output name to a function of
-    the merged prices whose result is written with every batch.
+    must be shared storage.  ``per_ticker`` maps an output name to a function
+    from landed bars to rows keyed by Ticker that uses each ticker's own bars
+    only (its growth, its newest row, ...).
     """
 
     def __init__(self, spark: SparkSession, history_path: str, state_dir: str,
-                 derived: dict[str, Derived] | None = None):
+                 per_ticker: dict[str, PerTicker] | None = None):
         self.spark = spark
         self.history_path = history_path
         self.state_dir = state_dir.rstrip("/")
-        self.derived = derived or {}
+        self.per_ticker = per_ticker or {}
 
     @property
     def batches_dir(self) -> str:
@@ -121,12 +128,37 @@ class UpdateMerger:
         """The history upserted with the published changes."""
         return merge_changes(self.history(), self.changes(attempts))
 
-    def latest(self, name: str) -> DataFrame:
-        """The derived output ``name`` as written by the newest published batch."""
+    @property
+    def base_dir(self) -> str:
+        return f"{self.state_dir}/base"
+
+    def _base_attempt(self) -> str | None:
+        done = [a for a in _list_dirs(self.spark, self.base_dir)
+                if _exists(self.spark, f"{a}/{MARKER}/_SUCCESS")]
+        return done[0] if done else None
+
+    def ensure_base(self) -> None:
+        """Compute the per-ticker outputs on the history once, before any batch."""
+        if not self.per_ticker or self._base_attempt() is not None:
+            return
+        attempt = f"{self.base_dir}/attempt-{uuid.uuid4().hex[:12]}"
+        for name, fn in self.per_ticker.items():
+            fn(self.history()).write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        publish.mark_published(self.spark, attempt, {"base": 0})
+
+    def current(self, name: str) -> DataFrame:
+        """The per-ticker output ``name`` with every published batch applied."""
+        self.ensure_base()
+        base = self.spark.read.parquet(f"{self._base_attempt()}/{name}")
         attempts = self.published()
         if not attempts:
-            return self.derived[name](self.merged_prices([]))
-        return self.spark.read.parquet(f"{attempts[-1]}/{name}")
+            return base
+        versions = self.spark.read.parquet(*[f"{a}/{name}" for a in attempts])
+        newest = versions.groupBy("Ticker").agg(F.max("_batch").alias("_newest"))
+        fresh = (versions.join(newest, "Ticker")
+                 .filter(F.col("_batch") == F.col("_newest")).drop("_batch", "_newest"))
+        untouched = base.join(newest.select("Ticker"), "Ticker", "left_anti")
+        return untouched.unionByName(fresh).select(*base.columns)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         root = self._batch_root(batch_id)
@@ -143,14 +175,19 @@ class UpdateMerger:
              .write.mode("errorifexists").parquet(f"{attempt}/changes"))
         finally:
             marked.unpersist()
-        if self.derived:
+        if self.per_ticker:
+            touched = self.spark.read.parquet(f"{attempt}/changes").select(
+                F.col("ticker")).distinct()
             merged = self.merged_prices(self.published() + [attempt])
-            for name, fn in self.derived.items():
-                fn(merged).write.mode("errorifexists").parquet(f"{attempt}/{name}")
+            bars = merged.join(touched, "ticker", "left_semi")
+            for name, fn in self.per_ticker.items():
+                (fn(bars).withColumn("_batch", F.lit(batch_id).cast("long"))
+                 .write.mode("errorifexists").parquet(f"{attempt}/{name}"))
         publish.mark_published(self.spark, attempt, {"batch": batch_id})
 
     def start(self, stream: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
+        self.ensure_base()
         writer = (stream.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", f"{self.state_dir}/checkpoint"))
         if available_now:
