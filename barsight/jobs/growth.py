@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.jobs import common
-from barsight.jobs.prices import RETURNS_SQL
+from barsight.jobs.prices import RETURNS_SQL, returns_sql
 from barsight.jobs.signals import latest_signal_rows
 from barsight.operators import dashboard
 from barsight.operators import growth as growth_ops
@@ -25,6 +25,36 @@ SELECT "Date", Ticker,
 FROM returns"""
 
 
+# Notebook growth: log of (1 + return) where positive, running sum, exponent,
+# value rounded half away from zero.
+WEALTH_GROWTH_LOG_SQL = "WITH " + RETURNS_SQL + """,
+logs AS (
+  SELECT "Date", Ticker, Daily_Return,
+         CASE WHEN Daily_Return IS NOT NULL AND 1.0 + Daily_Return > 0
+              THEN ln(1.0 + Daily_Return) END AS Log_Return
+  FROM returns),
+sums AS (
+  SELECT *, sum(Log_Return) OVER (PARTITION BY Ticker ORDER BY "Date"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS Sum_Log_Return
+  FROM logs)
+SELECT "Date", Ticker, Daily_Return, Log_Return, Sum_Log_Return,
+       exp(Sum_Log_Return) AS Cumulative_Growth,
+       round(exp(Sum_Log_Return) * 100000.0, 0) + 0.0 AS Investment_Value_Numeric
+FROM sums"""
+
+# Growth over the trailing 60 months ending at the table's latest date.
+WEALTH_GROWTH_ASOF_SQL = "WITH " + returns_sql(
+    "(SELECT * FROM daily_bars WHERE trade_date BETWEEN "
+    "(SELECT max(trade_date) FROM daily_bars) - INTERVAL 60 MONTH "
+    "AND (SELECT max(trade_date) FROM daily_bars))") + """
+SELECT "Date", Ticker,
+       round_even(product(1.0 + Daily_Return_Filled) OVER (
+         PARTITION BY Ticker ORDER BY "Date"
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) * 100000.0, 0) + 0.0
+         AS Investment_Value_Numeric
+FROM returns"""
+
+
 def growth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_ops.wealth_growth(common.returns(spark, data_dir))
 

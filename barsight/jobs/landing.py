@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barsight.jobs import common
+from barsight.functions.landing import LANDED_DATE_PATTERN
 from barsight.operators import ingest
 from barsight.session import work_dir
 from barsight.sources import publish, tables
@@ -20,6 +21,46 @@ WHERE b.trade_date BETWEEN DATE '2024-12-31' - INTERVAL 60 MONTH AND DATE '2024-
   AND EXISTS (SELECT 1 FROM basket k WHERE k.sector = b.sector AND k.ticker = b.ticker)"""
 
 
+# Update-row validity: trimmed ticker non-empty, trimmed date text a real
+# YYYY-MM-DD date alone or followed by a time and optional offset.
+VALID_UPDATES_SQL = """
+checked AS (
+  SELECT *, CASE WHEN trim(ticker) <> '' THEN trim(ticker) END AS clean_ticker,
+         CASE WHEN regexp_full_match(trim(trade_date), '""" + LANDED_DATE_PATTERN.strip("^$") + """')
+              THEN CAST(try_strptime(substr(trim(trade_date), 1, 10), '%Y-%m-%d') AS DATE)
+         END AS day
+  FROM bar_updates)"""
+
+VALIDATE_BAR_UPDATES_SQL = "WITH " + VALID_UPDATES_SQL + """
+SELECT load_id, loaded_at, trade_date, ticker,
+       CASE WHEN clean_ticker IS NULL THEN 'missing_ticker' ELSE 'bad_date' END AS reason
+FROM checked WHERE clean_ticker IS NULL OR day IS NULL"""
+
+UNION_LANDINGS_SQL = "WITH " + VALID_UPDATES_SQL + """
+SELECT trade_date, ticker, sector, close, adj_close, volume, loaded_at FROM daily_bars
+UNION ALL
+SELECT day, clean_ticker, sector, close, adj_close, volume, loaded_at FROM checked
+WHERE clean_ticker IS NOT NULL AND day IS NOT NULL"""
+
+BAR_UPSERT_SQL = "WITH " + VALID_UPDATES_SQL + """,
+candidates AS (
+  SELECT trade_date, ticker, sector, close, adj_close, volume, loaded_at,
+         0 AS is_update, NULL::BIGINT AS load_id FROM daily_bars
+  UNION ALL
+  SELECT day, clean_ticker, sector, close, adj_close, volume, loaded_at, 1, load_id
+  FROM checked WHERE clean_ticker IS NOT NULL AND day IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY ticker, sector, trade_date
+           ORDER BY loaded_at DESC, is_update DESC, load_id DESC NULLS LAST,
+                    CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST,
+                    adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM candidates)
+SELECT trade_date, ticker, sector, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+       adj_close, volume, loaded_at
+FROM ranked WHERE rn = 1"""
+
+
 def expand_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments to load: one row per distinct (sector, ticker) of the basket."""
     return ingest.expand_basket(tables.basket(spark, data_dir))

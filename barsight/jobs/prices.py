@@ -11,28 +11,34 @@ from barsight.operators import quality
 from barsight.operators.series import moving_average as ma, on_latest_date
 
 # One price per (ticker, trade_date): latest-loaded row, then larger price,
-# NaN read as null and nulls lowest.  Shared by the SQL below.
-SERIES_SQL = """
+# NaN read as null and nulls lowest.  ``bars`` is the source relation and
+# ``price`` the landed price column; the other price column rides along.
+def series_sql(bars: str = "daily_bars", price: str = "close") -> str:
+    other = "adj_close" if price == "close" else "close"
+    return f"""
 series AS (
-  SELECT trade_date AS "Date", ticker AS Ticker, px AS Price, adj AS Adj_Close,
-         volume AS Volume, n AS "Rows"
+  SELECT trade_date AS "Date", ticker AS Ticker, px AS Price,
+         {'ox' if price == 'close' else 'px'} AS Adj_Close, volume AS Volume, n AS "Rows"
   FROM (
     SELECT trade_date, ticker, volume,
-           CASE WHEN isnan(close) THEN NULL ELSE close END AS px,
-           CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj,
+           CASE WHEN isnan({price}) THEN NULL ELSE {price} END AS px,
+           CASE WHEN isnan({other}) THEN NULL ELSE {other} END AS ox,
            count(*) OVER (PARTITION BY ticker, trade_date) AS n,
            row_number() OVER (
              PARTITION BY ticker, trade_date
              ORDER BY loaded_at DESC,
-                      CASE WHEN isnan(close) THEN NULL ELSE close END DESC NULLS LAST,
-                      CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END DESC NULLS LAST,
+                      CASE WHEN isnan({price}) THEN NULL ELSE {price} END DESC NULLS LAST,
+                      CASE WHEN isnan({other}) THEN NULL ELSE {other} END DESC NULLS LAST,
                       volume DESC NULLS LAST) AS rn
-    FROM daily_bars)
+    FROM {bars})
   WHERE rn = 1)"""
 
+
+SERIES_SQL = series_sql()
+
 # Daily returns on the series: prices carried forward over nulls, null after
 # a zero price, and the zero-filled copy.
-RETURNS_SQL = SERIES_SQL + """,
+RETURNS_TAIL_SQL = """,
 carried AS (
   SELECT *, last_value(Price IGNORE NULLS) OVER (
               PARTITION BY Ticker ORDER BY "Date"
@@ -45,6 +51,13 @@ returns AS (
            AS Daily_Return_Filled
   FROM carried)"""
 
+
+def returns_sql(bars: str = "daily_bars", price: str = "close") -> str:
+    return series_sql(bars, price) + RETURNS_TAIL_SQL
+
+
+RETURNS_SQL = returns_sql()
+
 PRICE_SERIES_SQL = "WITH " + SERIES_SQL + """
 SELECT "Date", Ticker, Price, Adj_Close, Volume, "Rows" FROM series"""
 

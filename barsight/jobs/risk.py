@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.jobs import common
-from barsight.jobs.prices import RETURNS_SQL
+from barsight.jobs.prices import RETURNS_SQL, returns_sql
 from barsight.jobs.signals import latest_signal_rows
 from barsight.operators import risk as risk_ops
 from barsight.operators.ranking import numbered
@@ -26,6 +26,49 @@ SELECT p.Ticker, p.Sector,
 FROM pairs p JOIN per_ticker t ON p.Ticker = t.Ticker"""
 
 
+# As the risk profile, with the series price taken from adj_close.
+RISK_PROFILE_ADJUSTED_SQL = "WITH " + returns_sql(price="adj_close") + RISK_PROFILE_SQL[
+    RISK_PROFILE_SQL.index(",\nper_ticker"):]
+
+# Notebook risk: unfilled returns, half-up rounding, sector baseline, class,
+# gap and rank; rows without a volatility are left out.
+SECTOR_RISK_REPORT_SQL = "WITH " + RETURNS_SQL + """,
+per_ticker AS (
+  SELECT Ticker, stddev_samp(Daily_Return) AS sd, avg(Daily_Return) AS mu
+  FROM returns GROUP BY Ticker),
+pairs AS (SELECT DISTINCT ticker AS Ticker, sector AS Sector FROM daily_bars),
+risk AS (
+  SELECT p.Ticker, p.Sector,
+         round(t.sd * (sqrt(252.0) * 100.0), 2) + 0.0 AS Volatility_Annual_Pct,
+         round(t.mu * (252.0 * 100.0), 2) + 0.0 AS Return_Annual_Pct
+  FROM pairs p JOIN per_ticker t ON p.Ticker = t.Ticker),
+report AS (
+  SELECT r.Sector, r.Ticker, r.Volatility_Annual_Pct, r.Return_Annual_Pct,
+         b.std_volatility_pct AS Std_Volatility_Pct,
+         CASE WHEN r.Volatility_Annual_Pct < b.std_volatility_pct * 0.8e0 THEN 'Low'
+              WHEN r.Volatility_Annual_Pct > b.std_volatility_pct * 1.2e0 THEN 'High'
+              ELSE 'Standard' END AS Risk_Comparison,
+         round(r.Volatility_Annual_Pct - b.std_volatility_pct, 2) + 0.0 AS Volatility_vs_Std_Pct
+  FROM risk r LEFT JOIN sector_baselines b ON r.Sector = b.sector
+  WHERE r.Volatility_Annual_Pct IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY Volatility_Annual_Pct DESC NULLS LAST, Ticker, Sector)
+            AS INTEGER) AS Rank, *
+FROM report"""
+
+SECTOR_RISK_SUMMARY_SQL = """
+SELECT Sector, count_if(Risk_Comparison = 'Low') AS Low,
+       count_if(Risk_Comparison = 'Standard') AS Standard,
+       count_if(Risk_Comparison = 'High') AS High, count(*) AS Tickers,
+       bool_or(Std_Volatility_Pct IS NOT NULL) AS Has_Baseline,
+       avg(Volatility_Annual_Pct) AS Avg_Volatility_Pct
+FROM (""" + SECTOR_RISK_REPORT_SQL + """) GROUP BY Sector"""
+
+RISK_RANKING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Volatility_Annual_Pct DESC NULLS LAST, Ticker, Sector)
+            AS INTEGER) AS Rank, Ticker, Sector, Volatility_Annual_Pct, Return_Annual_Pct
+FROM (""" + RISK_PROFILE_SQL + """)"""
+
+
 def risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk per (Ticker, Sector) from zero-filled returns (batch rules)."""
     return risk_ops.risk_profile(common.returns(spark, data_dir, with_sectors=True))

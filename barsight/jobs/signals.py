@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 from barsight.functions.labels import (NEUTRAL, STRONG_BEARISH, STRONG_BULLISH, WEAK_BEARISH,
                                       WEAK_BULLISH, is_bearish, is_bullish)
 from barsight.jobs import common
-from barsight.jobs.prices import SERIES_SQL
+from barsight.jobs.prices import SERIES_SQL, series_sql
 from barsight.operators import signals as sig
 from barsight.operators.series import on_latest_date, price_series
 
-# Distance from the full 50-row average on every series row, with its label.
-TREND_HISTORY_SQL = "WITH " + SERIES_SQL + """,
+def trend_case_sql(diff: str, neutral: bool = True) -> str:
+    """SQL for the trend label of a rounded distance column."""
+    rest = (f"WHEN {diff} < 0 THEN '{WEAK_BEARISH}' ELSE '{NEUTRAL}'" if neutral
+            else f"ELSE '{WEAK_BEARISH}'")
+    return (f"CASE WHEN {diff} > 2 THEN '{STRONG_BULLISH}' "
+            f"WHEN {diff} > 0 THEN '{WEAK_BULLISH}' "
+            f"WHEN {diff} < -2 THEN '{STRONG_BEARISH}' {rest} END")
+
+
+# Distance from the full 50-row average on every series row of ``bars``,
+# rounded half to even, with its label.
+def trend_history_sql(bars: str = "daily_bars") -> str:
+    return "WITH " + series_sql(bars) + """,
 ma AS (
   SELECT "Date", Ticker, Price,
          CASE WHEN count(Price) OVER w = 50 THEN avg(Price) OVER w END AS MA50
@@ -25,14 +36,12 @@ dist AS (
   SELECT *, round_even((Price - MA50) / NULLIF(MA50, 0) * 100.0 * 100, 0) / 100 + 0.0
               AS MA_Diff_Pct
   FROM ma)
-SELECT "Date", Ticker, Price, MA50, MA_Diff_Pct,
-       CASE WHEN MA_Diff_Pct > 2 THEN '""" + STRONG_BULLISH + """'
-            WHEN MA_Diff_Pct > 0 THEN '""" + WEAK_BULLISH + """'
-            WHEN MA_Diff_Pct < -2 THEN '""" + STRONG_BEARISH + """'
-            WHEN MA_Diff_Pct < 0 THEN '""" + WEAK_BEARISH + """'
-            ELSE '""" + NEUTRAL + """' END AS Trend
+SELECT "Date", Ticker, Price, MA50, MA_Diff_Pct, """ + trend_case_sql("MA_Diff_Pct") + """ AS Trend
 FROM dist"""
 
+
+TREND_HISTORY_SQL = trend_history_sql()
+
 TREND_SIGNALS_SQL = """
 SELECT Ticker, Price, MA50, MA_Diff_Pct, Trend FROM (""" + TREND_HISTORY_SQL + """)
 WHERE "Date" = (SELECT max(trade_date) FROM daily_bars)"""
@@ -43,7 +52,47 @@ SELECT "Date", count_if(contains(Trend, 'Bullish')) AS Bullish,
        count(*) - count_if(contains(Trend, 'Bullish')) - count_if(contains(Trend, 'Bearish'))
          AS Neutral,
        count(*) AS Tickers
-FROM (""" + TREND_HISTORY_SQL + """) GROUP BY "Date\""""
+FROM (""" + TREND_HISTORY_SQL + """) GROUP BY 1"""
+
+# Notebook signals: mean of up to 50 rows, half-up rounding, no neutral label.
+TREND_SIGNALS_NOTEBOOK_SQL = "WITH " + SERIES_SQL + """,
+ma AS (
+  SELECT "Date", Ticker, Price, avg(Price) OVER (
+           PARTITION BY Ticker ORDER BY "Date" ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS MA50
+  FROM series),
+dist AS (
+  SELECT *, round((Price - MA50) / NULLIF(MA50, 0) * 100.0, 2) + 0.0 AS MA_Diff_Pct FROM ma
+  WHERE "Date" = (SELECT max(trade_date) FROM daily_bars))
+SELECT Ticker, Price, MA50, MA_Diff_Pct, """ + trend_case_sql("MA_Diff_Pct", neutral=False) + """
+  AS Trend
+FROM dist"""
+
+TREND_CROSSOVERS_SQL = """
+WITH h AS (""" + TREND_HISTORY_SQL + """),
+p AS (SELECT *, lag(MA_Diff_Pct) OVER (PARTITION BY Ticker ORDER BY "Date") AS prev FROM h)
+SELECT "Date", Ticker,
+       CASE WHEN prev <= 0 AND MA_Diff_Pct > 0 THEN 'up' ELSE 'down' END AS Direction,
+       Price, MA50, MA_Diff_Pct
+FROM p
+WHERE prev IS NOT NULL AND MA_Diff_Pct IS NOT NULL
+  AND ((prev <= 0 AND MA_Diff_Pct > 0) OR (prev >= 0 AND MA_Diff_Pct < 0))"""
+
+SECTOR_TREND_BREADTH_SQL = """
+WITH s AS (""" + TREND_SIGNALS_SQL + """),
+sec AS (SELECT DISTINCT ticker AS Ticker, sector AS Sector FROM daily_bars
+        WHERE trade_date = (SELECT max(trade_date) FROM daily_bars))
+SELECT sec.Sector, count_if(contains(Trend, 'Bullish')) AS Bullish,
+       count_if(contains(Trend, 'Bearish')) AS Bearish,
+       count(*) - count_if(contains(Trend, 'Bullish')) - count_if(contains(Trend, 'Bearish'))
+         AS Neutral,
+       count(*) AS Tickers
+FROM s JOIN sec ON s.Ticker = sec.Ticker GROUP BY sec.Sector"""
+
+TREND_SIGNALS_ASOF_SQL = """
+WITH h AS (""" + trend_history_sql(
+    "(SELECT * FROM daily_bars WHERE trade_date <= DATE '2024-06-28')") + """)
+SELECT DATE '2024-06-28' AS As_Of, Ticker, Price, MA50, MA_Diff_Pct, Trend FROM h
+WHERE "Date" = (SELECT max(trade_date) FROM daily_bars WHERE trade_date <= DATE '2024-06-28')"""
 
 
 def latest_signal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
