@@ -55,6 +55,23 @@ SELECT "Date", Ticker,
 FROM returns"""
 
 
+# Leaderboard of the latest log-growth values with lakh-style digit groups:
+# the last three digits, then pairs leftwards.
+GROWTH_LEADERBOARD_SQL = """
+WITH g AS (""" + WEALTH_GROWTH_LOG_SQL + """),
+latest AS (SELECT Ticker, Investment_Value_Numeric AS v FROM g
+           WHERE "Date" = (SELECT max(trade_date) FROM daily_bars)),
+digits AS (SELECT *, CAST(abs(CAST(trunc(v) AS BIGINT)) AS VARCHAR) AS d FROM latest)
+SELECT CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, Ticker) AS INTEGER) AS Rank, Ticker,
+       CASE WHEN v IS NULL THEN '0' ELSE
+         (CASE WHEN trunc(v) < 0 THEN '-' ELSE '' END) ||
+         CASE WHEN length(d) <= 3 THEN d ELSE
+           ltrim(reverse(regexp_replace(reverse(left(d, length(d) - 3)), '(\\d\\d)', '\\1,', 'g')),
+                 ',') || ',' || right(d, 3) END
+       END AS Current_Value_INR
+FROM digits"""
+
+
 def growth_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_ops.wealth_growth(common.returns(spark, data_dir))
 
