@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsight.jobs import common
 from barsight.operators import correlation as corr
 from barsight.operators import quality
-from barsight.operators.series import moving_average as ma, on_latest_date
+from barsight.operators.series import on_latest_date, with_moving_average
 
 # One price per (ticker, trade_date): latest-loaded row, then larger price,
 # NaN read as null and nulls lowest.  ``bars`` is the source relation and
@@ -112,14 +112,14 @@ def latest_trading_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Trailing ``window``-row average, null until the frame is full of prices."""
-    return common.series(spark, data_dir).select(
-        "Date", "Ticker", "Price", ma("Price", window).alias("MA50"))
+    return with_moving_average(common.series(spark, data_dir), "Price", window).select(
+        "Date", "Ticker", "Price", "MA50")
 
 
 def moving_average_partial(spark: SparkSession, data_dir: str, window: int = 50) -> DataFrame:
     """Trailing average over up to ``window`` rows, defined from a ticker's first row."""
-    return common.series(spark, data_dir).select(
-        "Date", "Ticker", "Price", ma("Price", window, partial=True).alias("MA50"))
+    return with_moving_average(common.series(spark, data_dir), "Price", window,
+                               partial=True).select("Date", "Ticker", "Price", "MA50")
 
 
 def complete_dates(spark: SparkSession, data_dir: str) -> DataFrame:

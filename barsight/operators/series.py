@@ -97,17 +97,26 @@ def with_returns(series: DataFrame, price: str = "Price", fill_value: float | No
     return out
 
 
-def moving_average(price: str = "Price", window: int = 50, partial: bool = False) -> Column:
-    """Trailing mean over this row and the ``window - 1`` rows before it.
+def with_moving_average(frame: DataFrame, price: str = "Price", window: int = 50,
+                        partial: bool = False, name: str = "MA50") -> DataFrame:
+    """Add the trailing mean over this row and the ``window - 1`` rows before it.
 
     Full form: null unless the frame holds ``window`` non-null prices.
     Partial form: mean of the non-null prices present, from a ticker's first row.
+
+    The frame sum is the difference of two running sums (this row's and the
+    one ``window`` rows back), so each row costs O(1) instead of re-adding a
+    ``window``-row frame; running frames and lags are incremental in Spark.
     """
-    frame = by_ticker().rowsBetween(-(window - 1), Window.currentRow)
-    mean = F.avg(price).over(frame)
-    if partial:
-        return mean
-    return F.when(F.count(price).over(frame) == window, mean)
+    w = by_ticker()
+    run = running(w)
+    tmp = frame.withColumn("_csum", F.sum(price).over(run)).withColumn(
+        "_ccnt", F.count(price).over(run))
+    n = F.col("_ccnt") - F.lag("_ccnt", window, 0).over(w)
+    total = F.col("_csum") - F.coalesce(F.lag("_csum", window).over(w), F.lit(0.0))
+    mean = F.when(n > 0, total / n)
+    value = mean if partial else F.when(n == window, mean)
+    return tmp.withColumn(name, value).drop("_csum", "_ccnt")
 
 
 def latest_date(bars: DataFrame, date_col: str = "trade_date") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from barsight.functions.labels import classify_trend
 from barsight.functions.numeric import rounder, safe_divide
-from barsight.operators.series import by_ticker, moving_average, on_latest_date
+from barsight.operators.series import by_ticker, on_latest_date, with_moving_average
 
 
 def ma_distance(price: str = "Price", ma: str = "MA50", rounding: str = "half_even"):
@@ -25,7 +25,7 @@ def ma_distance(price: str = "Price", ma: str = "MA50", rounding: str = "half_ev
 def with_trend(series: DataFrame, window: int = 50, partial: bool = False,
                rounding: str = "half_even", neutral: bool = True) -> DataFrame:
     """Add MA50, MA_Diff_Pct and Trend to every series row."""
-    return (series.withColumn("MA50", moving_average("Price", window, partial))
+    return (with_moving_average(series, "Price", window, partial)
             .withColumn("MA_Diff_Pct", ma_distance("Price", "MA50", rounding))
             .withColumn("Trend", classify_trend("MA_Diff_Pct", neutral=neutral)))
 
@@ -44,7 +44,7 @@ def latest_signals(series: DataFrame, bars: DataFrame, window: int = 50,
     The distance and label are computed after the snapshot filter, on the
     surviving rows only; the average itself needs the history below it.
     """
-    ma = series.withColumn("MA50", moving_average("Price", window, partial))
+    ma = with_moving_average(series, "Price", window, partial)
     snap = on_latest_date(ma, bars)
     return (snap.withColumn("MA_Diff_Pct", ma_distance("Price", "MA50", rounding))
             .withColumn("Trend", classify_trend("MA_Diff_Pct", neutral=neutral))
@@ -73,7 +73,7 @@ def last_series_rows(series: DataFrame, window: int = 50) -> DataFrame:
     It depends on the ticker's own rows only, so it can be kept per ticker as
     bars arrive; ``signals_from_last_rows`` turns it into the latest signals.
     """
-    with_ma = series.withColumn("MA50", moving_average("Price", window))
+    with_ma = with_moving_average(series, "Price", window)
     newest = with_ma.groupBy("Ticker").agg(
         F.max_by(F.struct("Date", "Price", "MA50"), "Date").alias("_row"))
     return newest.select("Ticker", "_row.Date", "_row.Price", "_row.MA50")

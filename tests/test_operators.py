@@ -17,7 +17,7 @@ from barsight.functions.numeric import round_half_even, round_half_up
 from barsight.operators import correlation as corr
 from barsight.operators import growth, risk
 from barsight.operators.ranking import numbered
-from barsight.operators.series import moving_average, price_series, with_returns
+from barsight.operators.series import price_series, with_moving_average, with_returns
 from barsight.schemas import DAILY_BARS
 
 DAY0 = dt.date(2024, 1, 1)
@@ -78,8 +78,8 @@ def test_hand_panel_growth_distance_and_correlation(spark):
     assert collect_map(last, "Ticker", "v") == {"A.X": 108900.0, "B&B.X": 89100.0,
                                                 "FLAT": 100000.0, "GAP": 55000.0,
                                                 "NEW": 100000.0, "OLD": 125000.0}
-    ma = series.withColumn("MA", moving_average("Price", 3)).withColumn(
-        "MAp", moving_average("Price", 3, partial=True))
+    ma = with_moving_average(with_moving_average(series, "Price", 3, name="MA"), "Price", 3,
+                             partial=True, name="MAp")
     day4 = ma.filter(F.col("Date") == DAY0 + dt.timedelta(days=3))
     dist = day4.select("Ticker", round_half_even(
         (F.col("Price") - F.col("MA")) / F.col("MA") * 100, 2).alias("d"))
@@ -104,10 +104,18 @@ def test_returns_carry_prices_over_nulls_and_stop_after_zero(spark):
     assert [r["Daily_Return_Filled"] for r in rows if r["Ticker"] == "Z"] == [0.0, -1.0, 0.0]
 
 
+def test_moving_average_with_null_prices_inside_the_frame(spark):
+    series = price_series(bars_of(spark, {"T": [1, 2, None, 4, 5, 6]}))
+    out = with_moving_average(with_moving_average(series, "Price", 3, name="full"), "Price", 3,
+                              partial=True, name="part").orderBy("Date").collect()
+    assert [r["full"] for r in out] == [None, None, None, None, None, 5.0]
+    assert [r["part"] for r in out] == [1.0, 1.5, 1.5, 3.0, 4.5, 5.0]
+
+
 @pytest.mark.parametrize("length,defined", [(49, 0), (50, 1), (51, 2)])
 def test_full_moving_average_needs_fifty_rows(spark, length, defined):
     series = price_series(bars_of(spark, {"T": list(range(1, length + 1))}))
-    got = series.select(moving_average("Price", 50).alias("m")).filter("m IS NOT NULL").count()
+    got = with_moving_average(series, "Price", 50, name="m").filter("m IS NOT NULL").count()
     assert got == defined
 
 
