@@ -50,3 +50,8 @@ def top_n(df: DataFrame, order: list[Column], n: int, name: str = "Position") ->
     """The first ``n`` rows in ``order`` (all when fewer), numbered from 1."""
     head = df.orderBy(*order).limit(n)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def preview(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in a fixed order, for a quick look at a table."""
+    return df.orderBy(*order).limit(n)

@@ -105,3 +105,35 @@ def test_empty_fetch_leaves_prices_untouched(spark, sf01):
     assert empty.count() == 0
     assert publish.current_run(spark, root) == current
     assert first.count() == spark.read.parquet(f"{current}/prices").count() > 0
+
+
+def test_price_file_round_trip_and_adjusted_fallback(spark, sf01):
+    from barsight.operators.series import price_series
+    from barsight.sources import csv_files
+    root = work_dir(spark, "test-price-file")
+    bars = tables.daily_bars(spark, sf01).filter(F.col("ticker") < "D")
+    assert csv_files.write_price_csv(bars, f"{root}/prices.csv")
+    back = csv_files.read_price_csv(spark, f"{root}/prices.csv")
+    cols = ["trade_date", "ticker", "sector", "close", "adj_close", "volume"]
+
+    def comparable(df):
+        # NaN survives the file as the text NaN; Python's NaN never equals itself.
+        return rows(df.select(*cols).withColumn(
+            "close", F.when(F.isnan("close"), F.lit(-1.0)).otherwise(F.col("close"))))
+    assert comparable(back) == comparable(bars)
+    assert not csv_files.write_price_csv(bars.limit(0), f"{root}/prices.csv")
+    adjusted_only = bars.drop("close").withColumnRenamed("adj_close", "Adj Close")
+    adjusted_only.select(F.col("trade_date").alias("Date"), F.col("ticker").alias("Ticker"),
+                         "Adj Close").write.option("header", True).csv(f"{root}/adj.csv")
+    series = price_series(csv_files.read_price_csv(spark, f"{root}/adj.csv"))
+    assert series.filter(F.col("Price").isNotNull()).count() > 0
+
+
+def test_price_file_without_a_price_column_is_rejected(spark):
+    import pytest
+    from barsight.sources import csv_files
+    root = work_dir(spark, "test-price-file-bad")
+    spark.createDataFrame([("2024-01-02", "A")], "Date string, Ticker string") \
+        .write.option("header", True).csv(f"{root}/bad.csv")
+    with pytest.raises(ValueError, match="columns present"):
+        csv_files.read_price_csv(spark, f"{root}/bad.csv")
