@@ -112,3 +112,8 @@ def top_momentum_growth(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     """Full growth history of the n tickers furthest above their 50-day average."""
     return dashboard.top_momentum_growth(growth_rows(spark, data_dir),
                                          latest_signal_rows(spark, data_dir), n)
+
+
+def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of each ticker's 100000 stake from its running peak, with the dates."""
+    return growth_ops.drawdowns(growth_rows(spark, data_dir))

@@ -131,3 +131,8 @@ def risk_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     sig = latest_signal_rows(spark, data_dir).select("Ticker", "MA_Diff_Pct", "Trend")
     return risk_rows(spark, data_dir).join(sig, "Ticker").select(
         "Ticker", "Sector", "Volatility_Annual_Pct", "Return_Annual_Pct", "MA_Diff_Pct", "Trend")
+
+
+def volatility_history(spark: SparkSession, data_dir: str, window: int = 252) -> DataFrame:
+    """Rolling annualised volatility of zero-filled returns per ticker and day."""
+    return risk_ops.rolling_volatility(common.returns(spark, data_dir), window=window)

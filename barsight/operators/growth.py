@@ -43,3 +43,29 @@ def wealth_growth_log(returns: DataFrame, principal: float = PRINCIPAL,
 def formatted_amount(value_col: str = "Investment_Value_Numeric"):
     """The value as a lakh-style grouped string."""
     return lakh_format(value_col)
+
+
+def drawdowns(growth: DataFrame, value_col: str = "Investment_Value_Numeric") -> DataFrame:
+    """Deepest fall of each ticker's value from its running peak.
+
+    Max_Drawdown_Pct = (trough / peak - 1) x 100 at the worst point (0 when
+    the value never falls); the peak is the highest value up to the trough,
+    dated at its first occurrence; among equal drawdowns the earliest trough
+    wins.  Running frames make this one pass per ticker.
+    """
+    value = F.col(value_col)
+    peak = F.max(F.struct(value.alias("v"), (-F.unix_date("Date")).alias("neg_day"))).over(
+        running())
+    marked = growth.withColumn("_peak", peak)
+    dd = F.try_divide(value, F.col("_peak.v")) - F.lit(1.0)
+    worst = marked.withColumn("_dd", dd).groupBy("Ticker").agg(F.min(F.struct(
+        F.coalesce(F.col("_dd"), F.lit(0.0)).alias("dd"), F.col("Date").alias("trough"),
+        F.col("_peak.v").alias("peak_value"), F.col("_peak.neg_day").alias("neg_day"),
+        value.alias("trough_value"))).alias("_w"))
+    return worst.select(
+        "Ticker",
+        (F.col("_w.dd") * F.lit(100.0) + F.lit(0.0)).alias("Max_Drawdown_Pct"),
+        F.date_from_unix_date(-F.col("_w.neg_day")).alias("Peak_Date"),
+        F.col("_w.trough").alias("Trough_Date"),
+        F.col("_w.peak_value").alias("Peak_Value"),
+        F.col("_w.trough_value").alias("Trough_Value"))

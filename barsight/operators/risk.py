@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barsight.functions.labels import classify_risk
 from barsight.functions.numeric import rounder
+from barsight.operators.series import by_ticker, running
 
 TRADING_DAYS = 252
 
@@ -59,3 +60,30 @@ def compare_with_baselines(risk: DataFrame, baselines: DataFrame,
             .withColumn("Volatility_vs_Std_Pct",
                         rounder(rounding)(F.col("Volatility_Annual_Pct")
                                           - F.col("Std_Volatility_Pct"), 2)))
+
+
+def rolling_volatility(returns: DataFrame, return_col: str = "Daily_Return_Filled",
+                       window: int = TRADING_DAYS, periods: int = TRADING_DAYS) -> DataFrame:
+    """Annualised volatility over the trailing ``window`` returns of every series row.
+
+    Sample standard deviation of the last ``window`` non-null returns x
+    sqrt(periods) x 100, null until the frame holds ``window`` of them.  The
+    frame sums come from running sums (this row's less the one ``window``
+    rows back), so each row costs O(1).
+    """
+    w = by_ticker()
+    run = running(w)
+    r = F.col(return_col)
+    tmp = (returns.withColumn("_n", F.count(r).over(run))
+           .withColumn("_s", F.sum(r).over(run))
+           .withColumn("_q", F.sum(r * r).over(run)))
+
+    def framed(c, zero):
+        return F.col(c) - F.coalesce(F.lag(c, window).over(w), zero)
+
+    n = framed("_n", F.lit(0))
+    s = framed("_s", F.lit(0.0))
+    q = framed("_q", F.lit(0.0))
+    var = (q - s * s / n) / (n - 1)
+    vol = F.sqrt(F.greatest(var, F.lit(0.0))) * F.lit(math.sqrt(periods) * 100.0)
+    return tmp.select("Date", "Ticker", F.when(n == window, vol).alias("Volatility_Annual_Pct"))
