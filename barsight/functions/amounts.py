@@ -18,7 +18,7 @@ def lakh_format(value: str | Column) -> Column:
     999 -> '999', 1000 -> '1,000', 100000 -> '1,00,000', 1234567.9 -> '12,34,567',
     -1234 -> '-1,234'.
     """
-    whole = col_of(value).cast("long")
+    whole = col_of(value).try_cast("long")
     digits = F.regexp_replace(F.abs(whole).cast("string"), _LAKH_COMMA, "$1,")
     signed = F.when(whole < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
     return F.coalesce(signed, F.lit("0"))

@@ -251,3 +251,8 @@ def test_extremes_ties_and_kinds(spark):
     rows = [tuple(r) for r in corr.extremes(pairs, 2).orderBy("Kind", "Position").collect()]
     assert rows == [("most_negative", 1, "B", "C", -0.2), ("most_negative", 2, "A", "B", 0.5),
                     ("most_positive", 1, "A", "B", 0.5), ("most_positive", 2, "A", "C", 0.5)]
+
+
+def test_lakh_format_of_non_finite_values_is_zero(spark):
+    df = spark.createDataFrame([(float("nan"),), (float("inf"),)], "v double")
+    assert [r[0] for r in df.select(lakh_format("v")).collect()] == ["0", "0"]
