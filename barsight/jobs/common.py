@@ -20,8 +20,8 @@ def series(spark: SparkSession, data_dir: str, with_sectors: bool = False) -> Da
     return price_series(bars(spark, data_dir), with_sectors=with_sectors)
 
 
-def returns(spark: SparkSession, data_dir: str, with_sectors: bool = False) -> DataFrame:
-    return with_returns(series(spark, data_dir, with_sectors), fill_value=0.0)
+def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_returns(series(spark, data_dir), fill_value=0.0)
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

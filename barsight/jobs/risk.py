@@ -71,7 +71,8 @@ FROM (""" + RISK_PROFILE_SQL + """)"""
 
 def risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk per (Ticker, Sector) from zero-filled returns (batch rules)."""
-    return risk_ops.risk_profile(common.returns(spark, data_dir, with_sectors=True))
+    bars = common.bars(spark, data_dir)
+    return risk_ops.risk_profile(common.returns(spark, data_dir), risk_ops.memberships(bars))
 
 
 def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,9 @@ def risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_profile_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk measured on adjusted close, so splits and dividends do not distort returns."""
-    series = price_series(common.bars(spark, data_dir), price_col="adj_close", with_sectors=True)
-    return risk_ops.risk_profile(with_returns(series, fill_value=0.0))
+    bars = common.bars(spark, data_dir)
+    series = price_series(bars, price_col="adj_close")
+    return risk_ops.risk_profile(with_returns(series, fill_value=0.0), risk_ops.memberships(bars))
 
 
 def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +98,10 @@ def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_report_rows(spark: SparkSession, data_dir: str, keep_null: bool = False) -> DataFrame:
     """Notebook risk (unfilled returns, half-up rounding) against sector baselines, ranked."""
-    series = price_series(common.bars(spark, data_dir), with_sectors=True)
-    returns = with_returns(series, fill_value=None, filled_col=None)
-    rows = risk_ops.risk_profile(returns, return_col="Daily_Return", rounding="half_up")
+    bars = common.bars(spark, data_dir)
+    returns = with_returns(price_series(bars), fill_value=None, filled_col=None)
+    rows = risk_ops.risk_profile(returns, risk_ops.memberships(bars), return_col="Daily_Return",
+                                 rounding="half_up")
     if not keep_null:
         rows = rows.filter(F.col("Volatility_Annual_Pct").isNotNull())
     report = risk_ops.compare_with_baselines(rows, tables.sector_baselines(spark, data_dir))

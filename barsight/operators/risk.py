@@ -1,10 +1,11 @@
 """Annualised risk and return per ticker, and comparison with sector baselines.
 
 Risk is aggregated per ticker right after the series windows, which already
-partitioned the data by ticker, so the aggregate adds no shuffle.  The sector
-set of each ticker is carried through the series as a small array and
-exploded at the end: a ticker landed under two sectors gets one row per
-sector, both from the ticker's single series.
+partitioned the data by ticker, so the aggregate adds no shuffle.  Each
+ticker's sectors come from a keys-only distinct over two columns and are
+joined on at the end (both sides hold about one row per ticker): a ticker
+landed under two sectors gets one row per sector, both from its single
+series.
 """
 
 from __future__ import annotations
@@ -21,23 +22,34 @@ from barsight.operators.series import by_ticker, running
 TRADING_DAYS = 252
 
 
-def risk_profile(returns: DataFrame, return_col: str = "Daily_Return_Filled",
-                 periods: int = TRADING_DAYS, rounding: str = "half_even") -> DataFrame:
+def memberships(bars: DataFrame) -> DataFrame:
+    """Distinct (Ticker, Sector) pairs of landed bars.
+
+    A keys-only aggregate with a map-side partial step: repeated rows
+    collapse before the shuffle, and the result has about one row per ticker.
+    """
+    return bars.select(F.col("ticker").alias("Ticker"), F.col("sector").alias("Sector")).distinct()
+
+
+def risk_profile(returns: DataFrame, membership: DataFrame,
+                 return_col: str = "Daily_Return_Filled", periods: int = TRADING_DAYS,
+                 rounding: str = "half_even") -> DataFrame:
     """Volatility and mean return per (Ticker, Sector), in annual percent.
 
-    ``returns`` is a returns series with a Sectors array column.
-    Volatility_Annual_Pct = sample std x sqrt(periods) x 100 (null below two
-    returns); Return_Annual_Pct = mean x periods x 100 (not compounded).
-    Null returns are ignored, so the notebook flavour passes unfilled returns.
+    The measures come from the ticker's single series; ``membership`` gives
+    the ticker's sectors, so a ticker landed under two sectors gets two equal
+    rows.  Volatility_Annual_Pct = sample std x sqrt(periods) x 100 (null
+    below two returns); Return_Annual_Pct = mean x periods x 100 (not
+    compounded).  Null returns are ignored, so the notebook flavour passes
+    unfilled returns.  The per-ticker aggregate reuses the series windows'
+    partitioning by ticker.
     """
     rnd = rounder(rounding)
     per_ticker = returns.groupBy("Ticker").agg(
         F.stddev_samp(return_col).alias("_sd"),
-        F.avg(return_col).alias("_mean"),
-        F.array_distinct(F.flatten(F.collect_set("Sectors"))).alias("_sectors"))
-    return per_ticker.select(
-        "Ticker",
-        F.explode("_sectors").alias("Sector"),
+        F.avg(return_col).alias("_mean"))
+    return per_ticker.join(membership, "Ticker").select(
+        "Ticker", "Sector",
         rnd(F.col("_sd") * F.lit(math.sqrt(periods) * 100.0), 2).alias("Volatility_Annual_Pct"),
         rnd(F.col("_mean") * F.lit(float(periods) * 100.0), 2).alias("Return_Annual_Pct"))
 

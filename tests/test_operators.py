@@ -53,17 +53,19 @@ def collect_map(df, key, value):
 
 
 def test_hand_panel_risk_with_filled_and_null_first_returns(spark):
-    series = price_series(bars_of(spark, HAND), with_sectors=True)
-    filled = collect_map(risk.risk_profile(with_returns(series, fill_value=0.0)), "Ticker",
-                         "Volatility_Annual_Pct")
+    bars = bars_of(spark, HAND)
+    series = price_series(bars)
+    members = risk.memberships(bars)
+    filled = collect_map(risk.risk_profile(with_returns(series, fill_value=0.0), members),
+                         "Ticker", "Volatility_Annual_Pct")
     assert filled == {"A.X": 151.99, "B&B.X": 151.99, "FLAT": 0.0, "GAP": 510.29, "NEW": None,
                       "OLD": 280.62}
-    ret = collect_map(risk.risk_profile(with_returns(series, fill_value=0.0)), "Ticker",
-                      "Return_Annual_Pct")
+    ret = collect_map(risk.risk_profile(with_returns(series, fill_value=0.0), members),
+                      "Ticker", "Return_Annual_Pct")
     assert ret == {"A.X": 630.0, "B&B.X": -630.0, "FLAT": 0.0, "GAP": -3360.0, "NEW": 0.0,
                    "OLD": 3150.0}
     unfilled = with_returns(series, fill_value=None, filled_col=None)
-    nb = risk.risk_profile(unfilled, return_col="Daily_Return", rounding="half_up")
+    nb = risk.risk_profile(unfilled, members, return_col="Daily_Return", rounding="half_up")
     assert collect_map(nb, "Ticker", "Volatility_Annual_Pct") == {
         "A.X": 183.3, "B&B.X": 183.3, "FLAT": 0.0, "GAP": 673.5, "NEW": None, "OLD": None}
     assert collect_map(nb, "Ticker", "Return_Annual_Pct") == {
