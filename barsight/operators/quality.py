@@ -2,7 +2,10 @@
 
 Calendar-based reports (gaps, staleness) number the table's distinct trade
 dates once.  The calendar holds one row per trading day, so it stays small
-(about 252 rows a year) however many tickers land, and is broadcast.
+(about 252 rows a year) however many tickers land.  Its joins carry no
+broadcast hint: adaptive execution measures the materialised calendar and
+broadcasts it at run time when it is under the broadcast threshold, and
+keeps a shuffle join otherwise.
 """
 
 from __future__ import annotations
@@ -56,13 +59,13 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     cal = trading_calendar(bars)
     present = (bars.select(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date"))
                .distinct()
-               .join(F.broadcast(cal), "Date"))
+               .join(cal, "Date"))
     w = Window.partitionBy("Ticker").orderBy("Day_No")
     runs = (present.withColumn("_prev", F.lag("Day_No").over(w))
             .filter(F.col("Day_No") - F.col("_prev") > 1)
             .select("Ticker", (F.col("Day_No") - F.col("_prev") - 1).alias("Gap_Days"),
                     F.explode(F.sequence(F.col("_prev") + 1, F.col("Day_No") - 1)).alias("Day_No")))
-    return runs.join(F.broadcast(cal), "Day_No").select("Ticker", "Date", "Gap_Days")
+    return runs.join(cal, "Day_No").select("Ticker", "Date", "Gap_Days")
 
 
 def stale_tickers(bars: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def stale_tickers(bars: DataFrame) -> DataFrame:
     cal = trading_calendar(bars)
     last = bars.groupBy(F.col("ticker").alias("Ticker")).agg(F.max("trade_date").alias("Last_Date"))
     days = cal.select(F.max("Day_No")).scalar()
-    return (last.join(F.broadcast(cal.withColumnRenamed("Date", "Last_Date")), "Last_Date")
+    return (last.join(cal.withColumnRenamed("Date", "Last_Date"), "Last_Date")
             .filter(F.col("Day_No") < days)
             .select("Ticker", "Last_Date", (days - F.col("Day_No")).cast("long").alias("Days_Behind")))
 
@@ -92,7 +95,7 @@ def sector_baseline_gaps(basket: DataFrame, bars: DataFrame, baselines: DataFram
             .groupBy(F.col("sector").alias("Sector"))
             .agg(F.count_distinct("ticker").cast("long").alias("Tickers")))
     base = baselines.select(F.col("sector").alias("Sector")).distinct()
-    missing = (used.join(F.broadcast(base), "Sector", "left_anti")
+    missing = (used.join(base, "Sector", "left_anti")
                .select(F.lit("no_baseline").alias("Kind"), "Sector", "Tickers"))
     unused = (base.join(used.select("Sector"), "Sector", "left_anti")
               .select(F.lit("unused_baseline").alias("Kind"), "Sector",

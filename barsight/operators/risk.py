@@ -61,11 +61,11 @@ def compare_with_baselines(risk: DataFrame, baselines: DataFrame,
 
     Sector names match as exact text; a sector without a baseline keeps a
     null baseline and is classed Standard.  The baseline table has one row
-    per sector (a bounded reference table), so it is broadcast.
+    per sector; adaptive execution broadcasts it at run time when small.
     """
     base = baselines.select(F.col("sector").alias("Sector"),
                             F.col("std_volatility_pct").alias("Std_Volatility_Pct"))
-    joined = risk.join(F.broadcast(base), "Sector", "left")
+    joined = risk.join(base, "Sector", "left")
     return (joined
             .withColumn("Risk_Comparison",
                         classify_risk("Volatility_Annual_Pct", "Std_Volatility_Pct", low, high))
