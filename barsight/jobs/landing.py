@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from barsight.jobs import common
-from barsight.functions.landing import LANDED_DATE_PATTERN
+from barsight.functions.landing import LANDED_DATE_PATTERN, SURROUNDING_SPACE
 from barsight.operators import ingest
 from barsight.session import work_dir
 from barsight.sources import publish, tables
@@ -24,12 +24,16 @@ WHERE b.trade_date BETWEEN DATE '2024-12-31' - INTERVAL 60 MONTH AND DATE '2024-
 # Update-row validity: trimmed ticker non-empty, trimmed date text a real
 # YYYY-MM-DD date alone or followed by a time and optional offset.
 VALID_UPDATES_SQL = """
+stripped AS (
+  SELECT *, regexp_replace(ticker, '""" + SURROUNDING_SPACE + """', '', 'g') AS t,
+         regexp_replace(trade_date, '""" + SURROUNDING_SPACE + """', '', 'g') AS d
+  FROM bar_updates),
 checked AS (
-  SELECT *, CASE WHEN trim(ticker) <> '' THEN trim(ticker) END AS clean_ticker,
-         CASE WHEN regexp_full_match(trim(trade_date), '""" + LANDED_DATE_PATTERN.strip("^$") + """')
-              THEN CAST(try_strptime(substr(trim(trade_date), 1, 10), '%Y-%m-%d') AS DATE)
+  SELECT * EXCLUDE (t, d), CASE WHEN t <> '' THEN t END AS clean_ticker,
+         CASE WHEN regexp_full_match(d, '""" + LANDED_DATE_PATTERN.strip("^$") + """')
+              THEN CAST(try_strptime(substr(d, 1, 10), '%Y-%m-%d') AS DATE)
          END AS day
-  FROM bar_updates)"""
+  FROM stripped)"""
 
 VALIDATE_BAR_UPDATES_SQL = "WITH " + VALID_UPDATES_SQL + """
 SELECT load_id, loaded_at, trade_date, ticker,

@@ -183,10 +183,11 @@ def test_landed_dates(spark, text, expected):
 
 
 def test_rejection_reasons(spark):
-    df = spark.createDataFrame([(None, "2025-01-02"), ("  ", "2025-01-02"), ("A ", "n/a"),
-                                ("A ", "2025-01-02")], "ticker string, d string")
+    df = spark.createDataFrame([(None, "2025-01-02"), ("  ", "2025-01-02"), ("\t", "2025-01-02"),
+                                ("A ", "n/a"), ("A ", "2025-01-02"), ("A", "\t2025-01-02\n")],
+                               "ticker string, d string")
     got = [r[0] for r in df.select(rejection_reason("ticker", "d")).collect()]
-    assert got == ["missing_ticker", "missing_ticker", "bad_date", None]
+    assert got == ["missing_ticker", "missing_ticker", "missing_ticker", "bad_date", None, None]
 
 
 def brute_force_pairs(values: dict[str, dict[int, float]]):
