@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsight.sources.staging import stage
+
 
 def desc_nulls_last(name: str) -> Column:
     return F.col(name).desc_nulls_last()
@@ -34,8 +36,9 @@ def numbered(df: DataFrame, order: list[Column], name: str = "Position",
     ided = (df.repartitionByRange(parts, *order)
             .sortWithinPartitions(*order)
             .withColumn("_id", F.monotonically_increasing_id()))
-    ided = (ided.withColumn("_part", F.shiftright("_id", 33))
-            .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
+    ided = stage(ided.withColumn("_part", F.shiftright("_id", 33))
+                 .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1),
+                 "numbered")
     sizes = ided.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",

@@ -259,3 +259,13 @@ def test_extremes_ties_and_kinds(spark):
 def test_lakh_format_of_non_finite_values_is_zero(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),)], "v double")
     assert [r[0] for r in df.select(lakh_format("v")).collect()] == ["0", "0"]
+
+
+def test_numbered_after_a_shuffled_aggregate(spark):
+    # An aggregate's output order depends on shuffle fetch order; numbering
+    # must still give each row one position, in key order, without gaps.
+    base = spark.range(0, 20000).select((F.col("id") % 3001).alias("k"), F.col("id").alias("v"))
+    agg = base.repartition(23).groupBy("k").agg(F.sum("v").alias("s"))
+    out = numbered(agg, [F.col("s").desc(), F.col("k")], "Pos").toPandas().sort_values("Pos")
+    assert out["Pos"].tolist() == list(range(1, 3002))
+    assert out["s"].is_monotonic_decreasing
