@@ -1,0 +1,26 @@
+"""Size-checked broadcasts of calendar-bounded tables.
+
+The trading calendar (distinct trade dates) and everything keyed by a subset
+of it (complete dates, per-day rows) hold at most one row per day.  Before
+such a side is broadcast its bound is checked: the distinct trade dates are
+counted (a one-column scan), and only under ``max_rows`` is the hint given;
+beyond it the join stays a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+CALENDAR_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def calendar_fits(bars: DataFrame, max_rows: int = CALENDAR_BROADCAST_MAX_ROWS,
+                  date_col: str = "trade_date") -> bool:
+    """Whether the table's distinct trade dates number at most ``max_rows``."""
+    return bars.select(date_col).distinct().limit(max_rows + 1).count() <= max_rows
+
+
+def calendar_side(df: DataFrame, fits: bool) -> DataFrame:
+    """``df`` (a subset of the calendar) marked for broadcast when the calendar fits."""
+    return F.broadcast(df) if fits else df

@@ -2,10 +2,8 @@
 
 Calendar-based reports (gaps, staleness) number the table's distinct trade
 dates once.  The calendar holds one row per trading day, so it stays small
-(about 252 rows a year) however many tickers land.  Its joins carry no
-broadcast hint: adaptive execution measures the materialised calendar and
-broadcasts it at run time when it is under the broadcast threshold, and
-keeps a shuffle join otherwise.
+(about 252 rows a year) however many tickers land; it is broadcast after its
+size is checked (``barsight.operators.joins``), else joined by shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.numeric import nan_to_null
+from barsight.operators.joins import calendar_fits, calendar_side
 
 
 def trading_calendar(bars: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     which is expanded.  Work is proportional to the rows and the gaps, never
     to tickers x calendar.
     """
-    cal = trading_calendar(bars)
+    cal = calendar_side(trading_calendar(bars), calendar_fits(bars))
     present = (bars.select(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date"))
                .distinct()
                .join(cal, "Date"))
@@ -70,7 +69,7 @@ def price_gaps(bars: DataFrame) -> DataFrame:
 
 def stale_tickers(bars: DataFrame) -> DataFrame:
     """Tickers with no row on the latest date, with how many trading days they trail."""
-    cal = trading_calendar(bars)
+    cal = calendar_side(trading_calendar(bars), calendar_fits(bars))
     last = bars.groupBy(F.col("ticker").alias("Ticker")).agg(F.max("trade_date").alias("Last_Date"))
     days = cal.select(F.max("Day_No")).scalar()
     return (last.join(cal.withColumnRenamed("Date", "Last_Date"), "Last_Date")
