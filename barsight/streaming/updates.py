@@ -34,9 +34,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from barsight.operators import ingest
@@ -74,14 +76,22 @@ class UpdateMerger:
     must be shared storage.  ``per_ticker`` maps an output name to a function
     from landed bars to rows keyed by Ticker that uses each ticker's own bars
     only (its growth, its newest row, ...).
+
+    With per-ticker outputs the merger keeps a copy of the history, and its
+    change rows, partitioned by a hash bucket of the ticker (``buckets``
+    buckets): a batch reads only the buckets of the tickers it touched.
     """
 
     def __init__(self, spark: SparkSession, history_path: str, state_dir: str,
-                 per_ticker: dict[str, PerTicker] | None = None):
+                 per_ticker: dict[str, PerTicker] | None = None, buckets: int = 16):
         self.spark = spark
         self.history_path = history_path
         self.state_dir = state_dir.rstrip("/")
         self.per_ticker = per_ticker or {}
+        self.buckets = buckets
+
+    def bucket_of(self, ticker: str = "ticker"):
+        return F.pmod(F.xxhash64(ticker), F.lit(self.buckets)).cast("int")
 
     @property
     def batches_dir(self) -> str:
@@ -107,13 +117,21 @@ class UpdateMerger:
         paths = [f"{a}/{name}" for a in attempts]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def changes(self, attempts: list[str] | None = None) -> DataFrame:
-        """Every valid update row published so far (or in ``attempts``)."""
+    def changes(self, attempts: list[str] | None = None,
+                buckets: list[int] | None = None) -> DataFrame:
+        """Every valid update row published so far (or in ``attempts``, or in ``buckets``)."""
         attempts = self.published() if attempts is None else attempts
-        found = self._tables("changes", attempts)
-        if found is None:
+        if not attempts:
             return self.spark.createDataFrame([], _CHANGE_SCHEMA)
-        return found
+        # One read per attempt: each change table is its own partitioned root.
+        parts = []
+        for attempt in attempts:
+            part = self.spark.read.schema(_CHANGE_SCHEMA + ", _bucket int").parquet(
+                f"{attempt}/changes")
+            if buckets is not None:
+                part = part.filter(F.col("_bucket").isin(buckets))
+            parts.append(part.drop("_bucket"))
+        return reduce(DataFrame.unionByName, parts)
 
     def quarantine(self) -> DataFrame:
         """Every quarantined row published so far."""
@@ -138,14 +156,23 @@ class UpdateMerger:
         return done[0] if done else None
 
     def ensure_base(self) -> None:
-        """Compute the per-ticker outputs on the history once, before any batch."""
+        """Once, before any batch: the bucketed history copy and the per-ticker outputs."""
         if not self.per_ticker or self._base_attempt() is not None:
             return
         attempt = f"{self.base_dir}/attempt-{uuid.uuid4().hex[:12]}"
+        (self.history().withColumn("_bucket", self.bucket_of())
+         .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/history"))
         for name, fn in self.per_ticker.items():
             fn(self.history()).write.mode("errorifexists").parquet(f"{attempt}/{name}")
         publish.mark_published(self.spark, attempt, {"base": 0})
 
+    def _history_buckets(self, buckets: list[int]) -> DataFrame:
+        """The bucketed history copy restricted to ``buckets`` (partition pruning)."""
+        schema = T.StructType([*DAILY_BARS.fields, T.StructField("_bucket", T.IntegerType())])
+        copy = self.spark.read.schema(schema).parquet(
+            f"{self._base_attempt()}/history")
+        return copy.filter(F.col("_bucket").isin(buckets)).drop("_bucket")
+
     def current(self, name: str) -> DataFrame:
         """The per-ticker output ``name`` with every published batch applied."""
         self.ensure_base()
@@ -172,13 +199,18 @@ class UpdateMerger:
             (marked.filter(F.col("reason").isNotNull()).select(*ingest.QUARANTINE_COLUMNS)
              .write.mode("errorifexists").parquet(f"{attempt}/quarantine"))
             (ingest.valid_updates(marked.drop("reason"))
-             .write.mode("errorifexists").parquet(f"{attempt}/changes"))
+             .withColumn("_bucket", self.bucket_of())
+             .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/changes"))
         finally:
             marked.unpersist()
         if self.per_ticker:
-            touched = self.spark.read.parquet(f"{attempt}/changes").select(
-                F.col("ticker")).distinct()
-            merged = self.merged_prices(self.published() + [attempt])
+            mine = self.changes([attempt])
+            touched = mine.select("ticker").distinct()
+            # At most ``buckets`` values: the bucket list is bounded by construction.
+            buckets = sorted(r[0] for r in mine.select(self.bucket_of().alias("b"))
+                             .distinct().collect())
+            merged = merge_changes(self._history_buckets(buckets),
+                                   self.changes(self.published() + [attempt], buckets))
             bars = merged.join(touched, "ticker", "left_semi")
             for name, fn in self.per_ticker.items():
                 (fn(bars).withColumn("_batch", F.lit(batch_id).cast("long"))
