@@ -59,3 +59,19 @@ def test_rolling_volatility_matches_pandas_rolling_std(spark, sf01):
     ok = ~np.isnan(b)
     assert np.allclose(a[ok], b[ok], rtol=1e-7, atol=1e-9)
     assert pd.notna(a).sum() > 0
+
+
+@pytest.mark.parametrize("job,column", [(prices.pivot_returns, "Daily_Return_Filled"),
+                                        (prices.pivot_returns_mean, "Daily_Return")])
+def test_return_grids_match_a_pandas_pivot(spark, sf01, job, column):
+    wide = job(spark, sf01).toPandas().set_index("Date").sort_index()
+    long = prices.daily_returns(spark, sf01).toPandas()
+    want = long.pivot_table(index="Date", columns="Ticker", values=column, aggfunc="mean",
+                            dropna=False).reindex(index=wide.index, columns=wide.columns)
+    assert list(wide.columns) == sorted(long.Ticker.unique())
+    assert len(wide) == long.Date.nunique()
+    a = wide.to_numpy(dtype=float)
+    b = want.to_numpy(dtype=float)
+    assert (np.isnan(a) == np.isnan(b)).all()
+    ok = ~np.isnan(a)
+    assert np.allclose(a[ok], b[ok], rtol=0, atol=0)
