@@ -70,6 +70,7 @@ def test_rerun_gives_identical_outputs(spark, sf01):
 
 
 def test_upsert_is_idempotent_and_prefers_updates(spark):
+    # Made-up history and update rows, including rows that must be quarantined.
     day = dt.date(2025, 1, 2)
     t0 = dt.datetime(2025, 1, 3, 10)
     t1 = dt.datetime(2025, 1, 4, 10)

@@ -25,7 +25,7 @@ LOADED = dt.datetime(2024, 2, 1, 10, 0)
 
 
 def bars_of(spark, prices: dict[str, list], sector: str = "S"):
-    """Landed bars from {ticker: [price per consecutive day, None for no row]}."""
+    """Made-up landed bars from {ticker: [price per consecutive day, None for null]}."""
     rows = []
     for ticker, series in prices.items():
         for i, p in enumerate(series):
@@ -37,7 +37,8 @@ def bars_of(spark, prices: dict[str, list], sector: str = "S"):
     return spark.createDataFrame(rows, DAILY_BARS)
 
 
-# The hand panel: four consecutive days, "missing" marks a day without a row.
+# The hand panel, made up for the test: four consecutive days, "missing" marks a
+# day without a row.
 HAND = {
     "A.X": [100, 110, 99, 108.9],
     "B&B.X": [50, 45, 49.5, 44.55],
@@ -122,6 +123,7 @@ def test_full_moving_average_needs_fifty_rows(spark, length, defined):
 
 
 def test_price_series_picks_latest_load_then_larger_close(spark):
+    # Made-up landings of one day: a correction, a NaN copy and a null copy.
     later = LOADED + dt.timedelta(days=3)
     rows = [
         (DAY0, "T", "A", 10.0, 9.0, 1, LOADED),

@@ -21,6 +21,7 @@ prices = st.lists(st.one_of(st.none(), st.floats(min_value=0.5, max_value=5000.0
 
 
 def bars_from(spark, series: dict[str, list], scale: dict[str, float] | None = None):
+    """Made-up landed bars from generated price lists, optionally scaled per ticker."""
     rows = []
     for ticker, ps in series.items():
         k = (scale or {}).get(ticker, 1.0)
