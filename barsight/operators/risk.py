@@ -99,3 +99,43 @@ def rolling_volatility(returns: DataFrame, return_col: str = "Daily_Return_Fille
     var = (q - s * s / n) / (n - 1)
     vol = F.sqrt(F.greatest(var, F.lit(0.0))) * F.lit(math.sqrt(periods) * 100.0)
     return tmp.select("Date", "Ticker", F.when(n == window, vol).alias("Volatility_Annual_Pct"))
+
+
+def market_returns(returns: DataFrame, return_col: str = "Daily_Return_Filled") -> DataFrame:
+    """Equal-weight market return per date: the mean return of the tickers trading that day.
+
+    One row per trading day; the per-date mean is a partial aggregate, so a
+    day with every ticker on it collapses map-side before the shuffle.
+    """
+    return returns.groupBy("Date").agg(F.avg(return_col).alias("Market_Return"))
+
+
+def rolling_beta(returns: DataFrame, market: DataFrame, return_col: str = "Daily_Return_Filled",
+                 window: int = TRADING_DAYS) -> DataFrame:
+    """Beta of each ticker's returns to the market return over its trailing ``window`` rows.
+
+    Beta = cov(r, m) / var(m) over the last ``window`` series rows (sample
+    moments), null until the frame is full or when the market is constant
+    over it.  Frame sums come from running sums, so each row costs O(1).
+    ``market`` holds (Date, Market_Return) and is expected to be calendar-sized.
+    """
+    w = by_ticker()
+    run = running(w)
+    r, m = F.col(return_col), F.col("Market_Return")
+    both = r.isNotNull() & m.isNotNull()
+    tmp = returns.join(market, "Date")
+    for name, expr in (("_n", F.when(both, F.lit(1)).otherwise(F.lit(0))),
+                       ("_sr", F.when(both, r).otherwise(F.lit(0.0))),
+                       ("_sm", F.when(both, m).otherwise(F.lit(0.0))),
+                       ("_srm", F.when(both, r * m).otherwise(F.lit(0.0))),
+                       ("_smm", F.when(both, m * m).otherwise(F.lit(0.0)))):
+        tmp = tmp.withColumn(name, F.sum(expr).over(run))
+
+    def framed(c):
+        return F.col(c) - F.coalesce(F.lag(c, window).over(w), F.lit(0))
+
+    n, sr, sm, srm, smm = (framed(c) for c in ("_n", "_sr", "_sm", "_srm", "_smm"))
+    cov = srm - sr * sm / n
+    var = smm - sm * sm / n
+    beta = F.when((n == window) & (var > F.lit(1e-12) * smm), cov / var)
+    return tmp.select("Date", "Ticker", beta.alias("Beta"))

@@ -75,3 +75,22 @@ def test_return_grids_match_a_pandas_pivot(spark, sf01, job, column):
     assert (np.isnan(a) == np.isnan(b)).all()
     ok = ~np.isnan(a)
     assert np.allclose(a[ok], b[ok], rtol=0, atol=0)
+
+
+def test_rolling_beta_matches_pandas_rolling_moments(spark, sf01):
+    got = risk.rolling_beta(spark, sf01, window=60).toPandas().sort_values(["Ticker", "Date"])
+    ret = prices.daily_returns(spark, sf01).toPandas()
+    market = ret.groupby("Date").Daily_Return_Filled.mean().rename("m")
+    ret = ret.join(market, on="Date").sort_values(["Ticker", "Date"])
+
+    def beta(g):
+        cov = g.Daily_Return_Filled.rolling(60).cov(g.m)
+        var = g.m.rolling(60).var()
+        return cov / var
+    want = ret.groupby("Ticker", group_keys=False)[["Daily_Return_Filled", "m"]].apply(beta)
+    a = got.Beta.to_numpy(dtype=float)
+    b = want.to_numpy(dtype=float)
+    assert (np.isnan(a) == np.isnan(b)).all()
+    ok = ~np.isnan(a)
+    assert ok.sum() > 0
+    assert np.allclose(a[ok], b[ok], rtol=1e-6, atol=1e-9)
