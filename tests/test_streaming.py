@@ -101,3 +101,27 @@ def test_per_ticker_outputs_follow_touched_tickers(spark):
     want = growth_of(merger.merged_prices())
     assert rows(merger.current("growth")) == rows(want)
     assert merger.current("growth").filter(F.col("Ticker") == "B").count() == 5
+
+
+def test_streamed_growth_extends_appends_and_recomputes_corrections(spark):
+    from barsight.operators import growth
+    from barsight.operators.series import price_series, with_returns
+
+    root = work_dir(spark, "test-stream-growth")
+    hist = history(spark)
+    hist.write.parquet(f"{root}/history")
+    # Made-up extra loads: a brand-new ticker over two loads, then another new day.
+    extra = [
+        [(4, T0 + dt.timedelta(days=4), "2025-01-04", "C", "S", 5.0, 5.0, 1),
+         (4, T0 + dt.timedelta(days=4), "2025-01-05", "C", "S", 5.5, 5.5, 1)],
+        [(5, T0 + dt.timedelta(days=5), "2025-01-06", "C", "S", 6.05, 6.05, 1),
+         (5, T0 + dt.timedelta(days=5), "2025-01-06", "A", "S", 15.0, 15.0, 1)],
+    ]
+    merger = stream.UpdateMerger(spark, f"{root}/history", f"{root}/state", track_growth=True)
+    land(spark, f"{root}/landing/a", LOADS[:1] + extra[:1])
+    run(spark, merger, f"{root}/landing")
+    land(spark, f"{root}/landing/b", LOADS[1:] + extra[1:])
+    run(spark, merger, f"{root}/landing")
+    want = growth.wealth_growth(with_returns(price_series(merger.merged_prices())))
+    assert rows(merger.current_growth()) == rows(want)
+    assert merger.current_growth().filter(F.col("Ticker") == "C").count() == 3
