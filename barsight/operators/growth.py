@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barsight.functions.amounts import lakh_format
-from barsight.functions.numeric import round_half_even, round_half_up, safe_divide
-from barsight.operators.series import by_ticker, running
+from barsight.functions.numeric import round_half_even, round_half_up
+from barsight.operators.series import running
 
 PRINCIPAL = 100000.0
 
@@ -71,50 +71,7 @@ def drawdowns(growth: DataFrame, value_col: str = "Investment_Value_Numeric") ->
         F.col("_w.trough_value").alias("Trough_Value"))
 
 
-def growth_frame(series: DataFrame) -> DataFrame:
-    """Date, Ticker, Carried (last non-null price so far) and Growth (unrounded factor).
-
-    Growth is the running product of (1 + zero-filled return), the same
-    sequence of multiplications as ``wealth_growth``.
-    """
-    w = by_ticker()
-    carried = series.withColumn("Carried", F.last("Price", ignorenulls=True).over(running(w)))
-    ret = safe_divide(F.col("Carried"), F.lag("Carried").over(w)) - F.lit(1.0)
-    factor = F.lit(1.0) + F.coalesce(ret, F.lit(0.0))
-    return carried.select("Date", "Ticker", "Carried",
-                          F.product(factor).over(running(w)).alias("Growth"))
-
-
 def growth_values(frame: DataFrame, principal: float = PRINCIPAL) -> DataFrame:
-    """Investment values from a growth frame (whole numbers, ties to even)."""
+    """Investment values from rows carrying the unrounded Growth factor (ties to even)."""
     return frame.select("Date", "Ticker", round_half_even(
         F.col("Growth") * F.lit(principal), 0).alias("Investment_Value_Numeric"))
-
-
-def growth_tail(frame: DataFrame) -> DataFrame:
-    """Each ticker's newest growth-frame row: what extending its series needs."""
-    newest = frame.groupBy("Ticker").agg(
-        F.max_by(F.struct("Date", "Carried", "Growth"), "Date").alias("_t"))
-    return newest.select("Ticker", "_t.Date", "_t.Carried", "_t.Growth")
-
-
-def extend_growth(tail: DataFrame, new_series: DataFrame) -> DataFrame:
-    """Growth-frame rows for series rows dated after each ticker's tail.
-
-    The tail row seeds the running product with its factor and the carried
-    price with its price, so the multiplications continue exactly as a full
-    recomputation would; a ticker without a tail starts at 1.0.  Only the
-    new rows are returned.
-    """
-    w = by_ticker()
-    seeds = tail.select("Ticker", "Date", F.col("Carried").alias("Price"),
-                        F.col("Growth").alias("_seed"), F.lit(True).alias("_tail"))
-    fresh = new_series.select("Ticker", "Date", "Price", F.lit(None).cast("double").alias("_seed"),
-                              F.lit(False).alias("_tail"))
-    both = seeds.unionByName(fresh).withColumn(
-        "Carried", F.last("Price", ignorenulls=True).over(running(w)))
-    ret = safe_divide(F.col("Carried"), F.lag("Carried").over(w)) - F.lit(1.0)
-    factor = F.when(F.col("_tail"), F.col("_seed")).otherwise(
-        F.lit(1.0) + F.coalesce(ret, F.lit(0.0)))
-    grown = both.withColumn("Growth", F.product(factor).over(running(w)))
-    return grown.filter(~F.col("_tail")).select("Date", "Ticker", "Carried", "Growth")

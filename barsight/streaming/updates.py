@@ -8,10 +8,10 @@ with the declared update schema and handles each micro-batch in
 1. invalid rows go to the batch's quarantine table with their reason;
 2. valid rows go to the batch's change table (trimmed ticker, parsed date,
    load_id kept);
-3. per-ticker outputs (each ticker's newest row with its average, ...) are
-   recomputed for the tickers the batch touched only, and growth, when
-   tracked, is extended from each ticker's tail when the batch only appends
-   days to it;
+3. per-ticker outputs are recomputed for the tickers the batch touched
+   only; with ``track_series`` each ticker's series state (growth, running
+   sums behind the 50-row average) is extended from its stored tail when the
+   batch only appends days to it;
 4. a marker is written last.
 
 Each batch writes into its own attempt folder and is visible only once its
@@ -44,6 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barsight.operators import growth as growth_ops
 from barsight.operators import ingest
+from barsight.operators import series_state as series_state_ops
 from barsight.operators.series import price_series
 from barsight.schemas import BAR_UPDATES, DAILY_BARS
 from barsight.sources import publish
@@ -88,13 +89,13 @@ class UpdateMerger:
 
     def __init__(self, spark: SparkSession, history_path: str, state_dir: str,
                  per_ticker: dict[str, PerTicker] | None = None, buckets: int = 16,
-                 track_growth: bool = False):
+                 track_series: bool = False):
         self.spark = spark
         self.history_path = history_path
         self.state_dir = state_dir.rstrip("/")
         self.per_ticker = per_ticker or {}
         self.buckets = buckets
-        self.track_growth = track_growth
+        self.track_series = track_series
 
     def bucket_of(self, ticker: str = "ticker"):
         return F.pmod(F.xxhash64(ticker), F.lit(self.buckets)).cast("int")
@@ -163,36 +164,43 @@ class UpdateMerger:
 
     def ensure_base(self) -> None:
         """Once, before any batch: the bucketed history copy and the per-ticker outputs."""
-        if not (self.per_ticker or self.track_growth) or self._base_attempt() is not None:
+        if not (self.per_ticker or self.track_series) or self._base_attempt() is not None:
             return
         attempt = f"{self.base_dir}/attempt-{uuid.uuid4().hex[:12]}"
         (self.history().withColumn("_bucket", self.bucket_of())
          .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/history"))
         for name, fn in self.per_ticker.items():
             fn(self.history()).write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        if self.track_growth:
-            frame = stage(growth_ops.growth_frame(price_series(self.history())), "growth-base")
-            self._write_growth(attempt, -1, growth_ops.growth_values(frame),
-                               growth_ops.growth_tail(frame), "replace")
+        if self.track_series:
+            state = stage(series_state_ops.series_state(price_series(self.history())),
+                          "series-base")
+            self._write_series(attempt, -1, state, series_state_ops.state_tail(state), "replace")
         publish.mark_published(self.spark, attempt, {"base": 0})
 
-    def _write_growth(self, attempt: str, batch_id: int, values: DataFrame, tails: DataFrame,
+    def _write_series(self, attempt: str, batch_id: int, state: DataFrame, tail: DataFrame,
                       kind: str) -> None:
         tag = [F.lit(batch_id).cast("long").alias("_batch"), F.lit(kind).alias("_kind")]
-        values.select("*", *tag).write.mode("append").parquet(f"{attempt}/growth")
-        tails.select("*", tag[0]).write.mode("append").parquet(f"{attempt}/growth_tail")
+        (growth_ops.growth_values(state).select("*", *tag)
+         .write.mode("append").parquet(f"{attempt}/growth"))
+        tail.select("*", tag[0]).write.mode("append").parquet(f"{attempt}/tail")
 
-    def _growth_parts(self, name: str) -> DataFrame:
+    def _series_parts(self, name: str) -> DataFrame:
         paths = [f"{self._base_attempt()}/{name}"] + [f"{a}/{name}" for a in self.published()]
         return reduce(DataFrame.unionByName, [self.spark.read.parquet(p) for p in paths])
 
-    def growth_tails(self) -> DataFrame:
-        """Each ticker's newest growth tail (date, carried price, unrounded factor)."""
+    def series_tails(self) -> DataFrame:
+        """Each ticker's last 50 rows of series state, as of its newest batch."""
         self.ensure_base()
-        tails = self._growth_parts("growth_tail")
-        newest = tails.groupBy("Ticker").agg(
-            F.max_by(F.struct("Date", "Carried", "Growth"), "_batch").alias("_t"))
-        return newest.select("Ticker", "_t.Date", "_t.Carried", "_t.Growth")
+        tails = self._series_parts("tail")
+        newest = tails.groupBy("Ticker").agg(F.max("_batch").alias("_newest"))
+        return (tails.join(newest, "Ticker").filter(F.col("_batch") == F.col("_newest"))
+                .select(*series_state_ops.STATE_COLUMNS))
+
+    def current_last_rows(self) -> DataFrame:
+        """Each ticker's newest series row with its price and 50-row average."""
+        newest = self.series_tails().groupBy("Ticker").agg(
+            F.max_by(F.struct("Date", "Price", "MA50"), "Date").alias("_r"))
+        return newest.select("Ticker", "_r.Date", "_r.Price", "_r.MA50")
 
     def current_growth(self) -> DataFrame:
         """Daily growth of a 100000 stake with every published batch applied.
@@ -201,7 +209,7 @@ class UpdateMerger:
         appended by later batches.
         """
         self.ensure_base()
-        parts = self._growth_parts("growth")
+        parts = self._series_parts("growth")
         last_full = (parts.filter(F.col("_kind") == "replace").groupBy("Ticker")
                      .agg(F.max("_batch").alias("_full")))
         # A ticker first seen in an update load has appended rows only.
@@ -248,8 +256,8 @@ class UpdateMerger:
              .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/changes"))
         finally:
             marked.unpersist()
-        if self.track_growth:
-            self._grow(attempt, batch_id)
+        if self.track_series:
+            self._advance(attempt, batch_id)
         if self.per_ticker:
             mine = self.changes([attempt])
             touched = mine.select("ticker").distinct()
@@ -264,30 +272,30 @@ class UpdateMerger:
                  .write.mode("errorifexists").parquet(f"{attempt}/{name}"))
         publish.mark_published(self.spark, attempt, {"batch": batch_id})
 
-    def _grow(self, attempt: str, batch_id: int) -> None:
-        """Extend or recompute each touched ticker's growth for this batch.
+    def _advance(self, attempt: str, batch_id: int) -> None:
+        """Extend or recompute each touched ticker's series state for this batch.
 
-        A ticker whose new rows all fall after its tail date is extended from
-        the tail (work in proportion to the new rows); one with a late or
+        A ticker whose new rows all fall after its tail is extended from the
+        tail (work in proportion to the new rows); one with a late or
         corrected bar is recomputed from its history bucket and changes.
         """
         mine = self.changes([attempt])
-        tails = self.growth_tails()
+        tails = self.series_tails()
         first = mine.groupBy(F.col("ticker").alias("Ticker")).agg(
             F.min("trade_date").alias("_first"))
-        mode = (first.join(tails.select("Ticker", F.col("Date").alias("_tail_date")), "Ticker",
-                           "left")
-                .select("Ticker", (F.col("_tail_date").isNull()
-                                   | (F.col("_first") > F.col("_tail_date"))).alias("_append")))
-        mode = stage(mode, "growth-mode")
+        last = tails.groupBy("Ticker").agg(F.max("Date").alias("_tail_date"))
+        mode = stage(first.join(last, "Ticker", "left").select(
+            "Ticker", (F.col("_tail_date").isNull()
+                       | (F.col("_first") > F.col("_tail_date"))).alias("_append")),
+            "series-mode")
         appending = mode.filter("_append").select("Ticker")
         refreshing = mode.filter(~F.col("_append")).select("Ticker")
+        old = tails.join(appending, "Ticker", "left_semi")
         new_series = price_series(mine.join(appending.withColumnRenamed("Ticker", "ticker"),
                                             "ticker", "left_semi"))
-        grown = growth_ops.extend_growth(tails.join(appending, "Ticker", "left_semi"), new_series)
-        grown = stage(grown, "growth-append")
-        self._write_growth(attempt, batch_id, growth_ops.growth_values(grown),
-                           growth_ops.growth_tail(grown), "append")
+        grown = stage(series_state_ops.extend_state(old, new_series), "series-append")
+        self._write_series(attempt, batch_id, grown,
+                           series_state_ops.state_tail(old.unionByName(grown)), "append")
         # At most ``buckets`` values: the bucket list is bounded by construction.
         buckets = sorted(r[0] for r in refreshing.select(self.bucket_of("Ticker").alias("b"))
                          .distinct().collect())
@@ -296,15 +304,8 @@ class UpdateMerger:
                                    self.changes(self.published() + [attempt], buckets))
             bars = merged.join(refreshing.withColumnRenamed("Ticker", "ticker"), "ticker",
                                "left_semi")
-            frame = stage(growth_ops.growth_frame(price_series(bars)), "growth-full")
-            self._write_growth(attempt, batch_id, growth_ops.growth_values(frame),
-                               growth_ops.growth_tail(frame), "replace")
-        else:
-            self._write_growth(attempt, batch_id,
-                               self.spark.createDataFrame([], "Date date, Ticker string, "
-                                                          "Investment_Value_Numeric double"),
-                               self.spark.createDataFrame([], "Ticker string, Date date, "
-                                                          "Carried double, Growth double"),
+            state = stage(series_state_ops.series_state(price_series(bars)), "series-full")
+            self._write_series(attempt, batch_id, state, series_state_ops.state_tail(state),
                                "replace")
 
     def start(self, stream: DataFrame, available_now: bool = True,

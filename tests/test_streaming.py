@@ -103,7 +103,7 @@ def test_per_ticker_outputs_follow_touched_tickers(spark):
     assert merger.current("growth").filter(F.col("Ticker") == "B").count() == 5
 
 
-def test_streamed_growth_extends_appends_and_recomputes_corrections(spark):
+def test_streamed_series_extends_appends_and_recomputes_corrections(spark):
     from barsight.operators import growth
     from barsight.operators.series import price_series, with_returns
 
@@ -117,11 +117,15 @@ def test_streamed_growth_extends_appends_and_recomputes_corrections(spark):
         [(5, T0 + dt.timedelta(days=5), "2025-01-06", "C", "S", 6.05, 6.05, 1),
          (5, T0 + dt.timedelta(days=5), "2025-01-06", "A", "S", 15.0, 15.0, 1)],
     ]
-    merger = stream.UpdateMerger(spark, f"{root}/history", f"{root}/state", track_growth=True)
+    merger = stream.UpdateMerger(spark, f"{root}/history", f"{root}/state", track_series=True)
     land(spark, f"{root}/landing/a", LOADS[:1] + extra[:1])
     run(spark, merger, f"{root}/landing")
     land(spark, f"{root}/landing/b", LOADS[1:] + extra[1:])
     run(spark, merger, f"{root}/landing")
-    want = growth.wealth_growth(with_returns(price_series(merger.merged_prices())))
+    merged = merger.merged_prices()
+    want = growth.wealth_growth(with_returns(price_series(merged)))
     assert rows(merger.current_growth()) == rows(want)
     assert merger.current_growth().filter(F.col("Ticker") == "C").count() == 3
+    from barsight.operators.signals import latest_signals, signals_from_last_rows
+    assert rows(signals_from_last_rows(merger.current_last_rows())) == rows(
+        latest_signals(price_series(merged), merged))
