@@ -271,3 +271,14 @@ def test_numbered_after_a_shuffled_aggregate(spark):
     out = numbered(agg, [F.col("s").desc(), F.col("k")], "Pos").toPandas().sort_values("Pos")
     assert out["Pos"].tolist() == list(range(1, 3002))
     assert out["s"].is_monotonic_decreasing
+
+
+def test_last_series_rows_are_each_tickers_newest_average(spark, sf01):
+    from barsight.operators.signals import last_series_rows, latest_signals, signals_from_last_rows
+    from barsight.sources import tables
+    bars = tables.daily_bars(spark, sf01)
+    series = price_series(bars)
+    last = last_series_rows(series)
+    assert last.count() == series.select("Ticker").distinct().count()
+    got = sorted(tuple(r) for r in signals_from_last_rows(last).collect())
+    assert got == sorted(tuple(r) for r in latest_signals(series, bars).collect())
