@@ -114,6 +114,26 @@ def top_momentum_growth(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
                                          latest_signal_rows(spark, data_dir), n)
 
 
+# Deepest fall from the running peak; the peak dated at its first occurrence,
+# the earliest trough among equal falls.
+DRAWDOWN_REPORT_SQL = """
+WITH g AS (""" + WEALTH_GROWTH_SQL + """),
+p AS (
+  SELECT *, max(Investment_Value_Numeric) OVER (PARTITION BY Ticker ORDER BY "Date"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM g),
+d AS (
+  SELECT *, coalesce(Investment_Value_Numeric / NULLIF(peak, 0) - 1, 0.0) AS dd,
+         (SELECT min(g2."Date") FROM g g2 WHERE g2.Ticker = p.Ticker
+            AND g2.Investment_Value_Numeric = p.peak AND g2."Date" <= p."Date") AS peak_date
+  FROM p),
+w AS (
+  SELECT *, row_number() OVER (PARTITION BY Ticker ORDER BY dd, "Date") AS rn FROM d)
+SELECT Ticker, dd * 100.0 + 0.0 AS Max_Drawdown_Pct, peak_date AS Peak_Date,
+       "Date" AS Trough_Date, peak AS Peak_Value, Investment_Value_Numeric AS Trough_Value
+FROM w WHERE rn = 1"""
+
+
 def drawdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deepest fall of each ticker's 100000 stake from its running peak, with the dates."""
     return growth_ops.drawdowns(growth_rows(spark, data_dir))

@@ -137,6 +137,24 @@ def risk_signal_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         "Ticker", "Sector", "Volatility_Annual_Pct", "Return_Annual_Pct", "MA_Diff_Pct", "Trend")
 
 
+VOLATILITY_HISTORY_SQL = "WITH " + RETURNS_SQL + """
+SELECT "Date", Ticker,
+       CASE WHEN count(Daily_Return_Filled) OVER w = 252
+            THEN stddev_samp(Daily_Return_Filled) OVER w * sqrt(252.0) * 100.0 END
+         AS Volatility_Annual_Pct
+FROM returns
+WINDOW w AS (PARTITION BY Ticker ORDER BY "Date" ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)"""
+
+ROLLING_BETA_SQL = "WITH " + RETURNS_SQL + """,
+market AS (SELECT "Date", avg(Daily_Return_Filled) AS m FROM returns GROUP BY 1),
+j AS (SELECT r.*, market.m FROM returns r JOIN market USING ("Date"))
+SELECT "Date", Ticker,
+       CASE WHEN count(*) OVER w = 252 AND var_samp(m) OVER w > 0
+            THEN covar_samp(Daily_Return_Filled, m) OVER w / var_samp(m) OVER w END AS Beta
+FROM j
+WINDOW w AS (PARTITION BY Ticker ORDER BY "Date" ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)"""
+
+
 def volatility_history(spark: SparkSession, data_dir: str, window: int = 252) -> DataFrame:
     """Rolling annualised volatility of zero-filled returns per ticker and day."""
     return risk_ops.rolling_volatility(common.returns(spark, data_dir), window=window)
