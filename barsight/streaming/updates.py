@@ -89,13 +89,14 @@ class UpdateMerger:
 
     def __init__(self, spark: SparkSession, history_path: str, state_dir: str,
                  per_ticker: dict[str, PerTicker] | None = None, buckets: int = 16,
-                 track_series: bool = False):
+                 track_series: bool = False, compact_every: int | None = None):
         self.spark = spark
         self.history_path = history_path
         self.state_dir = state_dir.rstrip("/")
         self.per_ticker = per_ticker or {}
         self.buckets = buckets
         self.track_series = track_series
+        self.compact_every = compact_every
 
     def bucket_of(self, ticker: str = "ticker"):
         return F.pmod(F.xxhash64(ticker), F.lit(self.buckets)).cast("int")
@@ -108,9 +109,12 @@ class UpdateMerger:
         return f"{self.batches_dir}/{batch_id:012d}"
 
     def published(self) -> list[str]:
-        """One published attempt folder per batch, in batch order."""
+        """One published attempt folder per batch not yet folded into the base, in order."""
+        upto = self._base_upto()
         out = []
         for batch in _list_dirs(self.spark, self.batches_dir):
+            if int(batch.rstrip("/").rsplit("/", 1)[-1]) < upto:
+                continue
             done = [a for a in _list_dirs(self.spark, batch)
                     if _exists(self.spark, f"{a}/{MARKER}/_SUCCESS")]
             if done:
@@ -118,6 +122,10 @@ class UpdateMerger:
         return out
 
     def history(self) -> DataFrame:
+        """The prices before the published batches: the landed history, or the compacted base."""
+        base = self._base_attempt()
+        if base is not None and _exists(self.spark, f"{base}/prices"):
+            return self.spark.read.schema(DAILY_BARS).parquet(f"{base}/prices")
         return self.spark.read.schema(DAILY_BARS).parquet(self.history_path)
 
     def _tables(self, name: str, attempts: list[str]) -> DataFrame | None:
@@ -141,8 +149,12 @@ class UpdateMerger:
         return reduce(DataFrame.unionByName, parts)
 
     def quarantine(self) -> DataFrame:
-        """Every quarantined row published so far."""
-        found = self._tables("quarantine", self.published())
+        """Every quarantined row published so far (compacted ones included)."""
+        attempts = self.published()
+        base = self._base_attempt()
+        if base is not None and _exists(self.spark, f"{base}/quarantine"):
+            attempts = [base] + attempts
+        found = self._tables("quarantine", attempts)
         if found is None:
             return self.spark.createDataFrame(
                 [], "load_id long, loaded_at timestamp, trade_date string, ticker string, "
@@ -158,24 +170,56 @@ class UpdateMerger:
         return f"{self.state_dir}/base"
 
     def _base_attempt(self) -> str | None:
+        """The newest marked base; a base named upto-N covers every batch below N."""
         done = [a for a in _list_dirs(self.spark, self.base_dir)
                 if _exists(self.spark, f"{a}/{MARKER}/_SUCCESS")]
-        return done[0] if done else None
+        return done[-1] if done else None
+
+    def _base_upto(self) -> int:
+        base = self._base_attempt()
+        return int(base.rstrip("/").rsplit("/", 1)[-1].split("-")[1]) if base else 0
+
+    def _write_base(self, upto: int, prices: DataFrame | None,
+                    quarantine: DataFrame | None) -> None:
+        """Write a base covering batches below ``upto``; its marker goes last."""
+        attempt = f"{self.base_dir}/upto-{upto:012d}-{uuid.uuid4().hex[:12]}"
+        if prices is not None:
+            prices.select(*[f.name for f in DAILY_BARS.fields]) \
+                .write.mode("errorifexists").parquet(f"{attempt}/prices")
+            prices = self.spark.read.schema(DAILY_BARS).parquet(f"{attempt}/prices")
+        else:
+            prices = self.history()
+        if quarantine is not None:
+            quarantine.write.mode("errorifexists").parquet(f"{attempt}/quarantine")
+        if self.per_ticker or self.track_series:
+            (prices.withColumn("_bucket", self.bucket_of())
+             .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/history"))
+        for name, fn in self.per_ticker.items():
+            fn(prices).write.mode("errorifexists").parquet(f"{attempt}/{name}")
+        if self.track_series:
+            state = stage(series_state_ops.series_state(price_series(prices)), "series-base")
+            self._write_series(attempt, -1, state, series_state_ops.state_tail(state), "replace")
+        publish.mark_published(self.spark, attempt, {"upto": upto})
 
     def ensure_base(self) -> None:
         """Once, before any batch: the bucketed history copy and the per-ticker outputs."""
         if not (self.per_ticker or self.track_series) or self._base_attempt() is not None:
             return
-        attempt = f"{self.base_dir}/attempt-{uuid.uuid4().hex[:12]}"
-        (self.history().withColumn("_bucket", self.bucket_of())
-         .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/history"))
-        for name, fn in self.per_ticker.items():
-            fn(self.history()).write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        if self.track_series:
-            state = stage(series_state_ops.series_state(price_series(self.history())),
-                          "series-base")
-            self._write_series(attempt, -1, state, series_state_ops.state_tail(state), "replace")
-        publish.mark_published(self.spark, attempt, {"base": 0})
+        self._write_base(0, None, None)
+
+    def compact(self) -> None:
+        """Fold every published batch into a new base.
+
+        The merged prices, the quarantine so far, the bucketed history copy and
+        the per-ticker state are rewritten once; later readers start from this
+        base and only the batches after it.  Until its marker exists the
+        previous base and batches stay in force, and nothing is deleted.
+        """
+        attempts = self.published()
+        if not attempts:
+            return
+        last = int(attempts[-1].rstrip("/").rsplit("/", 2)[-2])
+        self._write_base(last + 1, self.merged_prices(), self.quarantine())
 
     def _write_series(self, attempt: str, batch_id: int, state: DataFrame, tail: DataFrame,
                       kind: str) -> None:
@@ -271,6 +315,8 @@ class UpdateMerger:
                 (fn(bars).withColumn("_batch", F.lit(batch_id).cast("long"))
                  .write.mode("errorifexists").parquet(f"{attempt}/{name}"))
         publish.mark_published(self.spark, attempt, {"batch": batch_id})
+        if self.compact_every and len(self.published()) >= self.compact_every:
+            self.compact()
 
     def _advance(self, attempt: str, batch_id: int) -> None:
         """Extend or recompute each touched ticker's series state for this batch.

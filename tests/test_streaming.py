@@ -129,3 +129,35 @@ def test_streamed_series_extends_appends_and_recomputes_corrections(spark):
     from barsight.operators.signals import latest_signals, signals_from_last_rows
     assert rows(signals_from_last_rows(merger.current_last_rows())) == rows(
         latest_signals(price_series(merged), merged))
+
+
+def test_compaction_folds_batches_without_changing_results(spark):
+    from barsight.operators import growth
+    from barsight.operators.series import price_series, with_returns
+    from barsight.operators.signals import latest_signals, signals_from_last_rows
+
+    root = work_dir(spark, "test-stream-compact")
+    hist = history(spark)
+    hist.write.parquet(f"{root}/history")
+    # Made-up extra loads: a new ticker, then another day for two tickers.
+    extra = [
+        [(4, T0 + dt.timedelta(days=4), "2025-01-04", "C", "S", 5.0, 5.0, 1)],
+        [(5, T0 + dt.timedelta(days=5), "2025-01-06", "C", "S", 6.0, 6.0, 1),
+         (5, T0 + dt.timedelta(days=5), "2025-01-06", "A", "S", 15.0, 15.0, 1)],
+    ]
+    merger = stream.UpdateMerger(spark, f"{root}/history", f"{root}/state", track_series=True,
+                                 compact_every=2)
+    land(spark, f"{root}/landing/a", LOADS[:2] + extra[:1])
+    run(spark, merger, f"{root}/landing")
+    land(spark, f"{root}/landing/b", LOADS[2:] + extra[1:])
+    run(spark, merger, f"{root}/landing")
+    assert merger._base_upto() > 0
+    assert len(merger.published()) < 2
+    updates = spark.createDataFrame([r for load in LOADS + extra for r in load], BAR_UPDATES)
+    merged = ingest.bar_upsert(hist, updates)
+    assert rows(merger.merged_prices()) == rows(merged)
+    assert rows(merger.quarantine()) == rows(ingest.quarantined(updates))
+    assert rows(merger.current_growth()) == rows(
+        growth.wealth_growth(with_returns(price_series(merged))))
+    assert rows(signals_from_last_rows(merger.current_last_rows())) == rows(
+        latest_signals(price_series(merged), merged))
