@@ -416,10 +416,12 @@ class LatestPerKey:
     batch that was already marked is skipped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 schema: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
+        self.schema = schema
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         root = f"{self.root}/batches/{batch_id:012d}"
@@ -438,7 +440,9 @@ class LatestPerKey:
             if done:
                 attempts.append(f"{done[0]}/rows")
         if not attempts:
-            return None
+            if self.schema is None:
+                raise ValueError("no batch has produced rows yet and no schema was given")
+            return self.spark.createDataFrame([], self.schema)
         rows = self.spark.read.parquet(*attempts)
         values = [c for c in rows.columns if c not in self.keys and c != "_batch"]
         newest = rows.groupBy(*self.keys).agg(

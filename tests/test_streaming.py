@@ -161,3 +161,10 @@ def test_compaction_folds_batches_without_changing_results(spark):
         growth.wealth_growth(with_returns(price_series(merged))))
     assert rows(signals_from_last_rows(merger.current_last_rows())) == rows(
         latest_signals(price_series(merged), merged))
+
+
+def test_latest_per_key_without_batches_is_an_empty_table(spark):
+    sink = stream.LatestPerKey(spark, work_dir(spark, "test-latest-empty"), ["Ticker"],
+                               "Ticker string, Rows long")
+    assert sink.table().count() == 0
+    assert sink.table().columns == ["Ticker", "Rows"]
