@@ -172,3 +172,24 @@ def rolling_beta(spark: SparkSession, data_dir: str, window: int = 252) -> DataF
     returns = common.returns(spark, data_dir)
     market = calendar_side(risk_ops.market_returns(returns), calendar_fits(bars))
     return risk_ops.rolling_beta(returns, market, window=window)
+
+
+SECTOR_ROTATION_SQL = "WITH " + RETURNS_SQL + """,
+m AS (SELECT DISTINCT ticker AS Ticker, sector AS Sector FROM daily_bars),
+rows AS (SELECT r.*, m.Sector FROM returns r JOIN m USING (Ticker)),
+daily AS (SELECT Sector, "Date", avg(Daily_Return_Filled) AS r FROM rows GROUP BY 1, 2),
+monthly AS (
+  SELECT Sector, date_trunc('month', "Date")::DATE AS Month, count(*) AS Days,
+         product(1 + r) - 1 AS g
+  FROM daily GROUP BY 1, 2),
+tickers AS (
+  SELECT Sector, date_trunc('month', "Date")::DATE AS Month, count(DISTINCT Ticker) AS Tickers
+  FROM rows GROUP BY 1, 2)
+SELECT Sector, Month, Tickers, Days, g * 100.0 AS Month_Return_Pct
+FROM monthly JOIN tickers USING (Sector, Month)"""
+
+
+def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight month return of every sector, to show money moving between sectors."""
+    bars = common.bars(spark, data_dir)
+    return risk_ops.sector_rotation(common.returns(spark, data_dir), risk_ops.memberships(bars))

@@ -139,3 +139,27 @@ def rolling_beta(returns: DataFrame, market: DataFrame, return_col: str = "Daily
     var = smm - sm * sm / n
     beta = F.when((n == window) & (var > F.lit(1e-12) * smm), cov / var)
     return tmp.select("Date", "Ticker", beta.alias("Beta"))
+
+
+def sector_rotation(returns: DataFrame, membership: DataFrame,
+                    return_col: str = "Daily_Return_Filled") -> DataFrame:
+    """Equal-weight return of each sector per calendar month.
+
+    The sector's daily return is the mean return of its tickers trading that
+    day (a ticker in two sectors counts in both); the month return compounds
+    those daily returns (a -100% day gives -100%).  One row per (Sector, Month) with Tickers (distinct
+    tickers that month), Days (trading days) and Month_Return_Pct.  Both
+    steps are keyed aggregates with map-side partial steps, so a large sector
+    combines before its shuffle.
+    """
+    rows = returns.join(membership, "Ticker")
+    daily = rows.groupBy("Sector", "Date").agg(F.avg(return_col).alias("_r"))
+    monthly = daily.groupBy("Sector", F.trunc("Date", "month").alias("Month")).agg(
+        F.count(F.lit(1)).alias("Days"),
+        (F.product(F.lit(1.0) + F.col("_r")) - F.lit(1.0)).alias("_g"))
+    tickers = rows.groupBy("Sector", F.trunc("Date", "month").alias("Month")).agg(
+        F.count_distinct("Ticker").alias("Tickers"))
+    return monthly.join(tickers, ["Sector", "Month"]).select(
+        "Sector", "Month", F.col("Tickers").cast("long").alias("Tickers"),
+        F.col("Days").cast("long").alias("Days"),
+        (F.col("_g") * F.lit(100.0)).alias("Month_Return_Pct"))
