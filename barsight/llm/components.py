@@ -1,0 +1,37 @@
+"""Connected components of a link table that never leaves the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barsight.sources.staging import stage
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(id, component) for every id in ``links`` (a, b); component is the smallest id reached.
+
+    Large-star and small-star steps take turns until nothing changes: each hangs the
+    neighbours of an id on the smallest of them, above and below it in order.  Rounds
+    grow with the logarithm of the links, and minima are taken before rows move.
+    """
+    edges = stage(links.filter("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+                          ).first()
+        if state == before:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+        before = state
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low")).select(
+            "a", F.least("a", "low").alias("low"))
+        large = both.filter("b > a").join(least, "a").select(
+            F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(least, "a").select(
+            F.explode(F.array(F.struct(F.col("a"), F.col("low").alias("b")),
+                              F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        edges = stage(small.select("e.*").filter("a <> b").distinct(), "links")
