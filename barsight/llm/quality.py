@@ -29,6 +29,10 @@ def _repeat_words(w: Column) -> Column:
 
     The windows are sorted by their 64-bit hash, so equal ones lie side by side.
     """
+    return let(w, _repeat_words_in)
+
+
+def _repeat_words_in(w: Column) -> Column:
     windows = F.sort_array(F.transform(
         F.sequence(F.lit(0), F.size(w) - 3),
         lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"),
