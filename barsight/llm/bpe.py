@@ -22,8 +22,8 @@ from tokenizers import Tokenizer, models
 
 from barsight.llm.text import documents
 
-# Parts kept per Python worker, about 100 MB; a full cache starts anew.
-CACHE_PARTS = 400_000
+# Parts of each kind that a Python worker keeps, twice over at most.
+CACHE_PARTS = 250_000
 WORD_PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 BYTE_PIECES = regex.compile(
@@ -42,13 +42,19 @@ BYTE_NAMES = _byte_names()
 
 
 class _Cache(dict):
+    """Results of ``make``. A full cache starts anew, but takes over what is used again."""
+
     def __init__(self, make: Callable):
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, part):
         if len(self) >= CACHE_PARTS:
+            self.older = dict(self)
             self.clear()
-        value = self[part] = self.make(part)
+        value = self.older.get(part)
+        if value is None:
+            value = self.make(part)
+        self[part] = value
         return value
 
 
