@@ -42,7 +42,7 @@ def test_same_ids_and_text_as_the_library(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.characters(codec="utf-8", max_codepoint=0x2FFF) | st.sampled_from(" \n'stAé"),
+@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"], max_codepoint=0x2FFF) | st.sampled_from(" \n'stAé"),
                     max_size=30))
 def test_any_text_encodes_like_the_library(name, text):
     own = bpe.codec(path(name))
