@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsight.functions.numeric import nan_to_null
 from barsight.jobs import common
 from barsight.operators import correlation as corr
 from barsight.operators import quality
 from barsight.operators.series import on_latest_date, with_moving_average
+from barsight.sources import csv_files, tables
 
 # One price per (ticker, trade_date): latest-loaded row, then larger price,
 # NaN read as null and nulls lowest.  ``bars`` is the source relation and
@@ -137,3 +139,61 @@ def pivot_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_returns_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date-by-ticker grid of daily returns with repeated entries averaged."""
     return corr.wide_returns(common.returns(spark, data_dir), "Daily_Return", "mean")
+
+
+def prices_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the landed bars as the exchanged price file and load it back with declared types."""
+    path = f"{common.fresh_dir(spark, 'prices_csv_roundtrip')}/stock_prices.csv"
+    bars = common.bars(spark, data_dir)
+    if not csv_files.write_price_csv(bars, path):
+        return _price_columns(bars)
+    return _price_columns(csv_files.read_price_csv(spark, path))
+
+
+def _price_columns(bars: DataFrame) -> DataFrame:
+    return bars.select(F.col("trade_date").alias("Date"), F.col("ticker").alias("Ticker"),
+                       F.col("sector").alias("Sector"), nan_to_null("close").alias("Close"),
+                       nan_to_null("adj_close").alias("Adj_Close"), F.col("volume").alias("Volume"))
+
+
+def price_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` landed rows in a fixed order, to check a load by eye."""
+    keys = ["ticker", "trade_date", "sector", "loaded_at", "close", "adj_close", "volume"]
+    bars = common.bars(spark, data_dir).withColumns(
+        {c: nan_to_null(c) for c in ("close", "adj_close")})
+    order = [F.asc_nulls_last(c) for c in keys]
+    first = bars.orderBy(*order).limit(n)
+    return first.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("Position"),
+        F.col("trade_date").alias("Date"), F.col("ticker").alias("Ticker"),
+        F.col("sector").alias("Sector"), F.col("close").alias("Close"),
+        F.col("adj_close").alias("Adj_Close"), F.col("volume").alias("Volume"))
+
+
+def retag_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bar per ticker and day under each sector that the basket lists for the ticker now."""
+    bars = _latest_bars(common.bars(spark, data_dir))
+    listed = tables.basket(spark, data_dir).select(
+        F.col("ticker").alias("Ticker"), F.col("sector").alias("Sector")).distinct()
+    return bars.join(listed, "Ticker").select(
+        "Date", "Ticker", "Sector", "Close", "Adj_Close", "Volume")
+
+
+def _latest_bars(bars: DataFrame) -> DataFrame:
+    """The winning row of each ticker and day: latest landed, then the larger figures."""
+    won = F.max(F.struct("loaded_at", nan_to_null("close").alias("Close"),
+                         nan_to_null("adj_close").alias("Adj_Close"),
+                         F.col("volume").alias("Volume"))).alias("won")
+    return bars.groupBy(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date")).agg(
+        won).select("Ticker", "Date", "won.Close", "won.Adj_Close", "won.Volume")
+
+
+def split_events(spark: SparkSession, data_dir: str, min_ratio: float = 1.5) -> DataFrame:
+    """Days on which the raw price jumps and the adjusted price does not: likely splits."""
+    usable = lambda c: (F.col(c) > 0) & (F.col(c) < float("inf"))
+    bars = _latest_bars(common.bars(spark, data_dir)).filter(usable("Close") & usable("Adj_Close"))
+    factor, before = F.col("Close") / F.col("Adj_Close"), Window.partitionBy("Ticker").orderBy("Date")
+    return (bars.select("Ticker", "Date", F.lag("Date").over(before).alias("Previous_Date"),
+                        F.lag("Close").over(before).alias("Close_Before"), "Close",
+                        (F.lag(factor).over(before) / factor).alias("Ratio"))
+            .filter((F.col("Ratio") >= min_ratio) | (F.col("Ratio") <= 1 / min_ratio)))

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.labels import classify_risk
 from barsight.functions.numeric import rounder
-from barsight.operators.series import by_ticker, running
+from barsight.operators.series import by_ticker
 
 TRADING_DAYS = 252
 
@@ -79,26 +79,12 @@ def rolling_volatility(returns: DataFrame, return_col: str = "Daily_Return_Fille
     """Annualised volatility over the trailing ``window`` returns of every series row.
 
     Sample standard deviation of the last ``window`` non-null returns x
-    sqrt(periods) x 100, null until the frame holds ``window`` of them.  The
-    frame sums come from running sums (this row's less the one ``window``
-    rows back), so each row costs O(1).
+    sqrt(periods) x 100, null until the frame holds ``window`` of them.
     """
-    w = by_ticker()
-    run = running(w)
-    r = F.col(return_col)
-    tmp = (returns.withColumn("_n", F.count(r).over(run))
-           .withColumn("_s", F.sum(r).over(run))
-           .withColumn("_q", F.sum(r * r).over(run)))
-
-    def framed(c, zero):
-        return F.col(c) - F.coalesce(F.lag(c, window).over(w), zero)
-
-    n = framed("_n", F.lit(0))
-    s = framed("_s", F.lit(0.0))
-    q = framed("_q", F.lit(0.0))
-    var = (q - s * s / n) / (n - 1)
-    vol = F.sqrt(F.greatest(var, F.lit(0.0))) * F.lit(math.sqrt(periods) * 100.0)
-    return tmp.select("Date", "Ticker", F.when(n == window, vol).alias("Volatility_Annual_Pct"))
+    frame = by_ticker().rowsBetween(1 - window, Window.currentRow)
+    vol = F.stddev_samp(return_col).over(frame) * F.lit(math.sqrt(periods) * 100.0)
+    full = F.count(return_col).over(frame) == window
+    return returns.select("Date", "Ticker", F.when(full, vol).alias("Volatility_Annual_Pct"))
 
 
 def market_returns(returns: DataFrame, return_col: str = "Daily_Return_Filled") -> DataFrame:
@@ -115,30 +101,16 @@ def rolling_beta(returns: DataFrame, market: DataFrame, return_col: str = "Daily
     """Beta of each ticker's returns to the market return over its trailing ``window`` rows.
 
     Beta = cov(r, m) / var(m) over the last ``window`` series rows (sample
-    moments), null until the frame is full or when the market is constant
-    over it.  Frame sums come from running sums, so each row costs O(1).
+    moments), null until the frame is full or when the market is constant over it.
     ``market`` holds (Date, Market_Return) and is expected to be calendar-sized.
     """
-    w = by_ticker()
-    run = running(w)
-    r, m = F.col(return_col), F.col("Market_Return")
-    both = r.isNotNull() & m.isNotNull()
-    tmp = returns.join(market, "Date")
-    for name, expr in (("_n", F.when(both, F.lit(1)).otherwise(F.lit(0))),
-                       ("_sr", F.when(both, r).otherwise(F.lit(0.0))),
-                       ("_sm", F.when(both, m).otherwise(F.lit(0.0))),
-                       ("_srm", F.when(both, r * m).otherwise(F.lit(0.0))),
-                       ("_smm", F.when(both, m * m).otherwise(F.lit(0.0)))):
-        tmp = tmp.withColumn(name, F.sum(expr).over(run))
-
-    def framed(c):
-        return F.col(c) - F.coalesce(F.lag(c, window).over(w), F.lit(0))
-
-    n, sr, sm, srm, smm = (framed(c) for c in ("_n", "_sr", "_sm", "_srm", "_smm"))
-    cov = srm - sr * sm / n
-    var = smm - sm * sm / n
-    beta = F.when((n == window) & (var > F.lit(1e-12) * smm), cov / var)
-    return tmp.select("Date", "Ticker", beta.alias("Beta"))
+    frame = by_ticker().rowsBetween(1 - window, Window.currentRow)
+    m = F.when(F.col(return_col).isNotNull(), F.col("Market_Return"))
+    r = F.when(m.isNotNull(), F.col(return_col))
+    spread = F.var_samp(m).over(frame)
+    moves = (F.count(m).over(frame) == window) & (spread > 1e-12 * F.avg(m * m).over(frame))
+    beta = F.when(moves, F.covar_samp(r, m).over(frame) / spread)
+    return returns.join(market, "Date").select("Date", "Ticker", beta.alias("Beta"))
 
 
 def sector_rotation(returns: DataFrame, membership: DataFrame,

@@ -104,19 +104,13 @@ def with_moving_average(frame: DataFrame, price: str = "Price", window: int = 50
     Full form: null unless the frame holds ``window`` non-null prices.
     Partial form: mean of the non-null prices present, from a ticker's first row.
 
-    The frame sum is the difference of two running sums (this row's and the
-    one ``window`` rows back), so each row costs O(1) instead of re-adding a
-    ``window``-row frame; running frames and lags are incremental in Spark.
+    Each mean is taken over its own frame, so an extreme price affects only the rows
+    whose frame holds it.
     """
-    w = by_ticker()
-    run = running(w)
-    tmp = frame.withColumn("_csum", F.sum(price).over(run)).withColumn(
-        "_ccnt", F.count(price).over(run))
-    n = F.col("_ccnt") - F.lag("_ccnt", window, 0).over(w)
-    total = F.col("_csum") - F.coalesce(F.lag("_csum", window).over(w), F.lit(0.0))
-    mean = F.when(n > 0, total / n)
-    value = mean if partial else F.when(n == window, mean)
-    return tmp.withColumn(name, value).drop("_csum", "_ccnt")
+    frame_rows = by_ticker().rowsBetween(1 - window, Window.currentRow)
+    mean = F.avg(price).over(frame_rows)
+    full = F.count(price).over(frame_rows) == window
+    return frame.withColumn(name, mean if partial else F.when(full, mean))
 
 
 def latest_date(bars: DataFrame, date_col: str = "trade_date") -> Column:

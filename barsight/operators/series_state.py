@@ -2,11 +2,10 @@
 
 The state of a series row is everything the series windows accumulate up to
 it: the carried price (last non-null price), the growth factor (running
-product of 1 + zero-filled return), and the running sum and count of prices
-from which the trailing average is a difference.  A ticker's last ``window``
-rows of state (its tail) are enough to extend the series with later days:
-the running sums and products continue with the very same operations, so the
-extended rows equal a full recomputation bit for bit.
+product of 1 + zero-filled return).  A ticker's last ``window`` rows of state (its
+tail) are enough to extend the series with later days: the product continues with
+the very same operations and averages find their prices in the tail, so the extended
+rows equal a full recomputation bit for bit.
 """
 
 from __future__ import annotations
@@ -15,29 +14,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.numeric import safe_divide
-from barsight.operators.series import by_ticker, running
+from barsight.operators.series import by_ticker, running, with_moving_average
 
-STATE_COLUMNS = ["Date", "Ticker", "Price", "Carried", "Growth", "CSum", "CCnt", "MA50"]
-
-
-def _average(window: int):
-    w = by_ticker()
-    n = F.col("CCnt") - F.lag("CCnt", window, 0).over(w)
-    total = F.col("CSum") - F.coalesce(F.lag("CSum", window).over(w), F.lit(0.0))
-    return F.when(n == window, total / n)
+STATE_COLUMNS = ["Date", "Ticker", "Price", "Carried", "Growth", "MA50"]
 
 
 def series_state(series: DataFrame, window: int = 50) -> DataFrame:
     """Every series row with its running state and full ``window``-row average."""
     w = by_ticker()
     run = running(w)
-    state = (series.withColumn("Carried", F.last("Price", ignorenulls=True).over(run))
-             .withColumn("CSum", F.sum("Price").over(run))
-             .withColumn("CCnt", F.count("Price").over(run)))
+    state = series.withColumn("Carried", F.last("Price", ignorenulls=True).over(run))
     ret = safe_divide(F.col("Carried"), F.lag("Carried").over(w)) - F.lit(1.0)
     factor = F.lit(1.0) + F.coalesce(ret, F.lit(0.0))
     state = state.withColumn("Growth", F.product(factor).over(run))
-    return state.withColumn("MA50", _average(window)).select(*STATE_COLUMNS)
+    return with_moving_average(state, window=window).select(*STATE_COLUMNS)
 
 
 def state_tail(state: DataFrame, window: int = 50) -> DataFrame:
@@ -50,9 +40,8 @@ def state_tail(state: DataFrame, window: int = 50) -> DataFrame:
 def extend_state(tail: DataFrame, new_series: DataFrame, window: int = 50) -> DataFrame:
     """State rows for series rows dated after each ticker's tail; only new rows returned.
 
-    The tail's newest row seeds the carried price, the growth product and the
-    running sums; its older rows supply the sums ``window`` rows back.  A
-    ticker without a tail starts from nothing, as a new series does.
+    The tail's newest row seeds the carried price and the growth product; its older
+    rows supply the prices that new averages still hold.  A ticker without a tail starts from nothing, as a new series does.
     """
     w = by_ticker()
     run = running(w)
@@ -60,25 +49,17 @@ def extend_state(tail: DataFrame, new_series: DataFrame, window: int = 50) -> Da
     old = tail.withColumn("_seed", newest == 1).withColumn("_new", F.lit(False))
     fresh = new_series.select("Date", "Ticker", "Price", *[
         F.lit(None).cast(t).alias(c) for c, t in (("Carried", "double"), ("Growth", "double"),
-                                                  ("CSum", "double"), ("CCnt", "long"),
                                                   ("MA50", "double"))],
         F.lit(False).alias("_seed"), F.lit(True).alias("_new"))
     both = old.unionByName(fresh)
     seed, new = F.col("_seed"), F.col("_new")
     carried_in = F.when(new, F.col("Price")).when(seed, F.col("Carried"))
-    sum_in = F.when(new, F.col("Price")).when(seed, F.col("CSum")).otherwise(F.lit(0.0))
-    count_in = (F.when(new, F.col("Price").isNotNull().cast("long"))
-                .when(seed, F.col("CCnt")).otherwise(F.lit(0).cast("long")))
-    both = (both.withColumn("_carried", F.last(carried_in, ignorenulls=True).over(run))
-            .withColumn("_csum", F.sum(sum_in).over(run))
-            .withColumn("_ccnt", F.sum(count_in).over(run)))
+    both = both.withColumn("_carried", F.last(carried_in, ignorenulls=True).over(run))
     # Older tail rows keep their stored state; new rows take the continued one.
-    both = (both.withColumn("Carried", F.when(new, F.col("_carried")).otherwise(F.col("Carried")))
-            .withColumn("CSum", F.when(new, F.col("_csum")).otherwise(F.col("CSum")))
-            .withColumn("CCnt", F.when(new, F.col("_ccnt")).otherwise(F.col("CCnt"))))
+    both = both.withColumn("Carried", F.when(new, F.col("_carried")).otherwise(F.col("Carried")))
     ret = safe_divide(F.col("Carried"), F.lag("Carried").over(w)) - F.lit(1.0)
     factor = (F.when(new, F.lit(1.0) + F.coalesce(ret, F.lit(0.0)))
               .when(seed, F.col("Growth")).otherwise(F.lit(1.0)))
     both = both.withColumn("_growth", F.product(factor).over(run))
-    both = both.withColumn("MA50", _average(window)).withColumn("Growth", F.col("_growth"))
+    both = with_moving_average(both, window=window).withColumn("Growth", F.col("_growth"))
     return both.filter(new).select(*STATE_COLUMNS)

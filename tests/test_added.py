@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from barsight.jobs import correlation, growth, prices, risk
 from barsight.sources import tables
@@ -64,7 +65,10 @@ def test_rolling_volatility_matches_pandas_rolling_std(spark, sf01):
 @pytest.mark.parametrize("job,column", [(prices.pivot_returns, "Daily_Return_Filled"),
                                         (prices.pivot_returns_mean, "Daily_Return")])
 def test_return_grids_match_a_pandas_pivot(spark, sf01, job, column):
-    wide = job(spark, sf01).toPandas().set_index("Date").sort_index()
+    grid = job(spark, sf01)
+    assert grid.columns == ["Date", "Block", "Returns"]
+    wide = (grid.select("Date", F.explode("Returns").alias("Ticker", "value")).toPandas()
+            .pivot(index="Date", columns="Ticker", values="value"))
     long = prices.daily_returns(spark, sf01).toPandas()
     want = long.pivot_table(index="Date", columns="Ticker", values=column, aggfunc="mean",
                             dropna=False).reindex(index=wide.index, columns=wide.columns)

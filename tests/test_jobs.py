@@ -16,7 +16,7 @@ from barsight.sources import publish, tables
 
 
 def rows(df: DataFrame) -> list:
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=str)
 
 
 def test_signals_csv_round_trip_is_exact(spark, sf01):
@@ -118,9 +118,9 @@ def test_price_file_round_trip_and_adjusted_fallback(spark, sf01):
     cols = ["trade_date", "ticker", "sector", "close", "adj_close", "volume"]
 
     def comparable(df):
-        # NaN survives the file as the text NaN; Python's NaN never equals itself.
+        # NaN is written as an empty cell.
         return rows(df.select(*cols).withColumn(
-            "close", F.when(F.isnan("close"), F.lit(-1.0)).otherwise(F.col("close"))))
+            "close", F.when(F.isnan("close"), F.lit(None)).otherwise(F.col("close"))))
     assert comparable(back) == comparable(bars)
     assert not csv_files.write_price_csv(bars.limit(0), f"{root}/prices.csv")
     adjusted_only = bars.drop("close").withColumnRenamed("adj_close", "Adj Close")
@@ -138,3 +138,33 @@ def test_price_file_without_a_price_column_is_rejected(spark):
         .write.option("header", True).csv(f"{root}/bad.csv")
     with pytest.raises(ValueError, match="columns present"):
         csv_files.read_price_csv(spark, f"{root}/bad.csv")
+
+
+def test_price_preview_retagged_bars_and_splits(spark, tmp_path):
+    """Worked by hand over a few made-up bars."""
+    import datetime as dt
+    from barsight.jobs import prices
+    from barsight.schemas import TABLE_SCHEMAS
+    day = lambda k: dt.date(2024, 1, k)
+    early, late = dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 2)
+    nan = float("nan")
+    bars = [(day(2), "B", "Old", 10.0, 5.0, 1, early), (day(3), "B", "Old", 5.0, 5.0, 2, early),
+            (day(3), "B", "Old", 5.0, 5.0, 2, early), (day(4), "B", "Old", 50.0, 50.0, 3, early),
+            (day(2), "A", "Old", 7.0, None, None, early), (day(2), "A", "Old", nan, 3.0, 4, late),
+            (day(2), "C", "Old", 1.0, 1.0, 1, late)]
+    basket = [("New", "B", "b", "XN", None), ("New", "B", "b", "XN", None),
+              ("New ", "B", "b", "XN", None), ("New", "A", "a", "XN", None),
+              ("New", "Z", "z", "XN", None)]
+    for name, data in (("daily_bars", bars), ("basket", basket)):
+        spark.createDataFrame(data, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    where = str(tmp_path)
+    first = [tuple(r) for r in prices.price_preview(spark, where, 3).orderBy("Position").collect()]
+    assert first == [(1, day(2), "A", "Old", 7.0, None, None), (2, day(2), "A", "Old", None, 3.0, 4),
+                     (3, day(2), "B", "Old", 10.0, 5.0, 1)]
+    tagged = {tuple(r) for r in prices.retag_sectors(spark, where).collect()}
+    assert tagged == {(day(2), "A", "New", None, 3.0, 4)} | {
+        (day(k), "B", s, c, a, k - 1) for s in ("New", "New ")
+        for k, c, a in ((2, 10.0, 5.0), (3, 5.0, 5.0), (4, 50.0, 50.0))}
+    assert [tuple(r) for r in prices.split_events(spark, where).collect()] == [
+        ("B", day(3), day(2), 10.0, 5.0, 2.0)]
+    assert prices.prices_csv_roundtrip(spark, where).count() == len(bars)

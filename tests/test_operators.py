@@ -243,10 +243,51 @@ def test_numbered_is_gap_free_over_many_partitions(spark):
 def test_wide_returns_rejects_repeated_keys(spark):
     df = spark.createDataFrame([(DAY0, "A.X", 0.1), (DAY0, "A.X", 0.3), (DAY0, "B", 0.2)],
                                "Date date, Ticker string, r double")
-    with pytest.raises(ValueError, match="repeated"):
-        corr.wide_returns(df, "r", "error")
-    wide = corr.wide_returns(df, "r", "mean").first()
-    assert wide["A.X"] == pytest.approx(0.2) and wide["B"] == 0.2
+    with pytest.raises(Exception, match="DUPLICATED_MAP_KEY"):
+        corr.wide_returns(df, "r", "error").collect()
+    wide = corr.wide_returns(df, "r", "mean", blocks=1).first()
+    assert wide["Returns"] == {"A.X": pytest.approx(0.2), "B": 0.2}
+
+
+def test_grid_and_matrix_file_have_no_column_per_ticker(spark, tmp_path):
+    from barsight.sources import csv_files
+    many = spark.range(25_000).select(F.lit(DAY0).alias("Date"),
+                                      F.concat(F.lit("T"), "id").alias("Ticker"),
+                                      F.col("id").cast("double").alias("r"))
+    grid = corr.wide_returns(many, "r").select(F.explode("Returns"))
+    assert grid.count() == 25_000
+    labels = ["aa", "AA", ' a "b",', "b.c", "&"]
+    pairs = [(a, b, None if a == b else i / 3 + j) for i, a in enumerate(labels)
+             for j, b in enumerate(labels)]
+    frame = spark.createDataFrame(pairs, "Label_A string, Label_B string, Correlation double")
+    csv_files.write_matrix_csv(frame, str(tmp_path / "m"), corner="")
+    back = csv_files.read_matrix_csv(spark, str(tmp_path / "m"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(pairs, key=str)
+
+
+def test_an_extreme_price_leaves_other_windows_alone(spark):
+    import datetime as dt
+    for bad in (1e17, float("inf"), 0.01):
+        prices = [bad if k == 5 else 100.0 + k % 3 for k in range(70)]
+        df = spark.createDataFrame([(DAY0 + dt.timedelta(k), "A", p) for k, p in enumerate(prices)],
+                                   "Date date, Ticker string, Price double")
+        got = [r["MA50"] for r in with_moving_average(df).orderBy("Date").collect()]
+        assert got[:49] == [None] * 49
+        assert got[55:] == pytest.approx([sum(prices[k - 49:k + 1]) / 50 for k in range(55, 70)])
+
+
+def test_price_file_keeps_text_exactly(spark, tmp_path):
+    from barsight.sources import csv_files
+    sectors = ["Metals ", " x", "", 'say "hi", ok', "back\\slash", "two\nlines", "é", "\\"]
+    df = spark.createDataFrame(
+        [(DAY0, f"T{k}", s, float("nan") if k == 1 else 742.7999877929688, None, k)
+         for k, s in enumerate(sectors)],
+        "trade_date date, ticker string, sector string, close double, adj_close double, volume long")
+    path = str(tmp_path / "prices")
+    assert csv_files.write_price_csv(df, path)
+    back = {r["ticker"]: r for r in csv_files.read_price_csv(spark, path).collect()}
+    assert [back[f"T{k}"]["sector"] for k in range(len(sectors))] == sectors
+    assert back["T1"]["close"] is None and back["T0"]["close"] == 742.7999877929688
 
 
 def test_extremes_ties_and_kinds(spark):
