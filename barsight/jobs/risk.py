@@ -9,7 +9,6 @@ from barsight.jobs import common
 from barsight.jobs.prices import RETURNS_SQL, returns_sql
 from barsight.jobs.signals import TREND_SIGNALS_SQL, latest_signal_rows
 from barsight.operators import risk as risk_ops
-from barsight.operators.joins import calendar_fits, calendar_side
 from barsight.operators.ranking import numbered
 from barsight.operators.series import price_series, with_returns
 from barsight.sources import tables
@@ -170,7 +169,7 @@ def rolling_beta(spark: SparkSession, data_dir: str, window: int = 252) -> DataF
     """Each ticker's beta to the equal-weight market return over its trailing 252 rows."""
     bars = common.bars(spark, data_dir)
     returns = common.returns(spark, data_dir)
-    market = calendar_side(risk_ops.market_returns(returns), calendar_fits(bars))
+    market = risk_ops.market_returns(returns)
     return risk_ops.rolling_beta(returns, market, window=window)
 
 

@@ -89,7 +89,7 @@ class UpdateMerger:
 
     def __init__(self, spark: SparkSession, history_path: str, state_dir: str,
                  per_ticker: dict[str, PerTicker] | None = None, buckets: int = 16,
-                 track_series: bool = False, compact_every: int | None = None):
+                 track_series: bool = False, compact_every: int | None = 10):
         self.spark = spark
         self.history_path = history_path
         self.state_dir = state_dir.rstrip("/")
@@ -337,8 +337,10 @@ class UpdateMerger:
         appending = mode.filter("_append").select("Ticker")
         refreshing = mode.filter(~F.col("_append")).select("Ticker")
         old = tails.join(appending, "Ticker", "left_semi")
-        new_series = price_series(mine.join(appending.withColumnRenamed("Ticker", "ticker"),
-                                            "ticker", "left_semi"))
+        # The upsert's rule picks each bar's winner before the series takes its price.
+        arrived = merge_changes(self.spark.createDataFrame([], DAILY_BARS), mine)
+        new_series = price_series(arrived.join(appending.withColumnRenamed("Ticker", "ticker"),
+                                               "ticker", "left_semi"))
         grown = stage(series_state_ops.extend_state(old, new_series), "series-append")
         self._write_series(attempt, batch_id, grown,
                            series_state_ops.state_tail(old.unionByName(grown)), "append")
