@@ -27,7 +27,7 @@ from barsight.llm.components import components
 from barsight.llm.text import documents
 from barsight.sources.staging import stage
 
-KEY_HASHES = 4
+KEY_HASHES = 5
 MISS_CHANCE = 1e-9
 BITMAP_WORDS = 16
 WORD_CACHE = 400_000
@@ -171,17 +171,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = stage(components(links), "text-groups")
 
     # What the tile's first set did not bring together is compared in full.
-    grouped = (shared.join(groups, "id", "left")
-               .withColumn("component", F.coalesce("component", "id")))
     heads = groups.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    apart = (grouped.join(heads, "head", "left")
-             .filter(F.col("component") != F.coalesce("head_component", "head"))
-             .select("tile", F.col("id").alias("a"), F.col("component").alias("a_component")))
-    rest = (apart.join(grouped, "tile")
-            .filter((F.col("a_component") != F.col("component")) & (F.col("id") != F.col("head")))
-            .select(F.greatest("a", "id").alias("a"), F.least("a", "id").alias("b")).distinct()
-            .join(x, F.col("a") == F.col("x.doc_id")).join(y, F.col("b") == F.col("y.doc_id"))
-            .filter(_may_link(percent)).select("a", "b"))
+    grouped = stage(shared.join(groups, "id", "left").join(heads, "head", "left").select(
+        "tile", "id", "head", F.coalesce("component", "id").alias("component"),
+        F.coalesce("head_component", "head").alias("head_component"))
+        .join(about, F.col("id") == F.col("doc_id")).drop("doc_id"), "shingle-tiles")
+    rest = (grouped.filter("component <> head_component").alias("x").join(
+        grouped.filter("id <> head").alias("y"),
+        (F.col("x.tile") == F.col("y.tile")) & (F.col("x.component") != F.col("y.component"))
+        & _may_link(percent))
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
     more = stage(_linked(rest, docs, width, percent), "text-links")
     if not more.isEmpty():
         groups = components(links.union(more))
