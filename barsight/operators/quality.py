@@ -2,8 +2,8 @@
 
 Calendar-based reports (gaps, staleness) number the table's distinct trade
 dates once.  The calendar holds one row per trading day, so it stays small
-(about 252 rows a year) however many tickers land; it is broadcast after its
-size is checked (``barsight.operators.joins``), else joined by shuffle.
+(about 252 rows a year) however many tickers land; adaptive execution broadcasts
+it when it is.
 """
 
 from __future__ import annotations
