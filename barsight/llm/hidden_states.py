@@ -28,7 +28,7 @@ ROUNDS = 6
 # every worker holds. Counts of the remaining words are joined, so none is left out.
 OWN_CLASSES = 4096
 ENDINGS = 256
-HELD_WORDS = 200_000
+HELD_WORDS = 100_000
 PIECE = 128
 FLUSH_WORDS = 300_000
 # The end of a text, counted as a token; no word contains a space.
