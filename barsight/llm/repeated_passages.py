@@ -2,9 +2,11 @@
 
 Equal strings of 50 bytes have to meet in one place without sending every string
 there.  Each string is sent with the others around the same landmark: the 16 bytes
-in it with the smallest hash.  A landmark's strings overlap, so they travel as one
-short piece of text, and equal pieces travel once.  The pieces of a shard are then
-ordered by a suffix array; strings that agree lie side by side in it.
+in it with the smallest hash.  A landmark's strings overlap, so they make one short
+piece of text.  A landmark that only one document has needs no comparison: landmarks
+travel first, as numbers, and bytes follow only for those that documents share, once
+for equal pieces.  The pieces of a shard are then ordered by a suffix array; strings
+that agree lie side by side in it.
 """
 
 from __future__ import annotations
@@ -137,31 +139,56 @@ def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-PIECES = "key bigint, doc_id bigint, begin int, piece binary"
+def _cut(docs: DataFrame, rows, schema: str) -> DataFrame:
+    """``rows(doc_id, raw, keys, begins, ends, *others)`` of each text's pieces, as columns."""
+    names = [column.split()[0] for column in schema.split(", ")]
 
-
-def _pieces(docs: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
+            for doc_id, text, *others in zip(*batch.columns):
                 raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
                 keys, begins, ends = landmark_pieces(np.frombuffer(raw, "u1"))
                 if len(keys):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(keys.view("i8")),
-                        pa.array(np.full(len(keys), doc_id.as_py(), "i8")),
-                        pa.array(begins, "int32"),
-                        pa.array([raw[b:e] for b, e in zip(begins.tolist(), ends.tolist())],
-                                 "binary")], ["key", "doc_id", "begin", "piece"])
+                    yield pa.RecordBatch.from_arrays(
+                        rows(doc_id.as_py(), raw, keys.view("i8"), begins, ends, *others), names)
+
+    return docs.mapInArrow(cut, schema)
+
+
+def _bytes(raw: bytes, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.array([raw[b:e] for b, e in zip(begins.tolist(), ends.tolist())], "binary")
+
+
+def _landmarks(doc_id, raw, keys, begins, ends) -> list[pa.Array]:
+    keys = np.unique(keys)
+    return [pa.array(keys), pa.array(np.full(len(keys), doc_id, "i8"))]
+
+
+def _places(doc_id, raw, keys, begins, ends) -> list[pa.Array]:
+    return [pa.array(keys), pa.array(np.full(len(keys), doc_id, "i8")),
+            pa.array(begins, "int32"), _bytes(raw, begins, ends)]
+
 
-    return docs.filter("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
+def _wanted(doc_id, raw, keys, begins, ends, wanted) -> list[pa.Array]:
+    kept = np.isin(keys, wanted.values.to_numpy())
+    return [pa.array(keys[kept]), pa.array(np.full(kept.sum(), doc_id, "i8")),
+            _bytes(raw, begins[kept], ends[kept])]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, begins, ends): bytes covered by 50-byte strings of earlier documents."""
-    pieces = _pieces(docs)
-    owned = (pieces.groupBy("key", "piece").agg(F.min("doc_id").alias("owner"))
+    docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    shared = (_cut(docs, _landmarks, "key bigint, doc_id bigint").groupBy("key")
+              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .filter("first < last").select("key"))
+    content = F.xxhash64("piece").alias("content")
+    places = stage(_cut(docs, _places, "key bigint, doc_id bigint, begin int, piece binary")
+                   .select("key", content, "doc_id", "begin").join(shared, "key"), "shared-places")
+    # Equal pieces are fetched once, from the first document that has them.
+    wanted = (places.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
+              .groupBy("doc_id").agg(F.collect_set("key").alias("wanted")))
+    owned = (_cut(docs.join(wanted, "doc_id"), _wanted, "key bigint, doc_id bigint, piece binary")
+             .groupBy("key", "piece").agg(F.min("doc_id").alias("owner"))
              .repartition("key").sortWithinPartitions("key"))
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,14 +215,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield runs(held)
 
     known = owned.mapInArrow(
-        ordered, "key bigint, piece binary, froms array<int>, owners array<bigint>")
+        ordered, "key bigint, piece binary, froms array<int>, owners array<bigint>").select(
+        "key", content, F.length("piece").alias("size"), "froms", "owners")
     # A run of strings owned by an earlier document covers from its first to its last byte.
     run = F.transform("froms", lambda at, k: F.struct(
         (F.col("begin") + at).alias("begin"),
-        (F.col("begin") + F.coalesce(F.get("froms", k + 1), F.length("piece") - LENGTH + 1)
+        (F.col("begin") + F.coalesce(F.get("froms", k + 1), F.col("size") - LENGTH + 1)
          + LENGTH - 1).alias("end"), F.get("owners", k).alias("owner")))
     earlier = F.filter(run, lambda r: r["owner"] < F.col("doc_id"))
-    return (pieces.join(known, ["key", "piece"]).select("doc_id", F.explode(earlier).alias("r"))
+    return (places.join(known, ["key", "content"]).select("doc_id", F.explode(earlier).alias("r"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("r.begin", "r.end")))
                                    .alias("spans"))
             .select("doc_id", F.col("spans.begin").alias("begins"), F.col("spans.end").alias("ends")))
