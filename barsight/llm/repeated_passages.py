@@ -25,6 +25,9 @@ LENGTH = 50
 MARK = 16
 # Bytes of text in one suffix array; more of them make another shard.
 SHARD_BYTES = 4_000_000
+# Bytes of text cut into pieces at a time, or one longer text.
+CUT_BYTES = 500_000
+TEXT_STEP = 0x2545F4914F6CDD1D
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -37,10 +40,11 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return values
 
 
-def landmark_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, begin, end) of pieces that hold every 50-byte string of ``data`` once.
+def landmark_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, begin, end) of pieces that hold every 50-byte string of each text once.
 
-    Which piece a string goes to depends on its own bytes alone.
+    ``data`` holds texts of the given sizes, one after another.  Which piece a string
+    goes to depends on its own bytes alone.
     """
     if len(data) < LENGTH:
         return np.empty(0, "u8"), np.empty(0, int), np.empty(0, int)
@@ -51,9 +55,12 @@ def landmark_pieces(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
         width *= 2
     marks = LENGTH - MARK + 1
     least = _sliding(hashes, marks, np.minimum)
+    crossing = (np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) < LENGTH)[:len(least)]
     # Strings next to each other with the same smallest hash share a piece.
-    begin = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    last = np.append(begin[1:], len(least)) - 1
+    new = np.append(True, (least[1:] != least[:-1]) | crossing[:-1])
+    begin = np.flatnonzero(new & ~crossing)
+    breaks = np.append(np.flatnonzero(new | crossing), len(least))
+    last = breaks[np.searchsorted(breaks, begin, "right")] - 1
     return least[begin], begin, last + LENGTH
 
 
@@ -139,57 +146,61 @@ def first_owners(pieces: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _cut(docs: DataFrame, rows, schema: str) -> DataFrame:
-    """``rows(doc_id, raw, keys, begins, ends, *others)`` of each text's pieces, as columns."""
+def _cut(docs: DataFrame, schema: str) -> DataFrame:
+    """The pieces of each text with the columns of ``schema``.
+
+    Where ``docs`` has an array ``wanted``, only pieces with those keys.
+    """
     names = [column.split()[0] for column in schema.split(", ")]
 
+    def pieces(ids: list, raws: list[bytes], wanted: list[np.ndarray]) -> pa.RecordBatch:
+        raw, sizes = b"".join(raws), np.array([len(r) for r in raws])
+        keys, begins, ends = landmark_pieces(np.frombuffer(raw, "u1"), sizes)
+        keys, stops = keys.view("i8"), np.cumsum(sizes)
+        text = np.searchsorted(stops, begins, "right")
+        if wanted:
+            # A text's number in the key keeps other texts' wishes apart.
+            of = np.repeat(np.arange(len(wanted)), [len(w) for w in wanted])
+            kept = np.isin(keys + text * TEXT_STEP, np.concatenate(wanted) + of * TEXT_STEP)
+            keys, begins, ends, text = keys[kept], begins[kept], ends[kept], text[kept]
+        columns = {"key": lambda: pa.array(keys), "doc_id": lambda: pa.array(np.array(ids, "i8")[text]),
+                   "begin": lambda: pa.array((begins - (stops - sizes)[text]).astype("i4")),
+                   "piece": lambda: pa.array(
+                       [raw[b:e] for b, e in zip(begins.tolist(), ends.tolist())], "binary")}
+        return pa.RecordBatch.from_arrays([columns[name]() for name in names], names)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, raws, wanted, size = [], [], [], 0
         for batch in batches:
-            for doc_id, text, *others in zip(*batch.columns):
-                raw = (text.as_py() or "").encode("utf-8", "surrogatepass")
-                keys, begins, ends = landmark_pieces(np.frombuffer(raw, "u1"))
-                if len(keys):
-                    yield pa.RecordBatch.from_arrays(
-                        rows(doc_id.as_py(), raw, keys.view("i8"), begins, ends, *others), names)
+            for doc_id, text, *keys in zip(*batch.columns):
+                ids.append(doc_id.as_py())
+                raws.append((text.as_py() or "").encode("utf-8", "surrogatepass"))
+                wanted.extend(k.values.to_numpy() for k in keys)
+                size += len(raws[-1])
+                if size >= CUT_BYTES:
+                    yield pieces(ids, raws, wanted)
+                    ids, raws, wanted, size = [], [], [], 0
+        if ids:
+            yield pieces(ids, raws, wanted)
 
     return docs.mapInArrow(cut, schema)
 
 
-def _bytes(raw: bytes, begins: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.array([raw[b:e] for b, e in zip(begins.tolist(), ends.tolist())], "binary")
-
-
-def _landmarks(doc_id, raw, keys, begins, ends) -> list[pa.Array]:
-    keys = np.unique(keys)
-    return [pa.array(keys), pa.array(np.full(len(keys), doc_id, "i8"))]
-
-
-def _places(doc_id, raw, keys, begins, ends) -> list[pa.Array]:
-    return [pa.array(keys), pa.array(np.full(len(keys), doc_id, "i8")),
-            pa.array(begins, "int32"), _bytes(raw, begins, ends)]
-
-
-def _wanted(doc_id, raw, keys, begins, ends, wanted) -> list[pa.Array]:
-    kept = np.isin(keys, wanted.values.to_numpy())
-    return [pa.array(keys[kept]), pa.array(np.full(kept.sum(), doc_id, "i8")),
-            _bytes(raw, begins[kept], ends[kept])]
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, begins, ends): bytes covered by 50-byte strings of earlier documents."""
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
-    shared = (_cut(docs, _landmarks, "key bigint, doc_id bigint").groupBy("key")
+    shared = (_cut(docs, "key bigint, doc_id bigint").groupBy("key")
               .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .filter("first < last").select("key"))
     content = F.xxhash64("piece").alias("content")
-    places = stage(_cut(docs, _places, "key bigint, doc_id bigint, begin int, piece binary")
+    places = stage(_cut(docs, "key bigint, doc_id bigint, begin int, piece binary")
                    .select("key", content, "doc_id", "begin").join(shared, "key"), "shared-places")
     # Equal pieces are fetched once, from the first document that has them.
     wanted = (places.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
               .groupBy("doc_id").agg(F.collect_set("key").alias("wanted")))
-    owned = (_cut(docs.join(wanted, "doc_id"), _wanted, "key bigint, doc_id bigint, piece binary")
-             .groupBy("key", "piece").agg(F.min("doc_id").alias("owner"))
-             .repartition("key").sortWithinPartitions("key"))
+    owned = (_cut(docs.join(wanted, "doc_id"), "key bigint, doc_id bigint, piece binary")
+             .repartition("key").groupBy("key", "piece").agg(F.min("doc_id").alias("owner"))
+             .sortWithinPartitions("key"))
 
     def ordered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
