@@ -23,8 +23,9 @@ from barsight.sources.staging import stage
 
 LENGTH = 50
 MARK = 16
-# Bytes of text in one suffix array; more of them make another shard.
-SHARD_BYTES = 4_000_000
+# Bytes of text in one suffix array; more of them make another shard.  Arrays of this size
+# stay in the processor cache, where sorting is fastest.
+SHARD_BYTES = 200_000
 # Bytes of text cut into pieces at a time, or one longer text.
 CUT_BYTES = 500_000
 TEXT_STEP = 0x2545F4914F6CDD1D
@@ -50,9 +51,10 @@ def landmark_pieces(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
         return np.empty(0, "u8"), np.empty(0, int), np.empty(0, int)
     hashes, width = data.astype("u8") + np.uint64(1), 1
     while width < MARK:
-        hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) ^ (
-            hashes[width:] + (hashes[width:] >> np.uint64(29)))
-        width *= 2
+        step = min(width, MARK - width)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * width) ^ (
+            hashes[step:] + (hashes[step:] >> np.uint64(29)))
+        width += step
     marks = LENGTH - MARK + 1
     least = _sliding(hashes, marks, np.minimum)
     crossing = (np.repeat(np.cumsum(sizes), sizes) - np.arange(len(data)) < LENGTH)[:len(least)]
@@ -207,11 +209,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
         def runs(rows: list) -> pa.RecordBatch:
             owners = first_owners([r[1] for r in rows], np.array([r[2] for r in rows]))
-            cuts = [np.flatnonzero(np.append(True, o[1:] != o[:-1])) for o in owners]
+            starts = np.cumsum([0] + [len(o) for o in owners])
+            flat = np.concatenate(owners)
+            new = np.append(True, flat[1:] != flat[:-1])
+            new[starts[:-1]] = True
+            cuts = np.flatnonzero(new)
+            bounds = np.searchsorted(cuts, starts)
+            froms = cuts - np.repeat(starts[:-1], np.diff(bounds))
             return pa.RecordBatch.from_arrays([
                 pa.array([r[0] for r in rows], "int64"), pa.array([r[1] for r in rows], "binary"),
-                pa.array([c.tolist() for c in cuts], pa.list_(pa.int32())),
-                pa.array([o[c].tolist() for o, c in zip(owners, cuts)], pa.list_(pa.int64()))],
+                pa.ListArray.from_arrays(bounds.astype("i4"), froms.astype("i4")),
+                pa.ListArray.from_arrays(bounds.astype("i4"), flat[cuts])],
                 ["key", "piece", "froms", "owners"])
 
         size = 0
