@@ -8,16 +8,19 @@ any block can be read from its offset.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsight.llm.bpe import codec, default_path
+from barsight.llm.bpe import BYTE_NAMES, BYTE_PIECES, codec, default_path
 from barsight.llm.text import documents
 from barsight.sources.staging import stage
 
@@ -93,17 +96,39 @@ def unpack(data: bytes, first_block: int = 0, last_block: int | None = None) ->
     return ids
 
 
+@lru_cache(maxsize=4)
+def byte_encoder(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer in ``path``, whose ids follow the order of its merges."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    byte_of = {name: byte for byte, name in BYTE_NAMES.items()}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank
+             for token, rank in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=BYTE_PIECES.pattern, mergeable_ranks=ranks,
+                             special_tokens=special)
+
+
+def byte_level_ids(text: str, path: str) -> np.ndarray:
+    """Token ids of ``text`` by the byte-level tokenizer in ``path``."""
+    try:
+        return byte_encoder(path).encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        # Runs of a million blanks overflow the fast encoder's pattern stack.
+        return codec(path).encode(text)
+
+
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0) -> DataFrame:
     """Encode ``docs`` and write the ids, each text's with ``end_id`` after them, by doc_id.
 
     Returns the written files as a table of FILE_SCHEMA; part and row give the order.
-    Null and empty texts hold only the end id.  Rows without doc_id come first, rows
+    The tokenizer must be byte-level.  Null and empty texts hold only the end id.  Rows without doc_id come first, rows
     that share one are all kept, other columns are ignored.
     """
     end = np.uint32(end_id).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, part, row = codec(tokenizer_path), TaskContext.get().partitionId(), 0
+        part, row = TaskContext.get().partitionId(), 0
         doc_ids, texts, held = [], [], 0
 
         def file_row() -> pa.RecordBatch:
@@ -117,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = 0) ->
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 doc_ids.append(doc_id)
-                texts.append(bpe.encode_bytes(text.as_py() or "") + end)
+                texts.append(byte_level_ids(text.as_py() or "", tokenizer_path).tobytes() + end)
                 held += len(texts[-1]) // 4
                 if held >= ROW_IDS:
                     yield file_row()

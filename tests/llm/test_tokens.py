@@ -58,6 +58,13 @@ def test_packed_ids_come_back(ids):
     assert token_files.unpack(data, 1, 2).tolist() == ids[256:512].tolist()
 
 
+def test_fast_encoder_gives_the_library_ids():
+    library = Tokenizer.from_file(path(FILES[1]))
+    for text in [*filter(None, ODD_TEXTS), " " * 1_500_000 + "x"]:
+        assert token_files.byte_level_ids(text, path(FILES[1])).tolist() == library.encode(
+            text, add_special_tokens=False).ids, text[:80]
+
+
 def test_packed_ids_take_less_room():
     ids = np.array([random.Random(1).randrange(4096) for _ in range(10_000)])
     assert len(token_files.pack(ids)) < 10_000 * 2
