@@ -102,16 +102,20 @@ def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                          "Volatility_Annual_Pct", "Return_Annual_Pct")
 
 
-def sector_report_rows(spark: SparkSession, data_dir: str, keep_null: bool = False) -> DataFrame:
-    """Notebook risk (unfilled returns, half-up rounding) against sector baselines, ranked."""
+def compared_rows(spark: SparkSession, data_dir: str, keep_null: bool = False) -> DataFrame:
+    """Notebook risk (unfilled returns, half-up rounding) against sector baselines."""
     bars = common.bars(spark, data_dir)
     returns = with_returns(price_series(bars), fill_value=None, filled_col=None)
     rows = risk_ops.risk_profile(returns, risk_ops.memberships(bars), return_col="Daily_Return",
                                  rounding="half_up")
     if not keep_null:
         rows = rows.filter(F.col("Volatility_Annual_Pct").isNotNull())
-    report = risk_ops.compare_with_baselines(rows, tables.sector_baselines(spark, data_dir))
-    ranked = numbered(report, [F.col("Volatility_Annual_Pct").desc_nulls_last(),
+    return risk_ops.compare_with_baselines(rows, tables.sector_baselines(spark, data_dir))
+
+
+def sector_report_rows(spark: SparkSession, data_dir: str, keep_null: bool = False) -> DataFrame:
+    """The comparison with sector baselines, ranked from most to least volatile."""
+    ranked = numbered(compared_rows(spark, data_dir, keep_null), [F.col("Volatility_Annual_Pct").desc_nulls_last(),
                                F.col("Ticker"), F.col("Sector")], "Rank")
     return ranked.select(F.col("Rank").cast("int").alias("Rank"), "Sector", "Ticker",
                          "Volatility_Annual_Pct", "Return_Annual_Pct", "Std_Volatility_Pct",
@@ -125,7 +129,7 @@ def sector_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector: how many tickers are Low, Standard or High risk, and their mean volatility."""
-    rows = sector_report_rows(spark, data_dir)
+    rows = compared_rows(spark, data_dir)
     return rows.groupBy("Sector").agg(
         F.count_if(F.col("Risk_Comparison") == "Low").alias("Low"),
         F.count_if(F.col("Risk_Comparison") == "Standard").alias("Standard"),
