@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -89,3 +90,21 @@ def test_correlation_is_symmetric_and_bounded(spark, sf01):
             assert -1.0 <= c <= 1.0
     trend_counts = corr.extremes(pairs, 3).count()
     assert trend_counts <= 6
+
+
+def test_extremes_are_the_same_when_blocks_keep_only_the_strongest(spark):
+    rng = np.random.default_rng(5)
+    days = [DAY0 + dt.timedelta(days=d) for d in range(12)]
+    series = {f"T{k:02d}": rng.normal(size=12).tolist() for k in range(12)}
+    # Copies of one series tie at a correlation of exactly or nearly one.
+    series |= {f"C{k}": series["T00"] for k in range(4)}
+    values = spark.createDataFrame(
+        [(t, d, v) for t, vs in series.items() for d, v in zip(days, vs)],
+        "Ticker string, Date date, r double")
+    tickers = spark.createDataFrame([(t,) for t in [*series, "without values"]], "Ticker string")
+    full, reduced = (
+        [tuple(row) for row in corr.extremes(corr.correlation_pairs(
+            values, tickers, "r", num_blocks=3, strongest=strongest), 5).orderBy(
+                "Kind", "Position").collect()] for strongest in (None, 5))
+    assert len(full) == 10
+    assert reduced == full
