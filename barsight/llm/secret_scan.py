@@ -4,7 +4,8 @@ Three patterns find assignments, access keys and hexadecimal keys.  Other secret
 have no fixed form but look random: a window slides over each long run of key
 characters, its Shannon entropy is kept up to date from the counts of the two
 characters that change, and the run is reported when a window exceeds the limit
-for its kind of characters.  Runs of known harmless forms are left out.
+for its kind of characters.  Dates and the words of paths are cut out of a run, and
+each part that is left is judged as a run of its own.
 """
 
 from __future__ import annotations
@@ -20,13 +21,15 @@ ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ASSIGN_VALUE_CHARS = 12
 ACCESS = "AKIA[A-Z0-9]{14,}"
 HEX = "[0-9a-f]{16,}"
-RANDOM_RUN = "[A-Za-z0-9+/_=-]{20,}"
+# Dates and path words end a run; the match consumes them, so that the next run begins after.
+HARMLESS = "(?<![0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])[_/-]?|/[a-z]++/(?:[a-z]++/)++"
+RANDOM_RUN = f"{HARMLESS}|(?:(?!{HARMLESS})[A-Za-z0-9+/_=-]){{20,}}+"
 WINDOW = 20
 # Least entropy in bits of a window of 20 characters, by the characters of the run.
 ENTROPY_LIMITS = {"^[0-9A-Fa-f]+$": 3.2, "^[0-9A-Za-z]+$": 3.7, "": 3.9}
-# Runs without digits (words), numbers, UUIDs, dates and paths.
-ALLOWED = (r"^[^0-9]+$|^[0-9_=+/-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|[0-9]{4}-[0-9]{2}-[0-9]{2}|^/|/[a-z]+/[a-z]+/")
+# Runs without digits (words), numbers, UUIDs and dates.
+ALLOWED = (r"^[^0-9]+$|^[0-9_=+/-]+$"
+           r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
 MASK = "[SECRET]"
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
