@@ -93,8 +93,8 @@ def _looks_random(run: Column) -> Column:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``row`` with ``base`` and ``spans``, both in order of start.
 
-    ``base`` has the pattern matches, ``spans`` also the random-looking runs outside
-    of them.  Places count code points, the end is exclusive.  Null and empty texts
+    ``base`` has the pattern matches, ``spans`` also the random-looking runs that no
+    single match covers; these may overlap with matches.  Places count code points, the end is exclusive.  Null and empty texts
     have none.  Repeated rows are treated alike.
     """
     none = F.array().cast(SPANS)
@@ -109,7 +109,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                                      _spans(text, HEX, 2))).alias("base"),
         F.filter(_spans(text, RANDOM_RUN, 3), lambda s: _looks_random(s["value"])).alias("random"))
     extra = F.filter("random", lambda r: ~F.exists(
-        "base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+        "base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"])))
     return found.select("row", "base", F.array_sort(F.concat("base", extra)).alias("spans"))
 
 
