@@ -42,13 +42,32 @@ SHORT_NOTICES = (
     Notice("apache-2", "apache license version 2"),
     Notice("cc-by-nc", "cc by nc"),
 )
+# The GNU licences by label, which gives the main version (2 stands for 2.1 as well).
+GNU_LICENSES = {
+    "gpl-3": "general public license", "gpl-2": "general public license",
+    "lgpl-3": "lesser general public license", "lgpl-2": "lesser general public license",
+    "agpl-3": "affero general public license",
+}
+
+
+def gnu_header(label: str, name: str) -> Notice:
+    """The header of source files, where the version stands apart from the licence's name."""
+    key = f"gnu {name} as published by the free software foundation either version {label[-1]}"
+    return Notice(label, "is free software you can redistribute it and or modify it under the "
+                  f"terms of the {key}", key)
+
+
+def gnu_mention(label: str, name: str) -> Notice:
+    key = f"gnu {name} version {label[-1]}"
+    return Notice(label, f"licensed under the {key}", key)
+
+
 LONG_NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy",
            "hereby granted free of charge"),
-    Notice("gpl-3", "licensed under the gnu general public license version 3",
-           "gnu general public license version 3"),
-    Notice("gpl-2", "licensed under the gnu general public license version 2",
-           "gnu general public license version 2"),
+    *(gnu_mention(*x) for x in GNU_LICENSES.items()),
+    *(gnu_header(*x) for x in GNU_LICENSES.items()),
+    gnu_header("lgpl-2", "library general public license"),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2",
            "mozilla public license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification "
