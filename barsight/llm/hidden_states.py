@@ -1,10 +1,13 @@
 """Score texts with a hidden Markov language model trained on the corpus itself.
 
 Hidden states follow the kind of text (its language, its style) from word to word.
-They emit word classes: frequent words are classes of their own, the others share
-classes by their ending.  A rare word's probability within its class comes from its
-count.  Each training round runs forward and backward over every training text,
-adds up the expected counts of all partitions, and takes the new model from them.
+While the states are being found they emit word classes: frequent words are classes
+of their own, the others share classes by their ending.  Each training round runs
+forward and backward over every training text, adds up the expected counts of all
+partitions, and takes the new model from them.  A last pass gathers the expected
+counts of every single word by state, in a table with a row per word.  Texts are
+scored with these: a word's probability in a state is its probability by count,
+times how much more often than usual the state goes with the word.
 """
 
 from __future__ import annotations
@@ -24,12 +27,15 @@ from barsight.sources.staging import stage
 
 STATES = 6
 ROUNDS = 6
-# Words that have their own class, classes for the others, and words whose counts
-# every worker holds. Counts of the remaining words are joined, so none is left out.
+# Words that have their own class in the training rounds, classes for the others, and
+# words whose counts every worker holds. Those of the remaining words are joined, so
+# none is left out.
 OWN_CLASSES = 4096
 ENDINGS = 256
 HELD_WORDS = 100_000
 PIECE = 128
+# How many occurrences the states of a word's class count for, beside the word's own.
+CLASS_WEIGHT = 1.0
 FLUSH_WORDS = 300_000
 # The end of a text, counted as a token; no word contains a space.
 END = b" "
@@ -46,21 +52,22 @@ def ending_class(word: bytes) -> int:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Training counts: in total, of the most frequent words, and by class of the others."""
+    """Training counts: in total, of the most frequent words, and by class."""
 
     total: int
     distinct: int
     words: dict[bytes, int]
     counts: np.ndarray
     class_tokens: np.ndarray
-    class_words: np.ndarray
 
     def base_log10(self, count):
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
-    def inner_log10(self, count, group):
-        """Of a word within its class; a class also has room for one unseen word."""
-        return np.log10((count + 0.5) / (self.class_tokens[group] + 0.5 * (self.class_words[group] + 1)))
+    def classes(self) -> np.ndarray:
+        """The class of each code: of the held words, then of the others by ending."""
+        own = range(min(OWN_CLASSES, len(self.counts)))
+        return np.array([*own, *map(ending_class, list(self.words)[OWN_CLASSES:]),
+                         *range(OWN_CLASSES, OWN_CLASSES + ENDINGS)])
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -89,59 +96,48 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     """Bring the totals and the most frequent words to the driver, at most HELD_WORDS of them."""
     top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
     by_class = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("n").alias("words"))
-    tokens_in, words_in = np.zeros(OWN_CLASSES + ENDINGS), np.zeros(OWN_CLASSES + ENDINGS)
+    tokens_in, distinct = np.zeros(OWN_CLASSES + ENDINGS), 0
     for row in by_class.collect():
-        tokens_in[row["ending"]], words_in[row["ending"]] = row["n"], row["words"]
-    total, distinct = int(tokens_in.sum()), int(words_in.sum())
-    for row in top[:OWN_CLASSES]:
+        tokens_in[row["ending"]] = row["n"]
+        distinct += row["words"]
+    total = int(tokens_in.sum())
+    for k, row in enumerate(top[:OWN_CLASSES]):
         tokens_in[row["ending"]] -= row["n"]
-        words_in[row["ending"]] -= 1
+        tokens_in[k] = row["n"]
     return Vocabulary(total, distinct, {bytes(r["word"]): k for k, r in enumerate(top)},
-                      np.array([r["n"] for r in top], "f8"), tokens_in, words_in)
+                      np.array([r["n"] for r in top], "f8"), tokens_in)
 
 
 ABOUT = "row bigint, doc_id bigint, held_out boolean"
-CODED = (f"{ABOUT}, classes binary, n_tokens bigint, n_known bigint, base double, inner double, "
-         "rare array<binary>")
+CODED = f"{ABOUT}, codes binary, n_tokens bigint, n_known bigint, base double, rare array<binary>"
 
 
 def coded(docs: DataFrame, words: Vocabulary) -> DataFrame:
-    """Each text as word classes, with the sums over its held words and a list of its others."""
+    """Each text as word codes, with the sum over its held words and a list of its others."""
     sent = docs.sparkSession.sparkContext.broadcast(words)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         voc = sent.value
         held = len(voc.counts)
-        groups = np.arange(held + 1)
-        for word, k in voc.words.items():
-            if k >= OWN_CLASSES:
-                groups[k] = ending_class(word)
         base = np.append(voc.base_log10(voc.counts), 0.0)
-        inner = np.zeros(held + 1)
-        if held > OWN_CLASSES:
-            inner[OWN_CLASSES:held] = voc.inner_log10(voc.counts[OWN_CLASSES:],
-                                                      groups[OWN_CLASSES:held])
         known = {word: np.uint32(k).tobytes() for word, k in voc.words.items()}
         other = np.uint32(held).tobytes()
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
+            columns: list[list] = [[] for _ in range(5)]
             for text in batch.column("text"):
                 found = tokens(text.as_py())
                 at = np.frombuffer(b"".join([known.get(w, other) for w in found]), "<u4")
-                classes = groups[at].astype("<u2")
                 places = np.flatnonzero(at == held)
                 rare = [found[p] for p in places.tolist()]
-                classes[places] = [ending_class(w) for w in rare]
+                codes = at.copy()
+                codes[places] = [held + ending_class(w) - OWN_CLASSES for w in rare]
                 for column, value in zip(columns, (
-                        classes.tobytes(), len(at), len(at) - len(rare), base[at].sum(),
-                        inner[at].sum(), rare)):
+                        codes.tobytes(), len(at), len(at) - len(rare), base[at].sum(), rare)):
                     column.append(value)
-            types = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                     pa.list_(pa.binary()))
+            types = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], *map(pa.array, columns, types)],
-                ["row", "doc_id", "held_out", "classes", "n_tokens", "n_known", "base", "inner",
-                 "rare"])
+                ["row", "doc_id", "held_out", "codes", "n_tokens", "n_known", "base", "rare"])
 
     return docs.select("row", F.col("doc_id").cast("bigint"), "held_out", "text").mapInArrow(
         code, CODED)
@@ -176,7 +172,7 @@ def pieces(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
                [PIECE] * (len(s) // PIECE) + [len(s) % PIECE] * (len(s) % PIECE > 0)]
     lengths = np.array(lengths, int)
     rows = np.zeros((len(lengths), PIECE), int)
-    rows[np.arange(PIECE) < lengths[:, None]] = np.concatenate([*sequences, np.empty(0, "u2")])
+    rows[np.arange(PIECE) < lengths[:, None]] = np.concatenate([*sequences, np.empty(0, "u4")])
     return rows, lengths
 
 
@@ -248,19 +244,22 @@ def log10_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
 
 
 def _sequences(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(c.as_py(), "<u2") for c in column]
+    return [np.frombuffer(c.as_py(), "<u4") for c in column]
 
 
-def train(training: DataFrame, class_tokens: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """Fit the model to the classes of all ``training`` rows."""
-    model = Model.first(class_tokens)
+def train(training: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple[Model, np.ndarray]:
+    """Fit the model to the classes of all ``training`` rows.
+
+    Returns the model and how the states share each class.
+    """
+    model, classes = Model.first(words.class_tokens), words.classes()
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(model.emit.shape)]
             for batch in batches:
                 for at in range(0, len(batch), 500):
-                    part = pieces(_sequences(batch.column(0).slice(at, 500)))
-                    for total, more in zip(sums, expected_counts(model, *part)):
+                    rows, lengths = pieces(_sequences(batch.column(0).slice(at, 500)))
+                    for total, more in zip(sums, expected_counts(model, classes[rows], lengths)):
                         total += more
             stacked = np.vstack([sums[0][None], sums[1], sums[2]])
             used = np.flatnonzero(stacked.any(1))
@@ -269,13 +268,59 @@ def train(training: DataFrame, class_tokens: np.ndarray, rounds: int = ROUNDS) -
                 ["place", *(f"s{s}" for s in range(STATES))])
 
         fields = ", ".join(f"s{s} double" for s in range(STATES))
-        rows = (training.select("classes").mapInArrow(expect, f"place int, {fields}")
+        rows = (training.select("codes").mapInArrow(expect, f"place int, {fields}")
                 .groupBy("place").agg(*[F.sum(f"s{s}") for s in range(STATES)]).collect())
         sums = np.zeros((1 + STATES + len(model.emit), STATES))
         for row in rows:
             sums[row[0]] = row[1:]
         model = Model.from_counts(sums[0], sums[1:1 + STATES], sums[1 + STATES:])
-    return model
+    shares = sums[1 + STATES:] + 0.01
+    return model, shares / shares.sum(1, keepdims=True)
+
+
+IN_STATES = [f"s{s}" for s in range(STATES)]
+
+
+def _local_codes(codes: list[np.ndarray], rare: list, held: int) -> list[np.ndarray]:
+    """``codes`` with those of rare words, in order, replaced by ``held`` + ``rare``."""
+    flat = np.concatenate([*codes, np.empty(0, "u4")]).astype("i8")
+    flat[flat >= held] = held + np.asarray(rare, "i8")
+    return np.split(flat, np.cumsum([len(c) for c in codes])[:-1])
+
+
+def word_states(training: DataFrame, words: Vocabulary, model: Model) -> DataFrame:
+    """(place, word, s0, s1, ...): expected counts of every training word by state.
+
+    Held words have their place and no word, the others the place -1.
+    """
+    held, classes = len(words.counts), words.classes()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(places, names, sums) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(places, "int32"), pa.array(names, "binary"),
+                 *(pa.array(sums[:, s]) for s in range(STATES))], ["place", "word", *IN_STATES])
+
+        total, own = np.zeros((held, STATES)), model.emit[classes[:held]]
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                number: dict[bytes, int] = {}
+                rare = [number.setdefault(w, len(number))
+                        for found in part.column(1).to_pylist() for w in found]
+                codes = _local_codes(_sequences(part.column(0)), rare, held)
+                emit = np.vstack([own, model.emit[[ending_class(w) for w in number]]]
+                                 if number else [own])
+                sums = expected_counts(Model(model.start, model.move, emit), *pieces(codes))[2]
+                total += sums[:held]
+                if number:
+                    yield rows(np.full(len(number), -1), list(number), sums[held:])
+        used = np.flatnonzero(total.any(1))
+        yield rows(used, [None] * len(used), total[used])
+
+    fields = ", ".join(f"{s} double" for s in IN_STATES)
+    return (training.select("codes", "rare").mapInArrow(gather, f"place int, word binary, {fields}")
+            .groupBy("place", "word").agg(*[F.sum(s).alias(s) for s in IN_STATES]))
 
 
 def score(docs: DataFrame, held_out) -> DataFrame:
@@ -287,42 +332,65 @@ def score(docs: DataFrame, held_out) -> DataFrame:
     Other columns are ignored.
     """
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    counts = stage(count_words(rows.filter("NOT held_out")), "word-counts")
-    words = vocabulary(counts)
+    words = vocabulary(stage(count_words(rows.filter("NOT held_out")), "word-counts"))
     known = stage(coded(rows.withColumn("row", F.monotonically_increasing_id()), words),
-                  "word-classes")
-    class_tokens = words.class_tokens.copy()
-    class_tokens[:min(OWN_CLASSES, len(words.counts))] = words.counts[:OWN_CLASSES]
-    model = train(known.filter("NOT held_out"), class_tokens)
+                  "word-codes")
+    training = known.filter("NOT held_out")
+    model, shares = train(training, words)
+    learnt = stage(word_states(training, words, model), "word-states")
+
+    # How the states share each word: its own expected counts, and those of its class.
+    held, room = len(words.counts), words.total + 0.5 * (words.distinct + 1)
+    own = np.zeros((held, STATES))
+    found = learnt.filter("place >= 0").drop("word").toArrow()
+    own[found["place"].to_numpy()] = np.column_stack([found[s].to_numpy() for s in IN_STATES])
+    own = (own + CLASS_WEIGHT * shares[words.classes()[:held]]) / (
+        words.counts[:, None] + CLASS_WEIGHT)
+    by_ending = F.broadcast(docs.sparkSession.createDataFrame(
+        [(k, *map(float, shares[k])) for k in range(OWN_CLASSES, OWN_CLASSES + ENDINGS)],
+        "ending int, " + ", ".join(f"c{s} double" for s in range(STATES))))
+    ending = (F.crc32(F.expr("substring(word, -2, 2)")) % ENDINGS + OWN_CLASSES).cast("int")
+    count = F.coalesce(F.round(sum((F.col(s) for s in IN_STATES), F.lit(0.0))), F.lit(0.0))
+    in_state = [(F.coalesce(s, F.lit(0.0)) + CLASS_WEIGHT * F.col(f"c{k}")) / (
+        F.col("n") + CLASS_WEIGHT) for k, s in enumerate(IN_STATES)]
+    shared = lambda table: table.withColumn("n", count).withColumn("ending", ending).join(
+        by_ending, "ending")
+    others = learnt.filter("place < 0").drop("place")
+    sums = shared(others).agg(*[F.sum((F.col("n") + 0.5) * x) for x in in_state]).first()
+    # The share of each state in all words, with an even one for the unseen word.
+    usual = (((words.counts + 0.5) @ own if held else 0) + np.array([x or 0.0 for x in sums])
+             + 0.5 / STATES) / room
+    sent = docs.sparkSession.sparkContext.broadcast((own / usual).astype("f4"))
+
+    rare = (shared(known.select("row", F.posexplode("rare").alias("at", "word"))
+                   .join(others, "word", "left")).groupBy("row").agg(
+        F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
+        F.sum(F.log10(F.col("n") + 0.5)).alias("others"), F.count(F.lit(1)).alias("n_others"),
+        F.sort_array(F.collect_list(F.struct("at", F.array(*[
+            (x / float(u)).cast("float") for x, u in zip(in_state, usual)]).alias("e"))))
+        .alias("found")).withColumn("found", F.flatten("found.e")))
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                logs = log10_likelihoods(model, _sequences(part.column("classes")))
-                yield part.drop_columns(["classes"]).append_column("states", pa.array(logs))
-
-    held = known.drop("rare").select("*").mapInArrow(likelihoods, (
-        f"{ABOUT}, n_tokens bigint, n_known bigint, base double, inner double, states double"))
-    # The words that no worker holds find their counts by a join.
-    room = [float(n) for n in words.class_tokens + 0.5 * (words.class_words + 1)]
-    rooms = F.broadcast(docs.sparkSession.createDataFrame(
-        list(enumerate(room))[OWN_CLASSES:], "ending int, room double"))
-    count = F.coalesce("n", F.lit(0))
-    ending = (F.crc32(F.expr("substring(word, -2, 2)")) % ENDINGS + OWN_CLASSES).cast("int")
-    others = (known.select("row", F.explode("rare").alias("word"))
-              .join(counts.select("word", "n"), "word", "left").withColumn("ending", ending)
-              .join(rooms, "ending").groupBy("row").agg(
-                  F.sum((count > 0).cast("long")).alias("more_known"),
-                  F.sum(F.log10(count + 0.5)).alias("others"),
-                  F.sum(F.log10("room")).alias("rooms"), F.count(F.lit(1)).alias("n_others")))
-    everything = float(np.log10(words.total + 0.5 * (words.distinct + 1)))
+                more = part.column("found").flatten().to_numpy().reshape(-1, STATES)
+                codes = _local_codes(_sequences(part.column("codes")), range(len(more)), held)
+                emit = np.vstack([sent.value, more]).astype("f8")
+                logs = log10_likelihoods(Model(model.start, model.move, emit), codes)
+                yield part.drop_columns(["codes", "found"]).append_column("states", pa.array(logs))
+
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return held.join(others, "row", "left").select(
+    base = F.col("base") + zero("others") - float(np.log10(room)) * zero("n_others")
+    scored = known.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
-        F.lit(words.total).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("others") - everything * zero("n_others")).alias("base_score"),
-        (F.col("states") + F.col("inner") + zero("others") - zero("rooms")).alias("score"))
+        base.alias("base_score"), "codes", "found").mapInArrow(likelihoods, (
+            "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
+            "states double"))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known",
+        F.lit(words.total).cast("long").alias("train_tokens"), "base_score",
+        (F.col("base_score") + F.col("states")).alias("score"))
 
 
 def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

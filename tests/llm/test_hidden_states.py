@@ -83,3 +83,18 @@ def test_made_up_odd_texts(spark):
     got = hs.score(docs(spark, texts), F.col("doc_id") == 5).collect()
     _check_base(got, dict(enumerate(texts)), lambda i: i == 5)
     assert hs.score(docs(spark, texts).limit(0), F.lit(False)).count() == 0
+
+
+def test_words_without_a_class_of_their_own_learn_their_states(spark, monkeypatch):
+    # Two made-up languages; their rare words share an ending and a count. More frequent
+    # words, in texts of their own, take up all single classes.
+    monkeypatch.setattr(hs, "HELD_WORDS", hs.OWN_CLASSES + 100)
+    common = {"a": "the of and to in is was for", "b": "le de et un en est pour que"}
+    texts = [" ".join(f"{common[name]} {name}{(10 * i + k) % 100}zz" for k in range(10))
+             for i in range(40) for name in common]
+    texts += [" ".join(f"f{k}" for k in range(hs.OWN_CLASSES))] * 6
+    fresh = [" ".join(f"the {name}{k + 50}zz of" for k in range(40)) for name in "ab"]
+    got = hs.score(docs(spark, texts + fresh), F.col("doc_id") >= len(texts)).collect()
+    own, foreign = [r for r in sorted(got, key=lambda r: r["doc_id"]) if r["held_out"]]
+    assert own["base_score"] == pytest.approx(foreign["base_score"])
+    assert own["score"] > foreign["score"] + 5
