@@ -23,8 +23,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm.components import components
 from barsight.llm.text import documents
+from barsight.operators.components import components
 from barsight.sources.staging import stage
 
 KEY_HASHES = 5

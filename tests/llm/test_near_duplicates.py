@@ -7,8 +7,8 @@ import random
 import pytest
 
 from barsight.llm import near_duplicates
-from barsight.llm.components import components
 from barsight.llm.text import documents
+from barsight.operators.components import components
 from tests.llm.conftest import docs
 
 
