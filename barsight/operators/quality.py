@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.numeric import nan_to_null
+from barsight.operators.series import join_calendar
 
 
 def trading_calendar(bars: DataFrame) -> DataFrame:
@@ -55,9 +56,8 @@ def price_gaps(bars: DataFrame) -> DataFrame:
     to tickers x calendar.
     """
     cal = trading_calendar(bars)
-    present = (bars.select(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date"))
-               .distinct()
-               .join(cal, "Date"))
+    present = join_calendar(bars.select(F.col("ticker").alias("Ticker"),
+                                        F.col("trade_date").alias("Date")).distinct(), cal)
     w = Window.partitionBy("Ticker").orderBy("Day_No")
     runs = (present.withColumn("_prev", F.lag("Day_No").over(w))
             .filter(F.col("Day_No") - F.col("_prev") > 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from barsight.functions.labels import classify_risk
 from barsight.functions.numeric import rounder
-from barsight.operators.series import by_ticker
+from barsight.operators.series import by_ticker, join_calendar
 
 TRADING_DAYS = 252
 
@@ -110,7 +110,7 @@ def rolling_beta(returns: DataFrame, market: DataFrame, return_col: str = "Daily
     spread = F.var_samp(m).over(frame)
     moves = (F.count(m).over(frame) == window) & (spread > 1e-12 * F.avg(m * m).over(frame))
     beta = F.when(moves, F.covar_samp(r, m).over(frame) / spread)
-    return returns.join(market, "Date").select("Date", "Ticker", beta.alias("Beta"))
+    return join_calendar(returns, market).select("Date", "Ticker", beta.alias("Beta"))
 
 
 def sector_rotation(returns: DataFrame, membership: DataFrame,

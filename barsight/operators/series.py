@@ -18,8 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.numeric import nan_to_null, safe_divide
+from barsight.sources.staging import stage
 
 PRICE_CANDIDATES = ("close", "adj_close")
+# Trading days of four centuries.
+CALENDAR_DAYS = 100_000
 
 
 def resolve_price_column(bars: DataFrame, preferred: str | None = None) -> str:
@@ -113,6 +116,16 @@ def with_moving_average(frame: DataFrame, price: str = "Price", window: int = 50
     return frame.withColumn(name, mean if partial else F.when(full, mean))
 
 
+def join_calendar(frame: DataFrame, days: DataFrame, how: str = "inner") -> DataFrame:
+    """Join ``frame`` on Date with a table of at most one row for each trading day.
+
+    A shuffle by date would send all tickers of a day to one task.  The days are counted
+    first and broadcast; only a table of more than ``CALENDAR_DAYS`` is shuffled.
+    """
+    days = stage(days, "calendar")
+    return frame.join(F.broadcast(days) if days.count() <= CALENDAR_DAYS else days, "Date", how)
+
+
 def latest_date(bars: DataFrame, date_col: str = "trade_date") -> Column:
     """The largest trade date of a table, as a scalar subquery column."""
     return bars.select(F.max(date_col)).scalar()
