@@ -65,6 +65,34 @@ SELECT trade_date, ticker, sector, CASE WHEN isnan(close) THEN NULL ELSE close E
 FROM ranked WHERE rn = 1"""
 
 
+PRICE_VERSIONS_SQL = "WITH " + VALID_UPDATES_SQL + """,
+landings AS (
+  SELECT trade_date, ticker, sector, close, adj_close, volume, loaded_at,
+         0 AS is_update, NULL::BIGINT AS load_id FROM daily_bars
+  UNION ALL
+  SELECT day, clean_ticker, sector, close, adj_close, volume, loaded_at, 1, load_id
+  FROM checked WHERE clean_ticker IS NOT NULL AND day IS NOT NULL),
+clean AS (
+  SELECT * REPLACE (CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+                    CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close)
+  FROM landings),
+single AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (
+    PARTITION BY ticker, sector, trade_date, loaded_at
+    ORDER BY is_update DESC, load_id DESC NULLS LAST, close DESC NULLS LAST,
+             adj_close DESC NULLS LAST, volume DESC NULLS LAST) = 1),
+opened AS (
+  SELECT * FROM single
+  WINDOW w AS (PARTITION BY ticker, sector, trade_date ORDER BY loaded_at)
+  QUALIFY row_number() OVER w = 1 OR close IS DISTINCT FROM lag(close) OVER w
+       OR adj_close IS DISTINCT FROM lag(adj_close) OVER w
+       OR volume IS DISTINCT FROM lag(volume) OVER w)
+SELECT ticker, sector, trade_date, CAST(row_number() OVER w AS INTEGER) AS Version,
+       close, adj_close, volume, loaded_at AS Valid_From, lead(loaded_at) OVER w AS Valid_To
+FROM opened WINDOW w AS (PARTITION BY ticker, sector, trade_date ORDER BY loaded_at)"""
+
+
 def expand_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments to load: one row per distinct (sector, ticker) of the basket."""
     return ingest.expand_basket(tables.basket(spark, data_dir))
@@ -123,3 +151,8 @@ def bar_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     publish.mark_published(spark, run_dir, {
         "prices": prices.count(), "quarantine": spark.read.parquet(f"{run_dir}/quarantine").count()})
     return prices
+
+
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values every bar held from when until when, to reproduce any past report."""
+    return ingest.price_versions(common.bars(spark, data_dir), tables.bar_updates(spark, data_dir))

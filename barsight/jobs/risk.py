@@ -12,6 +12,7 @@ from barsight.operators import risk as risk_ops
 from barsight.operators.ranking import numbered
 from barsight.operators.series import price_series, with_returns
 from barsight.sources import tables
+from barsight.sources.staging import stage
 
 # Volatility and mean of the zero-filled returns per ticker, one row per
 # (ticker, sector) landed; both rounded half to even at 2 decimals.
@@ -196,3 +197,37 @@ def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-weight month return of every sector, to show money moving between sectors."""
     bars = common.bars(spark, data_dir)
     return risk_ops.sector_rotation(common.returns(spark, data_dir), risk_ops.memberships(bars))
+
+
+RISK_RETURN_FRONTIER_SQL = """
+WITH c AS (SELECT DISTINCT Ticker, Volatility_Annual_Pct AS v, Return_Annual_Pct AS r
+           FROM (""" + RISK_PROFILE_SQL + """) WHERE isfinite(v) AND isfinite(r))
+SELECT CAST(row_number() OVER (ORDER BY v, Ticker) AS INTEGER) AS Position, Ticker,
+       v AS Volatility_Annual_Pct, r AS Return_Annual_Pct
+FROM c a WHERE NOT EXISTS (
+  SELECT 1 FROM c b WHERE b.v <= a.v AND b.r >= a.r AND (b.v < a.v OR b.r > a.r))"""
+
+
+def risk_return_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers for which no other is at least as calm and as rewarding, and better in one."""
+    figures = risk_rows(spark, data_dir).drop("Sector").distinct()
+    best = numbered(risk_ops.return_frontier(stage(figures, "risk")),
+                    [F.col("Volatility_Annual_Pct"), F.col("Ticker")])
+    return best.select("Position", "Ticker", "Volatility_Annual_Pct", "Return_Annual_Pct")
+
+
+SECTOR_CRASH_SPILLOVER_SQL = "WITH " + returns_sql(price="adj_close") + """,
+landed AS (SELECT DISTINCT ticker AS Ticker, trade_date AS "Date", sector AS Sector FROM daily_bars),
+days AS (
+  SELECT Sector, "Date", avg(Daily_Return) AS r FROM returns JOIN landed USING (Ticker, "Date")
+  WHERE Daily_Return IS NOT NULL GROUP BY 1, 2)
+SELECT a.Sector, b.Sector AS Other_Sector, count(*) AS Crash_Days, avg(b.r) * 100 AS Mean_Return_Pct,
+       count(*) FILTER (b.r <= -0.02) AS Also_Crashed
+FROM days a JOIN days b ON a."Date" = b."Date" AND a.Sector <> b.Sector
+WHERE a.r <= -0.02 GROUP BY 1, 2"""
+
+
+def sector_crash_spillover(spark: SparkSession, data_dir: str, drop_pct: float = 2.0) -> DataFrame:
+    """Each sector's mean return on the days on which another sector lost ``drop_pct`` percent."""
+    series = price_series(common.bars(spark, data_dir), price_col="adj_close", with_sectors=True)
+    return risk_ops.crash_spillover(with_returns(series, filled_col=None), drop_pct)

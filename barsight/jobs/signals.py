@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from barsight.functions.labels import (NEUTRAL, STRONG_BEARISH, STRONG_BULLISH, WEAK_BEARISH,
                                       WEAK_BULLISH, is_bearish, is_bullish)
 from barsight.jobs import common
-from barsight.jobs.prices import SERIES_SQL, series_sql
+from barsight.jobs.landing import BAR_UPSERT_SQL
+from barsight.jobs.prices import SERIES_SQL, returns_sql, series_sql
 from barsight.operators import signals as sig
-from barsight.operators.series import on_latest_date, price_series
+from barsight.operators.series import on_latest_date, price_series, raw_and_adjusted
+from barsight.sources import tables
 
 def trend_case_sql(diff: str, neutral: bool = True) -> str:
     """SQL for the trend label of a rounded distance column."""
@@ -163,3 +165,47 @@ def sector_trend_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
                .select("Ticker", "Sector").distinct())
     rows = latest_signal_rows(spark, data_dir).join(sectors, "Ticker")
     return _breadth(rows.groupBy("Sector"))
+
+
+def _signals_sql(bars: str) -> str:
+    return TREND_SIGNALS_SQL.replace("FROM daily_bars", f"FROM {bars}")
+
+
+SIGNAL_CHANGES_SQL = """
+WITH merged AS (""" + BAR_UPSERT_SQL + """),
+before AS (""" + TREND_SIGNALS_SQL + """),
+after AS (""" + _signals_sql("merged") + """)
+SELECT coalesce(b.Ticker, a.Ticker) AS Ticker,
+       CASE WHEN b.Ticker IS NULL THEN 'new' WHEN a.Ticker IS NULL THEN 'gone' ELSE 'changed' END
+         AS Change,
+       b.Trend AS Old_Trend, a.Trend AS New_Trend, b.MA_Diff_Pct AS Old_Diff_Pct,
+       a.MA_Diff_Pct AS New_Diff_Pct
+FROM before b FULL JOIN after a ON a.Ticker = b.Ticker
+WHERE a.Trend IS DISTINCT FROM b.Trend"""
+
+
+def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose trend label changed, appeared or vanished with the arrived loads."""
+    return sig.changed_signals(common.bars(spark, data_dir), tables.bar_updates(spark, data_dir))
+
+
+TREND_BACKTEST_SQL = """
+WITH trends AS (""" + TREND_HISTORY_SQL + """),
+growth AS (WITH """ + returns_sql(price="adj_close") + """ SELECT * FROM returns),
+held AS (
+  SELECT Ticker, "Date", Daily_Return_Filled AS r,
+         coalesce(contains(lag(Trend) OVER w, 'Bullish'), false) AS held
+  FROM trends JOIN growth USING (Ticker, "Date")
+  WINDOW w AS (PARTITION BY Ticker ORDER BY "Date")),
+entered AS (
+  SELECT *, held AND NOT coalesce(lag(held) OVER (PARTITION BY Ticker ORDER BY "Date"), false)
+              AS entry FROM held)
+SELECT Ticker, round_even(100000 * coalesce(product(1 + r) FILTER (held), 1), 0) AS Signal_Value,
+       round_even(100000 * product(1 + r), 0) AS Hold_Value, count(*) AS Days,
+       count(*) FILTER (held) AS Days_Held, count(*) FILTER (entry) AS Entries
+FROM entered GROUP BY Ticker"""
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value of a stake that holds a ticker only while it is bullish, against holding it."""
+    return sig.backtest(raw_and_adjusted(common.bars(spark, data_dir)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.landing import clean_ticker, landed_date, rejection_reason
@@ -73,12 +73,16 @@ def union_landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS).unionByName(valid_updates(updates).select(*BAR_COLUMNS))
 
 
-def bar_upsert(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge valid update rows into the history: one row per (ticker, sector, trade_date)."""
+def _landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """All landed rows with what decides between rows landed at the same time."""
     history = bars.select(*BAR_COLUMNS, F.lit(0).alias("_is_update"),
                           F.lit(None).cast("long").alias("load_id"))
-    incoming = valid_updates(updates).withColumn("_is_update", F.lit(1))
-    candidates = history.unionByName(incoming)
+    return history.unionByName(valid_updates(updates).withColumn("_is_update", F.lit(1)))
+
+
+def bar_upsert(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge valid update rows into the history: one row per (ticker, sector, trade_date)."""
+    candidates = _landings(bars, updates)
     winner = F.max(F.struct(
         F.col("loaded_at"), F.col("_is_update"), F.col("load_id"),
         nan_to_null("close").alias("close"), F.col("adj_close"), F.col("volume")))
@@ -86,3 +90,29 @@ def bar_upsert(bars: DataFrame, updates: DataFrame) -> DataFrame:
     return merged.select("trade_date", "ticker", "sector", F.col("_w.close").alias("close"),
                          F.col("_w.adj_close").alias("adj_close"), F.col("_w.volume").alias("volume"),
                          F.col("_w.loaded_at").alias("loaded_at"))
+
+
+def price_versions(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every value that a bar has held, with the time from which and until which it did.
+
+    One row per (ticker, sector, trade_date, Version).  Rows landed together count as one,
+    chosen as ``bar_upsert`` does; a later landing opens a version only when the close,
+    the adjusted close or the volume differs from the landing before it.  Valid_To is
+    null for the current version.  Copies collapse before the shuffle, so the windows
+    see one row for each time at which a bar was landed.
+    """
+    identity = ["ticker", "sector", "trade_date"]
+    values = ["close", "adj_close", "volume"]
+    won = F.max(F.struct("_is_update", "load_id", nan_to_null("close").alias("close"),
+                         nan_to_null("adj_close").alias("adj_close"), "volume")).alias("_w")
+    landed = _landings(bars, updates).groupBy(*identity, "loaded_at").agg(won).select(
+        *identity, "loaded_at", *[F.col(f"_w.{v}").alias(v) for v in values])
+    history = Window.partitionBy(*identity).orderBy("loaded_at")
+    before = F.lag(F.struct(*values)).over(history)
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"_before.{v}"))
+    opened = landed.withColumn("_before", before).filter(F.col("_before").isNull() | ~same)
+    return opened.select(*identity, F.row_number().over(history).alias("Version"), *values,
+                         F.col("loaded_at").alias("Valid_From"),
+                         F.lead("loaded_at").over(history).alias("Valid_To"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barsight.functions.labels import classify_risk
 from barsight.functions.numeric import rounder
 from barsight.operators.series import by_ticker, join_calendar
+from barsight.sources.staging import stage
 
 TRADING_DAYS = 252
 
@@ -135,3 +136,51 @@ def sector_rotation(returns: DataFrame, membership: DataFrame,
         "Sector", "Month", F.col("Tickers").cast("long").alias("Tickers"),
         F.col("Days").cast("long").alias("Days"),
         (F.col("_g") * F.lit(100.0)).alias("Month_Return_Pct"))
+
+
+def return_frontier(risk: DataFrame) -> DataFrame:
+    """Rows of (Ticker, Volatility_Annual_Pct, Return_Annual_Pct) that no other row beats.
+
+    A row is beaten by one that is at least as calm and as rewarding and better in one
+    of the two.  Rows without finite figures are left out; equal rows stay or go together.
+
+    In order of volatility, a row stays when its return is above all returns before it.
+    Each range of volatilities takes its own running maximum; what the ranges before it
+    reach comes from one row per range.
+    """
+    v, r = F.col("Volatility_Annual_Pct"), F.col("Return_Annual_Pct")
+    finite = risk.filter((F.abs(v) < float("inf")) & (F.abs(r) < float("inf")))
+    best = finite.groupBy(v).agg(F.max(r).alias("Return_Annual_Pct"))
+    parts = max(1, risk.sparkSession.sparkContext.defaultParallelism)
+    ranged = stage(best.repartitionByRange(parts, "Volatility_Annual_Pct").withColumn(
+        "_range", F.spark_partition_id()), "frontier")
+    earlier = Window.unboundedPreceding, -1
+    ranges = ranged.groupBy("_range").agg(F.max(r).alias("_top")).select(
+        "_range", F.max("_top").over(Window.orderBy("_range").rowsBetween(*earlier)).alias("_top"))
+    inside = F.max(r).over(Window.partitionBy("_range").orderBy(v).rowsBetween(*earlier))
+    kept = ranged.withColumn("_inside", inside).join(F.broadcast(ranges), "_range").filter(
+        r > F.coalesce(F.greatest("_inside", "_top"), F.lit(float("-inf"))))
+    return finite.join(kept.select(v, r), ["Volatility_Annual_Pct", "Return_Annual_Pct"]).select(
+        "Ticker", v, r)
+
+
+def crash_spillover(returns: DataFrame, drop_pct: float = 2.0,
+                    return_col: str = "Daily_Return") -> DataFrame:
+    """How every other sector did on the days on which one sector crashed.
+
+    ``returns`` holds (Date, Ticker, Sectors, return_col), with the sectors that a ticker
+    was landed under that day.  A sector's return is the mean over its tickers; on a
+    crash day it is -drop_pct percent or lower.  Sector days are joined, not tickers, so
+    the join grows with sectors and days only.
+    """
+    daily = stage(returns.filter(F.col(return_col).isNotNull())
+                  .select("Date", F.explode("Sectors").alias("Sector"), return_col)
+                  .groupBy("Sector", "Date").agg(F.avg(return_col).alias("_r"))
+                  .withColumn("_crash", F.col("_r") <= -drop_pct / 100), "sector-days")
+    crashes = daily.filter("_crash").select("Date", "Sector")
+    others = daily.withColumnRenamed("Sector", "Other_Sector")
+    return (crashes.join(others, "Date").filter("Sector <> Other_Sector")
+            .groupBy("Sector", "Other_Sector").agg(
+                F.count(F.lit(1)).alias("Crash_Days"),
+                (F.avg("_r") * 100).alias("Mean_Return_Pct"),
+                F.count_if("_crash").alias("Also_Crashed")))

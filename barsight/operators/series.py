@@ -47,6 +47,16 @@ def running(window: Window | None = None) -> Window:
     return (window or by_ticker()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _winning_row(bars: DataFrame, price_col: str) -> Column:
+    """The latest-loaded row of a group, ties to the larger figures, nulls lowest."""
+    others = [c for c in PRICE_CANDIDATES if c != price_col and c in bars.columns]
+    fields = [F.col("loaded_at").alias("loaded_at"), nan_to_null(price_col).alias("price")]
+    fields += [nan_to_null(c).alias(c) for c in others]
+    if "volume" in bars.columns:
+        fields.append(F.col("volume").alias("volume"))
+    return F.max(F.struct(*fields))
+
+
 def price_series(bars: DataFrame, price_col: str | None = None,
                  with_sectors: bool = False) -> DataFrame:
     """One price per ticker and trading day.
@@ -57,13 +67,7 @@ def price_series(bars: DataFrame, price_col: str | None = None,
     ticker and day is added as Sectors.
     """
     price_col = resolve_price_column(bars, price_col)
-    price = nan_to_null(price_col)
-    others = [c for c in PRICE_CANDIDATES if c != price_col and c in bars.columns]
-    fields = [F.col("loaded_at").alias("loaded_at"), price.alias("price")]
-    fields += [nan_to_null(c).alias(c) for c in others]
-    if "volume" in bars.columns:
-        fields.append(F.col("volume").alias("volume"))
-    aggs = [F.max(F.struct(*fields)).alias("_win"), F.count(F.lit(1)).alias("Rows")]
+    aggs = [_winning_row(bars, price_col).alias("_win"), F.count(F.lit(1)).alias("Rows")]
     if with_sectors:
         aggs.append(F.collect_set("sector").alias("Sectors"))
     grouped = bars.groupBy(F.col("ticker").alias("Ticker"),
@@ -79,6 +83,18 @@ def price_series(bars: DataFrame, price_col: str | None = None,
     return grouped.select(*cols)
 
 
+def raw_and_adjusted(bars: DataFrame) -> DataFrame:
+    """Date, Ticker, Price and Adjusted: the close series and the adjusted-close series.
+
+    Each price comes from the row that wins in its own series, and both from one pass.
+    """
+    return bars.groupBy(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date")).agg(
+        _winning_row(bars, "close").alias("_raw"),
+        _winning_row(bars, "adj_close").alias("_adjusted")).select(
+        "Date", "Ticker", F.col("_raw.price").alias("Price"),
+        F.col("_adjusted.price").alias("Adjusted"))
+
+
 def with_returns(series: DataFrame, price: str = "Price", fill_value: float | None = 0.0,
                  return_col: str = "Daily_Return",
                  filled_col: str | None = "Daily_Return_Filled") -> DataFrame:

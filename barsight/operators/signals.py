@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsight.functions.labels import classify_trend
-from barsight.functions.numeric import rounder, safe_divide
-from barsight.operators.series import by_ticker, on_latest_date, with_moving_average
+from barsight.functions.labels import classify_trend, is_bullish
+from barsight.functions.numeric import round_half_even, rounder, safe_divide
+from barsight.operators.ingest import bar_upsert, valid_updates
+from barsight.operators.series import (by_ticker, on_latest_date, price_series, with_moving_average,
+                                       with_returns)
 
 
 def ma_distance(price: str = "Price", ma: str = "MA50", rounding: str = "half_even"):
@@ -86,3 +88,51 @@ def signals_from_last_rows(last_rows: DataFrame) -> DataFrame:
     return (snap.withColumn("MA_Diff_Pct", ma_distance())
             .withColumn("Trend", classify_trend("MA_Diff_Pct"))
             .select("Ticker", "Price", "MA50", "MA_Diff_Pct", "Trend"))
+
+
+def changed_signals(bars: DataFrame, updates: DataFrame, window: int = 50) -> DataFrame:
+    """Tickers whose latest trend label the update loads change, bring in or remove.
+
+    Only tickers with valid update rows are merged and computed anew.  The others can
+    only drop out, and only when the loads move the latest date, so their old signals are
+    computed in that case alone.
+    """
+    loaded = valid_updates(updates)
+    touched = loaded.select("ticker").distinct()
+    before, arrived = (t.select(F.max("trade_date")).first()[0] for t in (bars, loaded))
+    latest = max((d for d in (before, arrived) if d is not None), default=None)
+    mine = bars.join(touched, "ticker", "left_semi")
+    merged = bar_upsert(mine, updates)
+
+    def labelled(table: DataFrame, date, prefix: str) -> DataFrame:
+        rows = with_moving_average(price_series(table), window=window).filter(
+            F.col("Date") == F.lit(date).cast("date"))
+        return rows.withColumn("_diff", ma_distance()).select(
+            "Ticker", classify_trend("_diff").alias(f"{prefix}_Trend"),
+            F.col("_diff").alias(f"{prefix}_Diff_Pct"))
+
+    old = labelled(mine if latest == before else bars, before, "Old")
+    both = old.join(labelled(merged, latest, "New"), "Ticker", "full")
+    change = (F.when(F.col("Old_Trend").isNull(), "new").when(F.col("New_Trend").isNull(), "gone")
+              .when(F.col("Old_Trend") != F.col("New_Trend"), "changed"))
+    return both.withColumn("Change", change).filter("Change IS NOT NULL").select(
+        "Ticker", "Change", "Old_Trend", "New_Trend", "Old_Diff_Pct", "New_Diff_Pct")
+
+
+def backtest(series: DataFrame, window: int = 50, principal: float = 100000.0) -> DataFrame:
+    """A stake that is in a ticker only while its trend is bullish, against one that stays in.
+
+    ``series`` holds (Date, Ticker, Price, Adjusted).  The trend comes from Price and the
+    return from Adjusted, so a split is no loss.  The trend of the row before decides
+    whether a row is held: a day's own price never does, and the first row is not held.
+    """
+    row = by_ticker()
+    held = F.coalesce(is_bullish(F.lag("Trend").over(row)), F.lit(False))
+    daily = (with_returns(with_trend(series, window), price="Adjusted").withColumn("_held", held)
+             .withColumn("_entry", F.col("_held") & ~F.lag("_held", 1, False).over(row)))
+    factor = F.lit(1.0) + F.col("Daily_Return_Filled")
+    worth = lambda f: round_half_even(F.coalesce(F.product(f), F.lit(1.0)) * principal, 0)
+    return daily.groupBy("Ticker").agg(
+        worth(F.when(F.col("_held"), factor)).alias("Signal_Value"), worth(factor).alias("Hold_Value"),
+        F.count(F.lit(1)).alias("Days"), F.count_if("_held").alias("Days_Held"),
+        F.count_if("_entry").alias("Entries"))
