@@ -10,7 +10,7 @@ from barsight.jobs import common
 from barsight.functions.landing import LANDED_DATE_PATTERN, SURROUNDING_SPACE
 from barsight.operators import ingest
 from barsight.session import work_dir
-from barsight.sources import publish, tables
+from barsight.sources import csv_files, publish, tables
 
 EXPAND_BASKET_SQL = """
 SELECT DISTINCT sector AS Sector, ticker AS Ticker FROM basket"""
@@ -106,8 +106,23 @@ def land_prices(spark: SparkSession, bars: DataFrame, basket: DataFrame,
     run folder, which is published only when it holds rows: an empty fetch
     leaves the current prices table as it was and returns no rows.
     """
+    return _land(ingest.fetch_prices(bars, basket, as_of), prices_root)
+
+
+def load_downloads(spark: SparkSession, files: str, basket: DataFrame, prices_root: str) -> DataFrame:
+    """Land the bars of downloaded files under each sector that the basket lists for their ticker.
+
+    ``files`` is a folder as ``csv_files.read_downloads`` takes it.  Tickers without bars
+    give no rows; when no file has bars the current prices table stays as it was.
+    """
+    listed = basket.select("ticker", "sector").distinct()
+    return _land(csv_files.read_downloads(spark, files).join(listed, "ticker"), prices_root)
+
+
+def _land(kept: DataFrame, prices_root: str) -> DataFrame:
+    """Publish rows and their counts as the newest prices table, unless there are none."""
+    spark = kept.sparkSession
     run_dir = publish.new_run_dir(prices_root)
-    kept = ingest.fetch_prices(bars, basket, as_of)
     kept.write.mode("errorifexists").parquet(f"{run_dir}/prices")
     landed = spark.read.parquet(f"{run_dir}/prices")
     ingest.landed_row_counts(landed).write.mode("errorifexists").parquet(f"{run_dir}/counts")
