@@ -188,15 +188,38 @@ def _cut(docs: DataFrame, schema: str) -> DataFrame:
     return docs.mapInArrow(cut, schema)
 
 
+def _shared(places: DataFrame) -> DataFrame:
+    """Only the rows of ``places`` whose key more than one document has.
+
+    Rows arrive in order of their keys.  A key's rows are held back until a second
+    document turns up; from then on they pass straight through.
+    """
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = None, None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            if not len(table):
+                continue
+            key, doc = table.column("key").to_numpy(), table.column("doc_id").to_numpy()
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            several = np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
+            several[0] |= key[0] == known
+            if several[-1]:
+                held, known = None, key[-1]
+            else:
+                held = table.slice(starts[-1])
+            kept = np.repeat(several, np.diff(np.append(starts, len(table))))
+            yield from table.filter(pa.array(kept)).to_batches()
+
+    return places.repartition("key").sortWithinPartitions("key").mapInArrow(passing, places.schema)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, begins, ends): bytes covered by 50-byte strings of earlier documents."""
     docs = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
-    shared = (_cut(docs, "key bigint, doc_id bigint").groupBy("key")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .filter("first < last").select("key"))
     content = F.xxhash64("piece").alias("content")
-    places = stage(_cut(docs, "key bigint, doc_id bigint, begin int, piece binary")
-                   .select("key", content, "doc_id", "begin").join(shared, "key"), "shared-places")
+    places = stage(_shared(_cut(docs, "key bigint, doc_id bigint, begin int, piece binary").select(
+        "key", content, "doc_id", "begin")), "shared-places")
     # Equal pieces are fetched once, from the first document that has them.
     wanted = (places.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
               .groupBy("doc_id").agg(F.collect_set("key").alias("wanted")))
