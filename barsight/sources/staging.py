@@ -8,9 +8,10 @@ work, and several consumers see exactly the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from barsight.session import work_dir
 
@@ -22,3 +23,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, "barsight", "staging", f"{name}-{stamp}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the driver's garbage collector finds those plans, which may be long
+    after a staged table has replaced them.  Worth calling between large steps of one job.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
