@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.llm.text import documents
-from barsight.sources.staging import stage
+from barsight.sources.staging import free_shuffles, stage
 
 LENGTH = 50
 MARK = 16
@@ -220,6 +220,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     content = F.xxhash64("piece").alias("content")
     places = stage(_shared(_cut(docs, "key bigint, doc_id bigint, begin int, piece binary").select(
         "key", content, "doc_id", "begin")), "shared-places")
+    free_shuffles(docs.sparkSession)
     # Equal pieces are fetched once, from the first document that has them.
     wanted = (places.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
               .groupBy("doc_id").agg(F.collect_set("key").alias("wanted")))
@@ -297,7 +298,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]) if rows else batch
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    return texts.join(stage(repeated_spans(docs), "repeated-spans"), "doc_id", "left").mapInArrow(
+    spans = stage(repeated_spans(docs), "repeated-spans")
+    free_shuffles(docs.sparkSession)
+    return texts.join(spans, "doc_id", "left").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
