@@ -33,10 +33,13 @@ ROUNDS = 6
 OWN_CLASSES = 4096
 ENDINGS = 256
 HELD_WORDS = 100_000
-PIECE = 128
+# Words of a text that are worked through as one row, and words on either side of them
+# that only lead in and out when a longer text is cut for training.
+PIECE = 256
+EDGE = 32
 # How many occurrences the states of a word's class count for, beside the word's own.
 CLASS_WEIGHT = 1.0
-FLUSH_WORDS = 300_000
+FLUSH_WORDS = 100_000
 # The end of a text, counted as a token; no word contains a space.
 END = b" "
 
@@ -167,7 +170,7 @@ class Model:
 
 
 def pieces(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sequences in rows of 128 classes, and the length of each row; later rows continue."""
+    """Sequences in rows of PIECE classes, and the length of each row; later rows continue."""
     lengths = [n for s in sequences for n in
                [PIECE] * (len(s) // PIECE) + [len(s) % PIECE] * (len(s) % PIECE > 0)]
     lengths = np.array(lengths, int)
@@ -176,16 +179,40 @@ def pieces(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return rows, lengths
 
 
-def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray):
-    """Baum-Welch sums over ``rows``, each taken as a sequence of its own."""
+def overlapping_pieces(sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Rows for ``expected_counts``: PIECE classes each, with up to EDGE more on either side.
+
+    Returns the rows, their lengths, and where the classes that count begin and end.
+    """
+    sizes = np.array([len(s) for s in sequences], int)
+    counts = -(-sizes // PIECE)
+    text = np.repeat(np.arange(len(sizes)), counts)
+    first = (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)) * PIECE
+    low, high = np.maximum(first - EDGE, 0), np.minimum(first + PIECE + EDGE, sizes[text])
+    lengths = high - low
+    inside = np.arange(PIECE + 2 * EDGE) < lengths[:, None]
+    rows = np.zeros(inside.shape, int)
+    places = ((np.cumsum(sizes) - sizes)[text] + low)[:, None] + np.arange(PIECE + 2 * EDGE)
+    rows[inside] = np.concatenate([*sequences, np.empty(0, "u4")])[places[inside]]
+    return rows, lengths, first - low, np.minimum(first + PIECE, sizes[text]) - low
+
+
+def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, begins: np.ndarray,
+                    ends: np.ndarray):
+    """Baum-Welch sums over the classes from ``begins`` to ``ends`` of each row.
+
+    The classes around them only tell how likely each state is there.  A row that begins
+    at 0 starts a text; all others continue one, and count the step from the class before.
+    """
     order = np.argsort(-lengths)
-    rows, lengths = rows[order], lengths[order]
-    alive = [(lengths > t).sum() for t in range(PIECE)]
+    rows, lengths, begins, ends = rows[order], lengths[order], begins[order], ends[order]
     steps = int(lengths.max(initial=0))
+    alive = [(lengths > t).sum() for t in range(steps)]
+    opening = np.where((begins == 0)[:, None], model.start, 1 / STATES)
     ahead, scales = [], []
     for t in range(steps):
         n = alive[t]
-        now = (ahead[-1][:n] @ model.move if t else model.start) * model.emit[rows[:n, t]]
+        now = (ahead[-1][:n] @ model.move if t else opening) * model.emit[rows[:n, t]]
         scale = now.sum(1, keepdims=True)
         ahead.append(now / scale)
         scales.append(scale)
@@ -195,11 +222,12 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray):
     weights, classes = [], []
     for t in range(steps - 1, -1, -1):
         n = alive[t]
-        weights.append(ahead[t] * back[:n])
-        classes.append(rows[:n, t])
+        counted = (begins[:n] <= t) & (t < ends[:n])
+        weights.append((ahead[t] * back[:n])[counted])
+        classes.append(rows[:n, t][counted])
         if t:
             later = back[:n] * model.emit[rows[:n, t]] / scales[t]
-            move += (ahead[t - 1][:n].T @ later) * model.move
+            move += (ahead[t - 1][:n].T @ (later * counted[:, None])) * model.move
             back[:n] = later @ model.move.T
         else:
             start += weights[-1].sum(0)
@@ -258,8 +286,8 @@ def train(training: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(model.emit.shape)]
             for batch in batches:
                 for at in range(0, len(batch), 500):
-                    rows, lengths = pieces(_sequences(batch.column(0).slice(at, 500)))
-                    for total, more in zip(sums, expected_counts(model, classes[rows], lengths)):
+                    rows, *about = overlapping_pieces(_sequences(batch.column(0).slice(at, 500)))
+                    for total, more in zip(sums, expected_counts(model, classes[rows], *about)):
                         total += more
             stacked = np.vstack([sums[0][None], sums[1], sums[2]])
             used = np.flatnonzero(stacked.any(1))
@@ -311,7 +339,8 @@ def word_states(training: DataFrame, words: Vocabulary, model: Model) -> DataFra
                 codes = _local_codes(_sequences(part.column(0)), rare, held)
                 emit = np.vstack([own, model.emit[[ending_class(w) for w in number]]]
                                  if number else [own])
-                sums = expected_counts(Model(model.start, model.move, emit), *pieces(codes))[2]
+                sums = expected_counts(Model(model.start, model.move, emit),
+                                       *overlapping_pieces(codes))[2]
                 total += sums[:held]
                 if number:
                     yield rows(np.full(len(number), -1), list(number), sums[held:])

@@ -34,7 +34,7 @@ def test_likelihood_is_the_sum_over_all_paths():
 
 def test_long_sequences_continue_over_pieces():
     model, rng = _model(), np.random.default_rng(2)
-    for n in (127, 128, 129, 1000):
+    for n in (hs.PIECE - 1, hs.PIECE, hs.PIECE + 1, 1000):
         sequence, state, log = rng.integers(0, 7, n).astype("u2"), None, 0.0
         for c in sequence:
             state = (model.start if state is None else state @ model.move) * model.emit[c]
@@ -50,7 +50,22 @@ def test_training_rounds_never_lower_the_likelihood():
     for _ in range(8):
         now = hs.log10_likelihoods(model, sequences).sum()
         assert now > last - 0.5
-        last, model = now, hs.Model.from_counts(*hs.expected_counts(model, *hs.pieces(sequences)))
+        last, model = now, hs.Model.from_counts(*hs.expected_counts(model, *hs.overlapping_pieces(sequences)))
+
+
+def test_long_texts_are_counted_as_if_in_one_piece(monkeypatch):
+    model, rng = _model(), np.random.default_rng(4)
+    # States that last, so that what stands before a cut matters behind it.
+    model.move[:] = 0.02 / (hs.STATES - 1)
+    np.fill_diagonal(model.move, 0.98)
+    model.emit[:] = model.emit ** 4 / (model.emit ** 4).sum(0)
+    sequences = [rng.integers(0, 7, n).astype("u4") for n in (0, 1, 40, 256, 257, 700, 5000)]
+    cut = hs.expected_counts(model, *hs.overlapping_pieces(sequences))
+    monkeypatch.setattr(hs, "PIECE", 10_000)
+    whole = hs.expected_counts(model, *hs.overlapping_pieces(sequences))
+    for got, want in zip(cut, whole):
+        assert got.sum() == pytest.approx(want.sum()) and np.allclose(got, want, rtol=0.01, atol=0.1)
+    assert whole[0].sum() == pytest.approx(6) and whole[1].sum() == pytest.approx(6254 - 6)
 
 
 def _check_base(got, texts, held):
