@@ -220,10 +220,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     content = F.xxhash64("piece").alias("content")
     places = stage(_shared(_cut(docs, "key bigint, doc_id bigint, begin int, piece binary").select(
         "key", content, "doc_id", "begin")), "shared-places")
+    # Each step below is staged, so that the disk holds the shuffles of one at a time.
     free_shuffles(docs.sparkSession)
     # Equal pieces are fetched once, from the first document that has them.
-    wanted = (places.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
-              .groupBy("doc_id").agg(F.collect_set("key").alias("wanted")))
+    wanted = stage(places.groupBy("key", "content").agg(F.min("doc_id").alias("doc_id"))
+                   .groupBy("doc_id").agg(F.collect_set("key").alias("wanted")), "wanted-pieces")
+    free_shuffles(docs.sparkSession)
     owned = (_cut(docs.join(wanted, "doc_id"), "key bigint, doc_id bigint, piece binary")
              .repartition("key").groupBy("key", "piece").agg(F.min("doc_id").alias("owner"))
              .sortWithinPartitions("key"))
@@ -257,9 +259,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if held:
             yield runs(held)
 
-    known = owned.mapInArrow(
+    known = stage(owned.mapInArrow(
         ordered, "key bigint, piece binary, froms array<int>, owners array<bigint>").select(
-        "key", content, F.length("piece").alias("size"), "froms", "owners")
+        "key", content, F.length("piece").alias("size"), "froms", "owners"), "piece-owners")
+    free_shuffles(docs.sparkSession)
     # A run of strings owned by an earlier document covers from its first to its last byte.
     run = F.transform("froms", lambda at, k: F.struct(
         (F.col("begin") + at).alias("begin"),
