@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsight.llm.text import documents
-from barsight.sources.staging import stage
+from barsight.sources.staging import free_shuffles, stage
 
 STATES = 6
 ROUNDS = 6
@@ -35,7 +35,7 @@ ENDINGS = 256
 HELD_WORDS = 100_000
 # Words of a text that are worked through as one row, and words on either side of them
 # that only lead in and out when a longer text is cut for training.
-PIECE = 256
+PIECE = 512
 EDGE = 32
 # How many occurrences the states of a word's class count for, beside the word's own.
 CLASS_WEIGHT = 1.0
@@ -223,11 +223,12 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, begins:
     for t in range(steps - 1, -1, -1):
         n = alive[t]
         counted = (begins[:n] <= t) & (t < ends[:n])
-        weights.append((ahead[t] * back[:n])[counted])
+        counted = slice(None) if counted.all() else np.flatnonzero(counted)
+        weights.append(ahead[t][counted] * back[:n][counted])
         classes.append(rows[:n, t][counted])
         if t:
             later = back[:n] * model.emit[rows[:n, t]] / scales[t]
-            move += (ahead[t - 1][:n].T @ (later * counted[:, None])) * model.move
+            move += (ahead[t - 1][:n][counted].T @ later[counted]) * model.move
             back[:n] = later @ model.move.T
         else:
             start += weights[-1].sum(0)
@@ -285,8 +286,8 @@ def train(training: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(model.emit.shape)]
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    rows, *about = overlapping_pieces(_sequences(batch.column(0).slice(at, 500)))
+                for at in range(0, len(batch), 2000):
+                    rows, *about = overlapping_pieces(_sequences(batch.column(0).slice(at, 2000)))
                     for total, more in zip(sums, expected_counts(model, classes[rows], *about)):
                         total += more
             stacked = np.vstack([sums[0][None], sums[1], sums[2]])
@@ -327,12 +328,13 @@ def word_states(training: DataFrame, words: Vocabulary, model: Model) -> DataFra
         def rows(places, names, sums) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
                 [pa.array(places, "int32"), pa.array(names, "binary"),
-                 *(pa.array(sums[:, s]) for s in range(STATES))], ["place", "word", *IN_STATES])
+                 *(pa.array(sums[:, s], "float32") for s in range(STATES))],
+                ["place", "word", *IN_STATES])
 
         total, own = np.zeros((held, STATES)), model.emit[classes[:held]]
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
                 number: dict[bytes, int] = {}
                 rare = [number.setdefault(w, len(number))
                         for found in part.column(1).to_pylist() for w in found]
@@ -347,9 +349,9 @@ def word_states(training: DataFrame, words: Vocabulary, model: Model) -> DataFra
         used = np.flatnonzero(total.any(1))
         yield rows(used, [None] * len(used), total[used])
 
-    fields = ", ".join(f"{s} double" for s in IN_STATES)
+    fields = ", ".join(f"{s} float" for s in IN_STATES)
     return (training.select("codes", "rare").mapInArrow(gather, f"place int, word binary, {fields}")
-            .groupBy("place", "word").agg(*[F.sum(s).alias(s) for s in IN_STATES]))
+            .groupBy("place", "word").agg(*[F.sum(s).cast("float").alias(s) for s in IN_STATES]))
 
 
 def score(docs: DataFrame, held_out) -> DataFrame:
@@ -366,7 +368,9 @@ def score(docs: DataFrame, held_out) -> DataFrame:
                   "word-codes")
     training = known.filter("NOT held_out")
     model, shares = train(training, words)
+    free_shuffles(docs.sparkSession)
     learnt = stage(word_states(training, words, model), "word-states")
+    free_shuffles(docs.sparkSession)
 
     # How the states share each word: its own expected counts, and those of its class.
     held, room = len(words.counts), words.total + 0.5 * (words.distinct + 1)
@@ -391,13 +395,14 @@ def score(docs: DataFrame, held_out) -> DataFrame:
              + 0.5 / STATES) / room
     sent = docs.sparkSession.sparkContext.broadcast((own / usual).astype("f4"))
 
-    rare = (shared(known.select("row", F.posexplode("rare").alias("at", "word"))
+    rare = stage(shared(known.select("row", F.posexplode("rare").alias("at", "word"))
                    .join(others, "word", "left")).groupBy("row").agg(
         F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
         F.sum(F.log10(F.col("n") + 0.5)).alias("others"), F.count(F.lit(1)).alias("n_others"),
         F.sort_array(F.collect_list(F.struct("at", F.array(*[
             (x / float(u)).cast("float") for x, u in zip(in_state, usual)]).alias("e"))))
-        .alias("found")).withColumn("found", F.flatten("found.e")))
+        .alias("found")).withColumn("found", F.flatten("found.e")), "rare-words")
+    free_shuffles(docs.sparkSession)
 
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
