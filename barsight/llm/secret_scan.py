@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm.text import documents, let
+from barsight.llm.text import documents, let, running
 
 KINDS = ("assign", "access", "hex", "entropy")
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -31,26 +31,29 @@ ENTROPY_LIMITS = {"^[0-9A-Fa-f]+$": 3.2, "^[0-9A-Za-z]+$": 3.7, "": 3.9}
 ALLOWED = (r"^[^0-9]+$|^[0-9_=+/-]+$"
            r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
 MASK = "[SECRET]"
+BLOCK = 1024
 SPANS = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
 def _spans(text: Column, pattern: str, rank: int, value_group: int = 0) -> Column:
-    """Where ``pattern`` matches, in code points: the lengths before each match, added up."""
-    def located(hits: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out"))
-        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group))
-        return let(F.struct(gaps.alias("gaps"), values.alias("values")), lambda p: F.aggregate(
-            F.sequence(F.lit(0), F.size(hits) - 1), start,
-            lambda acc, i: let(acc["at"] + F.length(F.get(p["gaps"], i)), lambda begin: F.struct(
-                (begin + F.length(F.get(hits, i))).alias("at"),
-                F.concat(acc["out"], F.array(F.struct(
-                    begin.alias("start"), F.lit(rank).alias("rank"),
-                    (begin + F.length(F.get(hits, i))).alias("end"),
-                    F.get(p["values"], i).alias("value")))).alias("out"))),
-            lambda acc: acc["out"]))
+    """Where ``pattern`` matches, in code points: the lengths of matches and gaps, added up."""
+    def located(found: Column) -> Column:
+        lengths = F.transform(found["hits"], lambda hit, i: F.length(hit) + F.length(
+            F.get(found["gaps"], i)))
+        return let(running(lengths, lambda x, y: x + y), lambda ends: F.transform(
+            found["hits"], lambda hit, i: F.struct(
+                (F.get(ends, i) - F.length(hit)).alias("start"), F.lit(rank).alias("rank"),
+                F.get(ends, i).alias("end"),
+                (F.get(found["values"], i) if value_group else hit).alias("value"))))
+
+    def with_gaps(hits: Column) -> Column:
+        values = (F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group
+                  else F.lit(None))
+        return let(F.struct(hits.alias("hits"), F.split(text, pattern, -1).alias("gaps"),
+                            values.alias("values")), located)
+
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(
-        F.size(hits) > 0, located(hits)).otherwise(F.array().cast(SPANS)))
+        F.size(hits) > 0, with_gaps(hits)).otherwise(F.array().cast(SPANS)))
 
 
 def max_entropy(run: Column) -> Column:
@@ -90,12 +93,18 @@ def _looks_random(run: Column) -> Column:
     return ~run.rlike(ALLOWED) & (max_entropy(run) >= limit)
 
 
+def _reached(spans: Column) -> Column:
+    """For each of ``spans``, the furthest end among it and those before it."""
+    return running(F.transform(spans, lambda s: s["end"]), F.greatest)
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``row`` with ``base`` and ``spans``, both in order of start.
 
     ``base`` has the pattern matches, ``spans`` also the random-looking runs that no
-    single match covers; these may overlap with matches.  Places count code points, the end is exclusive.  Null and empty texts
-    have none.  Repeated rows are treated alike.
+    single match covers; these may overlap with matches.  Places count code points,
+    the end is exclusive.  Null and empty texts have none.  Repeated rows are treated
+    alike.  The work grows with the length of a text, however many secrets it holds.
     """
     none = F.array().cast(SPANS)
     text = F.col("body")
@@ -107,26 +116,45 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = rows.select(
         "row", F.array_sort(F.concat(F.coalesce(named, none), F.coalesce(access, none),
                                      _spans(text, HEX, 2))).alias("base"),
-        F.filter(_spans(text, RANDOM_RUN, 3), lambda s: _looks_random(s["value"])).alias("random"))
-    extra = F.filter("random", lambda r: ~F.exists(
-        "base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"])))
-    return found.select("row", "base", F.array_sort(F.concat("base", extra)).alias("spans"))
+        _spans(text, RANDOM_RUN, 3).alias("runs"))
+
+    # Matches sort before runs with the same start, so all that can cover a run precede it.
+    def uncovered(both: Column) -> Column:
+        matched = F.transform(both, lambda s: F.when(s["rank"] < 3, s["end"]).otherwise(0))
+        return let(running(matched, F.greatest), lambda covered: F.filter(
+            both, lambda s, i: (s["rank"] < 3) | (F.get(covered, i) < s["end"])))
+
+    kept = F.filter(let(F.array_sort(F.concat("base", "runs")), uncovered),
+                    lambda s: (s["rank"] < 3) | _looks_random(s["value"]))
+    return found.select("row", "base", F.when(F.size("runs") > 0, kept).otherwise(
+        F.col("base")).alias("spans"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with a mask for each group of overlapping ``spans``.
+
+    Cutting out a part walks a text from its start, so the parts come from short blocks.
+    """
+    def joined(given: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            block = F.floor(start / BLOCK).cast("int")
+            near = F.slice(given["blocks"], block + 1, F.floor(end / BLOCK).cast("int") - block + 1)
+            return F.substring(F.array_join(near, ""), start - block * BLOCK + 1, end - start)
+
+        reached = lambda i: F.coalesce(F.get(given["reached"], i - 1), F.lit(0))
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] >= reached(i), F.concat(
+            part(reached(i), s["start"]), F.lit(MASK))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), part(reached(F.size(spans)), F.length(text)))
+
+    return let(F.struct(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)).alias("blocks"),
+        _reached(spans).alias("reached")), joined)
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with each secret in ``text`` replaced by a mask, and ``n_chars`` renewed."""
     text = F.col("row.text")
-    masked = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
-        lambda acc, s: F.when(s["end"] <= acc["at"], acc).otherwise(F.struct(
-            s["end"].alias("at"),
-            F.concat(acc["out"], F.when(
-                s["start"] >= acc["at"],
-                F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(MASK)))
-                .otherwise(F.array().cast("array<string>"))).alias("out"))),
-        lambda acc: F.concat(F.array_join(acc["out"], ""),
-                             F.substring(text, acc["at"] + 1, F.length(text))))
-    new = {"text": F.when(F.size("spans") > 0, masked).otherwise(text)}
+    new = {"text": F.when(F.size("spans") > 0, _masked(text, F.col("spans"))).otherwise(text)}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.when(F.size("spans") > 0, F.length(new["text"])).otherwise(
             F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)

@@ -32,6 +32,20 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def running(values: Column, combine) -> Column:
+    """Each entry of the array ``values`` combined with all before it; ``combine`` is associative.
+
+    Every step doubles how far back an entry reaches, so n entries take n * log2(n)
+    operations.  Appending to an array in an aggregate would copy it n times.
+    """
+    def doubled(first: Column) -> Column:
+        reaches = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(first) + F.lit(1.0)))),
+                              lambda k: F.pow(F.lit(2.0), k).cast("int"))
+        return F.aggregate(reaches, first, lambda now, reach: F.transform(now, lambda v, i: F.when(
+            i < reach, v).otherwise(combine(F.get(now, i - reach), v))))
+    return let(values, doubled)
+
+
 def count_chars(text: Column, chars: str) -> Column:
     """How many characters of ``text`` are among ``chars``."""
     return F.length(text) - F.length(F.translate(text, chars, ""))
