@@ -24,23 +24,9 @@ from barsight.llm.text import documents
 
 # Parts of each kind that a Python worker keeps, twice over at most.
 CACHE_PARTS = 250_000
-WORD_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-BYTE_PIECES = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 WORD_END = "</w>"
 
 
-def _byte_names() -> dict[int, str]:
-    """The character that stands for each byte: itself if printable, else the next from U+0100."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
-
-
-BYTE_NAMES = _byte_names()
-
-
 class _Cache(dict):
     """Results of ``make``. A full cache starts anew, but takes over what is used again."""
 
@@ -58,11 +44,6 @@ class _Cache(dict):
         return value
 
 
-def _named(piece: str) -> str:
-    """The piece's UTF-8 bytes, each as its character."""
-    return piece.encode("utf-8", "surrogatepass").decode("latin-1").translate(BYTE_NAMES)
-
-
 class BpeCodec:
     """Encodes and decodes like the tokenizer in ``path``, without adding special tokens."""
 
@@ -115,14 +96,14 @@ class BpeCodec:
         return self._words[first] + b"".join(map(self._spaced.__getitem__, rest))
 
     def _encode_part(self, part: str) -> bytes:
+        """Encode the pieces into which the tokenizer's own rules cut ``part``."""
         if self.ends_words:
             part = self.tokenizer.normalizer.normalize_str(part)
-            return b"".join(map(self._pieces.__getitem__, WORD_PIECES.findall(part)))
-        return b"".join(map(self._pieces.__getitem__, BYTE_PIECES.findall(part)))
+        return b"".join(self._pieces[named]
+                        for named, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
 
-    def _encode_piece(self, piece: str) -> bytes:
-        """Encode the fragments between certain cuts one by one."""
-        named = _named(piece)
+    def _encode_piece(self, named: str) -> bytes:
+        """Encode the fragments between certain cuts one by one; a character names each byte."""
         cuts = [i for i in range(1, len(named)) if named[i - 1:i + 1] not in self._joined]
         ids, begin = [], 0
         for end in cuts:

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsight.llm.bpe import BYTE_NAMES, BYTE_PIECES, codec, default_path
+from barsight.llm.bpe import codec, default_path
 from barsight.llm.text import documents
 from barsight.sources.staging import stage
 
@@ -31,6 +31,8 @@ BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ASIDE = len(COUNTS) - 1
 # Ids after which a file row is closed.
 ROW_IDS = 2_000_000
+# How byte-level tokenizers cut a text into pieces.
+BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FILE_SCHEMA = "part int, row int, doc_ids array<bigint>, lengths array<int>, ids binary"
 
 
@@ -96,16 +98,23 @@ def unpack(data: bytes, first_block: int = 0, last_block: int | None = None) ->
     return ids
 
 
+def _byte_names() -> dict[int, str]:
+    """The character that stands for each byte: itself if printable, else the next from U+0100."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
+
+
 @lru_cache(maxsize=4)
 def byte_encoder(path: str) -> tiktoken.Encoding:
     """The byte-level tokenizer in ``path``, whose ids follow the order of its merges."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    byte_of = {name: byte for byte, name in BYTE_NAMES.items()}
+    byte_of = {name: byte for byte, name in _byte_names().items()}
     ranks = {bytes(map(byte_of.__getitem__, token)): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=BYTE_PIECES.pattern, mergeable_ranks=ranks,
+    return tiktoken.Encoding(path, pat_str=BYTE_PIECES, mergeable_ranks=ranks,
                              special_tokens=special)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
@@ -42,13 +43,34 @@ def test_same_ids_and_text_as_the_library(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
-@given(text=st.text(st.characters(exclude_categories=["Cs", "Cn"], max_codepoint=0x2FFF) | st.sampled_from(" \n'stAé"),
-                    max_size=30))
+@given(text=st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n'stAé"), max_size=30))
 def test_any_text_encodes_like_the_library(name, text):
     own = bpe.codec(path(name))
     assert own.encode(text).tolist() == own.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_every_character_encodes_like_the_library(name):
+    own = bpe.codec(path(name))
+    for code in [*range(0xD800), *range(0xE000, 0x20000), *range(0xE0000, 0xE0200)]:
+        text = f"a{chr(code)}b"
+        assert own.encode(text).tolist() == own.tokenizer.encode(
+            text, add_special_tokens=False).ids, hex(code)
+
+
+def test_digests_are_those_of_the_library(spark, odd_dir):
+    library = Tokenizer.from_file(path(FILES[0]))
+    texts = {r["doc_id"]: r["text"] or "" for r in documents(spark, odd_dir).collect()}
+    rows = bpe.token_digests(spark, odd_dir, path(FILES[0])).collect()
+    assert {r["doc_id"] for r in rows} == texts.keys()
+    for r in rows:
+        ids = library.encode(texts[r["doc_id"]], add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        assert (r["n_tokens"], r["ids_sha256"], r["decoded_sha256"]) == (
+            len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
+            sha256(back.encode()).hexdigest())
+
+
 @given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 70000) | st.integers(0, 1), max_size=700))
 @settings(deadline=None)
 def test_packed_ids_come_back(ids):
