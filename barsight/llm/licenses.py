@@ -1,21 +1,25 @@
 """Find licence notices in texts.
 
-A notice is found from its rarest words: among the words of all templates, those
-that the fewest documents hold.  Each place of such a word, less the word's place
-in the template, is where the whole notice would start.  Starts on which a
-template's rare words agree are checked for the phrase that the notice must have.
+An index lists, for the rarest words of every notice's key phrase, the notices that
+hold them and at which place.  Rare words are those that the fewest documents hold.
+Each such word in a text, less its place in a notice, says where the whole notice
+would start.  Where all rare words of a notice agree on a start, its key phrase is
+checked word by word.  The work for a text does not grow with the number of notices
+that it lacks.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsight.llm.text import ascii_lower, documents
+from barsight.llm import license_texts
+from barsight.llm.text import ascii_lower, documents, let
 
 # Separators: everything up to DEL that is neither a digit nor a small letter.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -62,6 +66,10 @@ def gnu_mention(label: str, name: str) -> Notice:
     return Notice(label, f"licensed under the {key}", key)
 
 
+def full_text(label: str, text: str, required: str) -> Notice:
+    return Notice(label, " ".join(re.findall("[0-9a-z]+", text.lower())), required)
+
+
 LONG_NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy",
            "hereby granted free of charge"),
@@ -73,6 +81,10 @@ LONG_NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms with or without modification "
            "are permitted", "source and binary forms"),
     Notice("cc-by-sa", "licensed under cc by sa", "cc by sa"),
+    full_text("mit", license_texts.MIT, "to deal in the software without restriction"),
+    full_text("isc", license_texts.ISC, "for any purpose with or without fee is hereby granted"),
+    full_text("bsd", license_texts.BSD, "redistributions of source code must retain"),
+    full_text("apache-2", license_texts.APACHE_HEADER, "apache license version 2 0"),
 )
 
 
@@ -81,37 +93,54 @@ def _words(text: Column) -> Column:
 
 
 def document_counts(docs: DataFrame, notices: Sequence[Notice]) -> dict[str, int]:
-    """In how many documents each notice word occurs; at most one row per such word returns."""
-    vocabulary = sorted({w for n in notices for w in n.words.split()})
+    """In how many documents each key-phrase word occurs; at most one row per such word returns."""
+    vocabulary = sorted({w for n in notices for w in n.phrase()[1]})
     known = F.array(*map(F.lit, vocabulary))
     rows = (docs.select(F.explode(F.array_intersect(_words(F.col("text")), known)).alias("word"))
             .groupBy("word").count().collect())
     return dict.fromkeys(vocabulary, 0) | {r["word"]: r["count"] for r in rows}
 
 
-def _places(w: Column, notice: Notice, counts: Mapping[str, int], base: bool) -> Column:
-    """Verified starts of ``notice`` in the words ``w``, with the share of its words found."""
-    words = notice.words.split()
+def rare_places(notice: Notice, counts: Mapping[str, int]) -> list[int]:
+    """Places in ``notice`` of the rarest words of its key phrase."""
     at, need = notice.phrase()
-    once = [i for i in range(at, at + len(need)) if need.count(words[i]) == 1]
-    rare = sorted(once, key=lambda i: (counts[words[i]], i))[:RARE_WORDS]
-
-    def posting(place: int) -> Column:
-        starts = F.transform(w, lambda x, j: F.when(x == words[place], j - place))
-        return F.array_compact(starts)
-
-    starts = reduce(F.array_intersect, map(posting, rare))
-    exact = F.filter(starts, lambda s: (s + at >= 0) & (
-        F.slice(w, F.greatest(s + at, F.lit(0)) + 1, len(need)) == F.array(*map(F.lit, need))))
-
-    def share(s: Column) -> Column:
-        same = sum((F.when(F.get(w, s + i) == x, 1).otherwise(0) for i, x in enumerate(words)),
-                   F.lit(0))
-        return (same / len(words)).cast("double")
-
+    return sorted(range(at, at + len(need)), key=lambda i: (counts[need[i - at]], i))[:RARE_WORDS]
+
+
+def _located(w: Column, notices: Sequence[Notice], n_short: int,
+             counts: Mapping[str, int]) -> Column:
+    """Verified notices in the words ``w``, with the share of each one's words found."""
+    postings = defaultdict(list)
+    for number, notice in enumerate(notices):
+        for place in rare_places(notice, counts):
+            postings[notice.words.split()[place]].append(
+                F.struct(F.lit(number).alias("notice"), F.lit(place).alias("place")))
+    index = F.create_map(*[x for word, found in postings.items()
+                           for x in (F.lit(word), F.array(*found))])
+    strings = lambda words: F.array(*map(F.lit, words))
+    about = F.array(*[F.struct(
+        F.lit(n.label).alias("label"), F.lit(k < n_short).alias("base"),
+        strings(n.words.split()).alias("words"), F.lit(n.phrase()[0]).alias("at"),
+        strings(n.phrase()[1]).alias("phrase"), F.lit(len(rare_places(n, counts))).alias("rare"))
+        for k, n in enumerate(notices)])
+    of = lambda start: F.get(about, start["notice"])
+
+    hits = F.filter(F.sequence(F.lit(0), F.size(w) - 1), lambda j: F.get(w, j).isin(*postings))
+    starts = F.flatten(F.transform(hits, lambda j: F.transform(
+        F.element_at(index, F.get(w, j)),
+        lambda p: F.struct(p["notice"].alias("notice"), (j - p["place"]).alias("start")))))
+    # A start stands in the sorted list once for each rare word that agrees on it.
+    agreed = let(F.array_sort(starts), lambda each: F.filter(
+        each, lambda s, i: F.get(each, i + of(s)["rare"] - 1) == s))
+    exact = F.filter(agreed, lambda s: (s["start"] + of(s)["at"] >= 0) & (
+        F.slice(w, F.greatest(s["start"] + of(s)["at"], F.lit(0)) + 1, F.size(of(s)["phrase"]))
+        == of(s)["phrase"]))
+    in_place = lambda s: F.size(F.filter(
+        of(s)["words"], lambda x, i: (s["start"] + i >= 0) & (F.get(w, s["start"] + i) == x)))
     return F.transform(exact, lambda s: F.struct(
-        F.lit(notice.label).alias("label"), F.lit(base).alias("base"),
-        s.cast("long").alias("start"), share(s).alias("share")))
+        of(s)["label"].alias("label"), of(s)["base"].alias("base"),
+        s["start"].cast("long").alias("start"),
+        (in_place(s) / F.size(of(s)["words"])).cast("double").alias("share")))
 
 
 def find_notices(docs: DataFrame, short: Sequence[Notice] = SHORT_NOTICES,
@@ -126,12 +155,12 @@ def find_notices(docs: DataFrame, short: Sequence[Notice] = SHORT_NOTICES,
     counts = document_counts(docs, both)
     split = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         _words(F.col("text")).alias("w"))
-    rarest = {min(n.phrase()[1], key=lambda x: (counts[x], x)) for n in both}
-    found = F.flatten(F.array(*[_places(F.col("w"), n, counts, n in short) for n in both]))
+    rarest = {n.words.split()[rare_places(n, counts)[0]] for n in both}
     none = F.array().cast("array<struct<label:string,base:boolean,start:bigint,share:double>>")
     return split.select(
         "row", F.size("w").cast("long").alias("n_words"),
-        F.when(F.arrays_overlap("w", F.array(*map(F.lit, sorted(rarest)))), found)
+        F.when(F.arrays_overlap("w", F.array(*map(F.lit, sorted(rarest)))),
+               _located(F.col("w"), both, len(short), counts))
         .otherwise(none).alias("notices"))
 
 
