@@ -74,14 +74,18 @@ def union_landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def _landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """All landed rows with what decides between rows landed at the same time."""
-    history = bars.select(*BAR_COLUMNS, F.lit(0).alias("_is_update"),
-                          F.lit(None).cast("long").alias("load_id"))
+    """All landed rows with what decides between rows landed at the same time.
+
+    Bars that an earlier merge took from an update name its load in ``load_id``.
+    """
+    load = F.col("load_id") if "load_id" in bars.columns else F.lit(None)
+    history = bars.select(*BAR_COLUMNS, load.isNotNull().cast("int").alias("_is_update"),
+                          load.cast("long").alias("load_id"))
     return history.unionByName(valid_updates(updates).withColumn("_is_update", F.lit(1)))
 
 
-def bar_upsert(bars: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge valid update rows into the history: one row per (ticker, sector, trade_date)."""
+def merge_landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """``bar_upsert`` with the load each bar came from, so that later loads can be merged in."""
     candidates = _landings(bars, updates)
     winner = F.max(F.struct(
         F.col("loaded_at"), F.col("_is_update"), F.col("load_id"),
@@ -89,7 +93,13 @@ def bar_upsert(bars: DataFrame, updates: DataFrame) -> DataFrame:
     merged = candidates.groupBy("ticker", "sector", "trade_date").agg(winner.alias("_w"))
     return merged.select("trade_date", "ticker", "sector", F.col("_w.close").alias("close"),
                          F.col("_w.adj_close").alias("adj_close"), F.col("_w.volume").alias("volume"),
-                         F.col("_w.loaded_at").alias("loaded_at"))
+                         F.col("_w.loaded_at").alias("loaded_at"),
+                         F.col("_w.load_id").alias("load_id"))
+
+
+def bar_upsert(bars: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge valid update rows into the history: one row per (ticker, sector, trade_date)."""
+    return merge_landings(bars, updates).drop("load_id")
 
 
 def price_versions(bars: DataFrame, updates: DataFrame) -> DataFrame:

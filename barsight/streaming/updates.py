@@ -125,8 +125,8 @@ class UpdateMerger:
         """The prices before the published batches: the landed history, or the compacted base."""
         base = self._base_attempt()
         if base is not None and _exists(self.spark, f"{base}/prices"):
-            return self.spark.read.schema(DAILY_BARS).parquet(f"{base}/prices")
-        return self.spark.read.schema(DAILY_BARS).parquet(self.history_path)
+            return self.spark.read.schema(_HISTORY).parquet(f"{base}/prices")
+        return self.spark.read.schema(_HISTORY).parquet(self.history_path)
 
     def _tables(self, name: str, attempts: list[str]) -> DataFrame | None:
         paths = [f"{a}/{name}" for a in attempts]
@@ -163,7 +163,7 @@ class UpdateMerger:
 
     def merged_prices(self, attempts: list[str] | None = None) -> DataFrame:
         """The history upserted with the published changes."""
-        return merge_changes(self.history(), self.changes(attempts))
+        return merge_changes(self.history(), self.changes(attempts)).drop("load_id")
 
     @property
     def base_dir(self) -> str:
@@ -184,9 +184,9 @@ class UpdateMerger:
         """Write a base covering batches below ``upto``; its marker goes last."""
         attempt = f"{self.base_dir}/upto-{upto:012d}-{uuid.uuid4().hex[:12]}"
         if prices is not None:
-            prices.select(*[f.name for f in DAILY_BARS.fields]) \
+            prices.select(*_HISTORY.names) \
                 .write.mode("errorifexists").parquet(f"{attempt}/prices")
-            prices = self.spark.read.schema(DAILY_BARS).parquet(f"{attempt}/prices")
+            prices = self.spark.read.schema(_HISTORY).parquet(f"{attempt}/prices")
         else:
             prices = self.history()
         if quarantine is not None:
@@ -195,7 +195,7 @@ class UpdateMerger:
             (prices.withColumn("_bucket", self.bucket_of())
              .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/history"))
         for name, fn in self.per_ticker.items():
-            fn(prices).write.mode("errorifexists").parquet(f"{attempt}/{name}")
+            fn(prices.drop("load_id")).write.mode("errorifexists").parquet(f"{attempt}/{name}")
         if self.track_series:
             state = stage(series_state_ops.series_state(price_series(prices)), "series-base")
             self._write_series(attempt, -1, state, series_state_ops.state_tail(state), "replace")
@@ -219,7 +219,8 @@ class UpdateMerger:
         if not attempts:
             return
         last = int(attempts[-1].rstrip("/").rsplit("/", 2)[-2])
-        self._write_base(last + 1, self.merged_prices(), self.quarantine())
+        self._write_base(last + 1, merge_changes(self.history(), self.changes()),
+                         self.quarantine())
 
     def _write_series(self, attempt: str, batch_id: int, state: DataFrame, tail: DataFrame,
                       kind: str) -> None:
@@ -265,7 +266,7 @@ class UpdateMerger:
 
     def _history_buckets(self, buckets: list[int]) -> DataFrame:
         """The bucketed history copy restricted to ``buckets`` (partition pruning)."""
-        schema = T.StructType([*DAILY_BARS.fields, T.StructField("_bucket", T.IntegerType())])
+        schema = T.StructType([*_HISTORY.fields, T.StructField("_bucket", T.IntegerType())])
         copy = self.spark.read.schema(schema).parquet(
             f"{self._base_attempt()}/history")
         return copy.filter(F.col("_bucket").isin(buckets)).drop("_bucket")
@@ -310,7 +311,7 @@ class UpdateMerger:
                              .distinct().collect())
             merged = merge_changes(self._history_buckets(buckets),
                                    self.changes(self.published() + [attempt], buckets))
-            bars = merged.join(touched, "ticker", "left_semi")
+            bars = merged.drop("load_id").join(touched, "ticker", "left_semi")
             for name, fn in self.per_ticker.items():
                 (fn(bars).withColumn("_batch", F.lit(batch_id).cast("long"))
                  .write.mode("errorifexists").parquet(f"{attempt}/{name}"))
@@ -368,16 +369,21 @@ class UpdateMerger:
         return writer.start()
 
 
+# The first history lacks load_id, which then reads as null.
+_HISTORY = T.StructType([*DAILY_BARS.fields, T.StructField("load_id", T.LongType())])
 _CHANGE_SCHEMA = ("trade_date date, ticker string, sector string, close double, "
                   "adj_close double, volume long, loaded_at timestamp, load_id long")
 
 
 def merge_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert already validated change rows into the history (batch upsert's winner rule)."""
+    """Upsert already validated change rows into the history (batch upsert's winner rule).
+
+    ``load_id`` names the load that a bar came from; it is null for the first history.
+    """
     as_updates = changes.select(
         "load_id", "loaded_at", F.date_format("trade_date", "yyyy-MM-dd").alias("trade_date"),
         "ticker", "sector", "close", "adj_close", "volume")
-    return ingest.bar_upsert(history, as_updates)
+    return ingest.merge_landings(history, as_updates)
 
 
 def start_ingest_counts(stream: DataFrame, sink: Callable[[DataFrame, int], None],

@@ -163,6 +163,22 @@ def test_compaction_folds_batches_without_changing_results(spark):
         latest_signals(price_series(merged), merged))
 
 
+def test_a_late_load_loses_to_a_compacted_one_of_the_same_time(spark):
+    # Made-up loads that arrive in the wrong order, the second after a compaction.
+    loads = [[(n, T0 + dt.timedelta(days=1), "2025-01-02", "A", "S", float(n), 1.0, 1)]
+             for n in (9, 5)]
+    root = work_dir(spark, "test-stream-late-load")
+    hist = history(spark)
+    hist.write.parquet(f"{root}/history")
+    merger = stream.UpdateMerger(spark, f"{root}/history", f"{root}/state", compact_every=1)
+    for i, load in enumerate(loads):
+        land(spark, f"{root}/landing/{i}", [load])
+        run(spark, merger, f"{root}/landing")
+    updates = spark.createDataFrame(loads[0] + loads[1], BAR_UPDATES)
+    assert rows(merger.merged_prices()) == rows(ingest.bar_upsert(hist, updates))
+    assert 9.0 in [r["close"] for r in merger.merged_prices().collect()]
+
+
 def test_latest_per_key_without_batches_is_an_empty_table(spark):
     sink = stream.LatestPerKey(spark, work_dir(spark, "test-latest-empty"), ["Ticker"],
                                "Ticker string, Rows long")
