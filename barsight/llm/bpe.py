@@ -25,6 +25,8 @@ from barsight.llm.text import documents
 # Parts of each kind that a Python worker keeps, twice over at most.
 CACHE_PARTS = 250_000
 WORD_END = "</w>"
+# ASCII signs that often end a word.
+SIGNS = ".,;:!?)"
 
 
 class _Cache(dict):
@@ -99,6 +101,11 @@ class BpeCodec:
         """Encode the pieces into which the tokenizer's own rules cut ``part``."""
         if self.ends_words:
             part = self.tokenizer.normalizer.normalize_str(part)
+        # Most parts are a plain word, one piece, with signs after it, which are another.
+        if part.isascii() and self.ends_words:
+            word = part.rstrip(SIGNS)
+            if word.isalpha():
+                return self._pieces[word] + (self._pieces[part[len(word):]] if word != part else b"")
         return b"".join(self._pieces[named]
                         for named, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
 
