@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
@@ -40,6 +41,9 @@ EDGE = 32
 # How many occurrences the states of a word's class count for, beside the word's own.
 CLASS_WEIGHT = 1.0
 FLUSH_WORDS = 100_000
+# Texts meet the counts of their rare words in this many parts, one after another, so
+# that only one part's shuffles take up disk at a time.
+PARTS = 4
 # The end of a text, counted as a token; no word contains a space.
 END = b" "
 
@@ -205,31 +209,37 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, begins:
     at 0 starts a text; all others continue one, and count the step from the class before.
     """
     order = np.argsort(-lengths)
-    rows, lengths, begins, ends = rows[order], lengths[order], begins[order], ends[order]
+    lengths, begins, ends = lengths[order], begins[order], ends[order]
+    # One line per step, so that each step reads its classes in one piece.
+    at = np.ascontiguousarray(rows[order].T)
     steps = int(lengths.max(initial=0))
-    alive = [(lengths > t).sum() for t in range(steps)]
-    opening = np.where((begins == 0)[:, None], model.start, 1 / STATES)
-    ahead, scales = [], []
+    alive = [int((lengths > t).sum()) for t in range(steps)]
+    # Every step is scaled to sum to 1, so single precision is enough until the sums.
+    emission, onward = model.emit.astype("f4"), model.move.astype("f4")
+    backward, ones = np.ascontiguousarray(onward.T), np.ones((STATES, STATES), "f4")
+    now = np.where((begins == 0)[:, None], model.start, 1 / STATES).astype("f4")
+    ahead, seen = [], []
     for t in range(steps):
-        n = alive[t]
-        now = (ahead[-1][:n] @ model.move if t else opening) * model.emit[rows[:n, t]]
-        scale = now.sum(1, keepdims=True)
-        ahead.append(now / scale)
-        scales.append(scale)
+        likely = emission.take(at[t, :alive[t]], 0)
+        now = (now[:alive[t]] @ onward if t else now) * likely
+        scale = now @ ones
+        now /= scale
+        ahead.append(now)
+        seen.append(likely / scale)
     start, move = np.zeros(STATES), np.zeros((STATES, STATES))
     emit = np.zeros((len(model.emit), STATES))
-    back = np.ones((len(rows), STATES))
+    back = np.ones((len(rows), STATES), "f4")
     weights, classes = [], []
     for t in range(steps - 1, -1, -1):
         n = alive[t]
         counted = (begins[:n] <= t) & (t < ends[:n])
         counted = slice(None) if counted.all() else np.flatnonzero(counted)
-        weights.append(ahead[t][counted] * back[:n][counted])
-        classes.append(rows[:n, t][counted])
+        weights.append((ahead[t] * back[:n])[counted])
+        classes.append(at[t, :n][counted])
         if t:
-            later = back[:n] * model.emit[rows[:n, t]] / scales[t]
+            later = seen[t] * back[:n]
             move += (ahead[t - 1][:n][counted].T @ later[counted]) * model.move
-            back[:n] = later @ model.move.T
+            back[:n] = later @ backward
         else:
             start += weights[-1].sum(0)
     if steps:
@@ -239,36 +249,51 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, begins:
     return start, move, emit
 
 
+def _forward(model: Model, rows: np.ndarray, lengths: np.ndarray, opening: np.ndarray):
+    """Take each line of ``opening`` through all classes of every row.
+
+    Returns the states reached, scaled to sum to 1 for each row, and the log10 of the scales.
+    """
+    order = np.argsort(-lengths)
+    at, k = np.ascontiguousarray(rows[order].T), len(opening)
+    ends = [int((lengths > t).sum()) for t in range(int(lengths.max(initial=0)) + 1)]
+    reached, logs = np.zeros((len(rows), k, STATES)), np.zeros(len(rows))
+    now = np.broadcast_to(opening, reached.shape)
+    for t, n in enumerate(ends[:-1]):
+        if t:
+            now = (now[:n].reshape(-1, STATES) @ model.move).reshape(n, k, STATES)
+        now = now * model.emit.take(at[t, :n], 0)[:, None]
+        scale = now.reshape(n, -1) @ np.ones(k * STATES)
+        now /= scale[:, None, None]
+        logs[:n] += np.log10(scale)
+        reached[order[ends[t + 1]:n]] = now[ends[t + 1]:]
+    logs[order] = logs.copy()
+    return reached, logs
+
+
 def log10_likelihoods(model: Model, sequences: list[np.ndarray]) -> np.ndarray:
     """Exact log10 probability of each whole sequence.
 
-    All pieces run forward at once, from every state they may begin in; the results
-    of a sequence's pieces are then multiplied in order.
+    All pieces run forward at once, the later ones of a sequence from every state they
+    may begin in; their results are then multiplied in order.
     """
     rows, lengths = pieces(sequences)
     counts = np.array([-(-len(s) // PIECE) for s in sequences], int)
-    opening = np.zeros(len(rows), bool)
-    opening[(np.cumsum(counts) - counts)[counts > 0]] = True
-    through = np.broadcast_to(np.eye(STATES), (len(rows), STATES, STATES)).copy()
-    logs = np.zeros(len(rows))
-    for t in range(int(lengths.max(initial=0))):
-        on = np.flatnonzero(lengths > t)
-        now = through[on] @ model.move
-        if t == 0:
-            now[opening] = model.start
-        now = now * model.emit[rows[on, t]][:, None, :]
-        scale = now.sum((1, 2), keepdims=True)
-        through[on] = now / scale
-        logs[on] += np.log10(scale[:, 0, 0])
+    first = (np.cumsum(counts) - counts)[counts > 0]
+    later = np.setdiff1d(np.arange(len(rows)), first)
+    begun, logs = _forward(model, rows[first], lengths[first], model.start[None])
+    through, more = _forward(model, rows[later], lengths[later], model.move)
     out, at = np.zeros(len(sequences)), 0
-    for k, count in enumerate(counts.tolist()):
-        # A first piece takes the start probabilities whatever state comes before.
-        state = np.eye(STATES)[0]
-        for _ in range(count):
+    out[counts > 0] = logs
+    states = dict(zip(np.flatnonzero(counts > 0).tolist(), begun[:, 0]))
+    for k in np.flatnonzero(counts > 1).tolist():
+        state = states[k]
+        for at in range(at, at + counts[k] - 1):
             state = state @ through[at]
             scale = state.sum()
-            out[k] += logs[at] + np.log10(scale)
-            state, at = state / scale, at + 1
+            out[k] += more[at] + np.log10(scale)
+            state = state / scale
+        at += 1
     return out
 
 
@@ -395,15 +420,6 @@ def score(docs: DataFrame, held_out) -> DataFrame:
              + 0.5 / STATES) / room
     sent = docs.sparkSession.sparkContext.broadcast((own / usual).astype("f4"))
 
-    rare = stage(shared(known.select("row", F.posexplode("rare").alias("at", "word"))
-                   .join(others, "word", "left")).groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
-        F.sum(F.log10(F.col("n") + 0.5)).alias("others"), F.count(F.lit(1)).alias("n_others"),
-        F.sort_array(F.collect_list(F.struct("at", F.array(*[
-            (x / float(u)).cast("float") for x, u in zip(in_state, usual)]).alias("e"))))
-        .alias("found")).withColumn("found", F.flatten("found.e")), "rare-words")
-    free_shuffles(docs.sparkSession)
-
     def likelihoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -416,12 +432,25 @@ def score(docs: DataFrame, held_out) -> DataFrame:
 
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
     base = F.col("base") + zero("others") - float(np.log10(room)) * zero("n_others")
-    scored = known.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"),
-        base.alias("base_score"), "codes", "found").mapInArrow(likelihoods, (
-            "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
-            "states double"))
-    return scored.select(
+    parts = []
+    for k in range(PARTS):
+        part = known.filter(F.col("row") % PARTS == k)
+        rare = shared(part.select("row", F.posexplode("rare").alias("at", "word"))
+                      .join(others, "word", "left")).groupBy("row").agg(
+            F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
+            F.sum(F.log10(F.col("n") + 0.5)).alias("others"), F.count(F.lit(1)).alias("n_others"),
+            F.sort_array(F.collect_list(F.struct("at", F.array(*[
+                (x / float(u)).cast("float") for x, u in zip(in_state, usual)]).alias("e"))))
+            .alias("found")).withColumn("found", F.flatten("found.e"))
+        parts.append(stage(part.drop("rare").join(rare, "row", "left").select(
+            "doc_id", "held_out", "n_tokens",
+            (F.col("n_known") + zero("more_known")).alias("n_known"), base.alias("base_score"),
+            "codes", "found").mapInArrow(likelihoods, (
+                "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+                "base_score double, states double")), "text-scores"))
+        del rare
+        free_shuffles(docs.sparkSession)
+    return reduce(DataFrame.unionByName, parts).select(
         "doc_id", "held_out", "n_tokens", "n_known",
         F.lit(words.total).cast("long").alias("train_tokens"), "base_score",
         (F.col("base_score") + F.col("states")).alias("score"))
