@@ -12,7 +12,9 @@ from barsight.functions.labels import (NEUTRAL, STRONG_BEARISH, STRONG_BULLISH,
 from barsight.jobs import common
 from barsight.jobs.landing import BAR_UPSERT_SQL
 from barsight.jobs.prices import SERIES_SQL, returns_sql, series_sql
+from barsight.operators import restatements
 from barsight.operators import signals as sig
+from barsight.operators.ingest import union_landings
 from barsight.operators.series import on_latest_date, price_series, raw_and_adjusted
 from barsight.sources import tables
 
@@ -209,3 +211,9 @@ FROM entered GROUP BY Ticker"""
 def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value of a stake that holds a ticker only while it is bullish, against holding it."""
     return sig.backtest(raw_and_adjusted(common.bars(spark, data_dir)))
+
+
+def signal_restatements(spark: SparkSession, data_dir: str, delay_days: int = 2) -> DataFrame:
+    """Published trend labels that late or corrected bars have changed since."""
+    landings = union_landings(common.bars(spark, data_dir), tables.bar_updates(spark, data_dir))
+    return restatements.signal_restatements(landings, delay_days)

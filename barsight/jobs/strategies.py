@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from barsight.jobs import common
 from barsight.jobs.prices import returns_sql
 from barsight.jobs.risk import risk_profile_adjusted
 from barsight.jobs.signals import TREND_HISTORY_SQL
-from barsight.operators import portfolio, strategies
+from barsight.operators import forecast, portfolio, strategies
 from barsight.operators.series import latest_date, price_series, raw_and_adjusted, with_returns
 
 MONTHS = 60
@@ -84,3 +86,21 @@ def minimum_risk_portfolio(spark: SparkSession, data_dir: str,
     chosen = there.join(moving, "Ticker", "left_semi").select("Ticker")
     return portfolio.minimum_risk_portfolio(
         _adjusted_returns(bars).join(chosen, "Ticker", "left_semi"), calendar)
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str,
+                        as_of: dt.date | None = None) -> DataFrame:
+    """Each ticker's volatility in the month after ``as_of``, forecast from bars up to then.
+
+    By default the last date with a whole month after it, so that the forecast can be judged;
+    the latest date where the table is shorter than that.
+    """
+    bars = common.bars(spark, data_dir)
+    if as_of is None:
+        ends = bars.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(
+            forecast.MONTH + 1).collect()
+        if not ends:
+            return spark.createDataFrame([], "Ticker string, Trailing_Pct double, "
+                                             "Actual_Pct double, Forecast_Pct double")
+        as_of = ends[-1 if len(ends) > forecast.MONTH else 0][0]
+    return forecast.volatility_forecast(_adjusted_returns(bars), as_of)

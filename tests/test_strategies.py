@@ -112,3 +112,35 @@ def test_strategies_of_empty_tables(spark):
     assert strategies.momentum_rotation(series).count() == 0
     assert portfolio.minimum_risk_portfolio(returns, calendar).count() == 0
     assert portfolio.minimum_risk_portfolio(returns, calendar.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_volatility_forecast(spark, scale):
+    folder = data_dir(scale)
+    got = jobs.volatility_forecast(spark, folder).toPandas().set_index("Ticker").sort_index()
+    rows = _adjusted(spark, folder)
+    dates = np.unique(rows.Date)
+    as_of = dates[-22]
+    year = rows[rows.Date <= as_of].groupby("Ticker").tail(252).groupby("Ticker")
+    able = year.Date.agg(["count", "max"])
+    able = able.index[(able["count"] == 252) & (able["max"] == as_of)]
+    assert list(got.index) == sorted(able)
+    factor = np.sqrt(252) * 100
+    assert np.allclose(got.Trailing_Pct, year.Daily_Return.std()[got.index] * factor)
+    later = rows[rows.Date > as_of].groupby("Ticker").Daily_Return.agg(["count", "std"])
+    actual = (later["std"] * factor).where(later["count"] >= 10).reindex(got.index)
+    assert np.allclose(got.Actual_Pct, actual, equal_nan=True)
+    assert (got.Forecast_Pct >= 0).all()
+    errors = got.dropna().sub(got.Actual_Pct, axis=0).abs().mean()
+    if got.Actual_Pct.notna().sum() >= 100:
+        assert errors.Forecast_Pct <= errors.Trailing_Pct
+
+
+def test_later_bars_change_no_forecast(spark, sf01):
+    bars = tables.daily_bars(spark, sf01)
+    as_of = dt.date(2024, 6, 28)
+    whole = jobs.forecast.volatility_forecast(jobs._adjusted_returns(bars), as_of)
+    cut = jobs.forecast.volatility_forecast(
+        jobs._adjusted_returns(bars.filter(bars.trade_date <= as_of)), as_of)
+    columns = ["Ticker", "Trailing_Pct", "Forecast_Pct"]
+    assert_frames_match(whole.select(columns), cut.select(columns).toPandas(), ["Ticker"])
