@@ -206,6 +206,25 @@ def brute_force_pairs(values: dict[str, dict[int, float]]):
     return out
 
 
+def returns_of(spark, tickers: int, days: int = 40):
+    """Made-up daily returns of ``tickers`` tickers, and the list of those tickers."""
+    rng = np.random.default_rng(3)
+    rows = [(f"T{t:03}", DAY0 + dt.timedelta(days=d), float(rng.normal()))
+            for t in range(tickers) for d in range(days)]
+    values = spark.createDataFrame(rows, "Ticker string, Date date, r double")
+    return values, values.select("Ticker").distinct()
+
+
+def shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_sector_correlation_shuffles_only_its_sums(spark):
+    values, tickers = returns_of(spark, 12)
+    members = tickers.withColumn("Sector", F.substring("Ticker", 4, 1))
+    assert shuffles(corr.sector_correlation(values, members, "r", num_blocks=3)) == 1
+
+
 @pytest.mark.parametrize("num_blocks", [1, 3, 7])
 def test_block_correlation_equals_brute_force(spark, num_blocks):
     rng = np.random.default_rng(7)
