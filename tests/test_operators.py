@@ -225,6 +225,11 @@ def test_sector_correlation_shuffles_only_its_sums(spark):
     assert shuffles(corr.sector_correlation(values, members, "r", num_blocks=3)) == 1
 
 
+def test_strongest_pairs_leave_their_blocks_without_a_shuffle(spark):
+    values, tickers = returns_of(spark, 12)
+    assert shuffles(corr.correlation_pairs(values, tickers, "r", num_blocks=3, strongest=2)) == 0
+
+
 @pytest.mark.parametrize("num_blocks", [1, 3, 7])
 def test_block_correlation_equals_brute_force(spark, num_blocks):
     rng = np.random.default_rng(7)
