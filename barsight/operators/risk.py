@@ -11,13 +11,17 @@ series.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsight.functions.labels import classify_risk
 from barsight.functions.numeric import rounder
-from barsight.operators.series import by_ticker, join_calendar
+from barsight.operators.series import join_calendar
 from barsight.sources.staging import stage
 
 TRADING_DAYS = 252
@@ -75,6 +79,33 @@ def compare_with_baselines(risk: DataFrame, baselines: DataFrame,
                                           - F.col("Std_Volatility_Pct"), 2)))
 
 
+def _trailing(rows: DataFrame, value_cols: list[str], window: int, name: str,
+              measure: Callable) -> DataFrame:
+    """Date, Ticker and ``measure`` over each row's trailing ``window`` rows of its ticker.
+
+    ``measure`` takes one array per value column, with a frame of ``window`` values in each
+    row, and returns one figure per frame, NaN for none.  Rows before the first full frame
+    have none.  Spark's own frames add up all their rows again for every row, one value at a
+    time; here a ticker's frames are added up together.
+    """
+    def run(pdf):
+        pdf = pdf.sort_values("Date")
+        out = np.full(len(pdf), np.nan)
+        # Slices of a ticker's frames keep memory small however long its history is.
+        for start in range(0, len(pdf) - window + 1, 4096):
+            part = slice(start, start + 4096 + window - 1)
+            frames = [sliding_window_view(pdf[c].to_numpy("f8", na_value=np.nan)[part], window)
+                      for c in value_cols]
+            with np.errstate(all="ignore"):
+                found = measure(*frames)
+            out[start + window - 1:start + window - 1 + len(found)] = found
+        return pd.DataFrame({"Date": pdf["Date"], "Ticker": pdf["Ticker"], name: out})
+
+    figures = rows.select("Date", "Ticker", *value_cols).groupBy("Ticker").applyInPandas(
+        run, f"Date date, Ticker string, {name} double")
+    return figures.withColumn(name, F.when(~F.isnan(name), F.col(name)))
+
+
 def rolling_volatility(returns: DataFrame, return_col: str = "Daily_Return_Filled",
                        window: int = TRADING_DAYS, periods: int = TRADING_DAYS) -> DataFrame:
     """Annualised volatility over the trailing ``window`` returns of every series row.
@@ -82,10 +113,10 @@ def rolling_volatility(returns: DataFrame, return_col: str = "Daily_Return_Fille
     Sample standard deviation of the last ``window`` non-null returns x
     sqrt(periods) x 100, null until the frame holds ``window`` of them.
     """
-    frame = by_ticker().rowsBetween(1 - window, Window.currentRow)
-    vol = F.stddev_samp(return_col).over(frame) * F.lit(math.sqrt(periods) * 100.0)
-    full = F.count(return_col).over(frame) == window
-    return returns.select("Date", "Ticker", F.when(full, vol).alias("Volatility_Annual_Pct"))
+    def volatility(frames):
+        return np.std(frames, axis=1, ddof=1) * math.sqrt(periods) * 100.0
+
+    return _trailing(returns, [return_col], window, "Volatility_Annual_Pct", volatility)
 
 
 def market_returns(returns: DataFrame, return_col: str = "Daily_Return_Filled") -> DataFrame:
@@ -105,13 +136,15 @@ def rolling_beta(returns: DataFrame, market: DataFrame, return_col: str = "Daily
     moments), null until the frame is full or when the market is constant over it.
     ``market`` holds (Date, Market_Return) and is expected to be calendar-sized.
     """
-    frame = by_ticker().rowsBetween(1 - window, Window.currentRow)
-    m = F.when(F.col(return_col).isNotNull(), F.col("Market_Return"))
-    r = F.when(m.isNotNull(), F.col(return_col))
-    spread = F.var_samp(m).over(frame)
-    moves = (F.count(m).over(frame) == window) & (spread > 1e-12 * F.avg(m * m).over(frame))
-    beta = F.when(moves, F.covar_samp(r, m).over(frame) / spread)
-    return join_calendar(returns, market).select("Date", "Ticker", beta.alias("Beta"))
+    def beta(r, m):
+        moves = m - m.mean(axis=1, keepdims=True)
+        spread = (moves * moves).sum(axis=1)
+        # Deviations of the market add up to zero, so the returns need no centring.
+        beta = (r * moves).sum(axis=1) / spread
+        return np.where(spread > 1e-12 * (m * m).mean(axis=1) * (window - 1), beta, np.nan)
+
+    return _trailing(join_calendar(returns, market), [return_col, "Market_Return"], window, "Beta",
+                     beta)
 
 
 def sector_rotation(returns: DataFrame, membership: DataFrame,

@@ -347,3 +347,12 @@ def test_last_series_rows_are_each_tickers_newest_average(spark, sf01):
     assert last.count() == series.select("Ticker").distinct().count()
     got = sorted(tuple(r) for r in signals_from_last_rows(last).collect())
     assert got == sorted(tuple(r) for r in latest_signals(series, bars).collect())
+
+
+def test_trailing_figures_take_each_tickers_frames_together(spark):
+    values, _ = returns_of(spark, 3)
+    market = risk.market_returns(values, "r")
+    for rows in (risk.rolling_volatility(values, "r", 10), risk.rolling_beta(values, market, "r", 10)):
+        # Window frames would add up ten rows again for every row.
+        assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 120 and rows.filter(F.col(rows.columns[2]).isNotNull()).count() == 93
