@@ -23,12 +23,16 @@ def trading_calendar(bars: DataFrame) -> DataFrame:
 
 def duplicate_bars(bars: DataFrame) -> DataFrame:
     """(ticker, trade_date) pairs landed more than once, and whether copies disagree."""
-    close = nan_to_null("close")
-    grouped = bars.groupBy(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date")).agg(
-        F.count(F.lit(1)).alias("Rows"),
-        F.count_distinct("sector").alias("Sectors"),
-        F.count_distinct(close).alias("_values"),
-        F.max(close.isNull().cast("int")).alias("_missing"))
+    # Equal copies are counted first, so that sectors and closes are told apart in one pass
+    # over what remains, without a row for each of the two counts.
+    copies = bars.groupBy(F.col("ticker").alias("Ticker"), F.col("trade_date").alias("Date"),
+                          "sector", nan_to_null("close").alias("close")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    grouped = copies.groupBy("Ticker", "Date").agg(
+        F.sum("_n").alias("Rows"),
+        F.size(F.collect_set("sector")).alias("Sectors"),
+        F.size(F.collect_set("close")).alias("_values"),
+        F.max(F.col("close").isNull().cast("int")).alias("_missing"))
     closes = (F.col("_values") + F.col("_missing")).cast("long")
     return (grouped.filter(F.col("Rows") > 1)
             .select("Ticker", "Date", "Rows", F.col("Sectors").cast("long").alias("Sectors"),

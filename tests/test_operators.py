@@ -273,6 +273,18 @@ def test_wide_returns_rejects_repeated_keys(spark):
     assert wide["Returns"] == {"A.X": pytest.approx(0.2), "B": 0.2}
 
 
+def test_duplicate_bars_reads_each_row_once(spark):
+    from barsight.operators.quality import duplicate_bars
+    rows = [("A", "x", 1.0), ("A", "x", 1.0), ("A", "y", None), ("B", "x", 2.0), ("C", "x", 3.0),
+            ("C", "y", 3.0), ("D", "x", float("nan")), ("D", "x", None), ("E", "x", 0.0), ("E", "x", -0.0)]
+    bars = spark.createDataFrame(rows, "ticker string, sector string, close double").withColumn(
+        "trade_date", F.lit(DAY0))
+    found = duplicate_bars(bars)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in found.collect()) == [
+        ("A", 3, 2, 2, True), ("C", 2, 2, 1, False), ("D", 2, 1, 1, False), ("E", 2, 1, 1, False)]
+
+
 def test_grid_and_matrix_file_have_no_column_per_ticker(spark, tmp_path):
     from barsight.sources import csv_files
     many = spark.range(25_000).select(F.lit(DAY0).alias("Date"),
