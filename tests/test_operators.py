@@ -273,6 +273,14 @@ def test_wide_returns_rejects_repeated_keys(spark):
     assert wide["Returns"] == {"A.X": pytest.approx(0.2), "B": 0.2}
 
 
+def test_mean_of_repeats_keeps_no_table_of_all_keys(spark):
+    values, _ = returns_of(spark, 3)
+    plan = corr.wide_returns(with_returns(values.withColumnRenamed("r", "Price")), "Daily_Return",
+                             "mean")._jdf.queryExecution().executedPlan().toString()
+    # An object aggregate gathers the maps; a hash aggregate would hold every ticker and date.
+    assert " HashAggregate" not in plan
+
+
 def test_duplicate_bars_reads_each_row_once(spark):
     from barsight.operators.quality import duplicate_bars
     rows = [("A", "x", 1.0), ("A", "x", 1.0), ("A", "y", None), ("B", "x", 2.0), ("C", "x", 3.0),
