@@ -230,6 +230,24 @@ def test_strongest_pairs_leave_their_blocks_without_a_shuffle(spark):
     assert shuffles(corr.correlation_pairs(values, tickers, "r", num_blocks=3, strongest=2)) == 0
 
 
+def test_matrix_strips_make_the_file_that_pairs_make(spark, tmp_path):
+    from barsight.sources import csv_files
+    values, tickers = returns_of(spark, 12)
+    odd = F.when(F.col("Ticker").endswith("3"), ' a "b",').when(
+        F.col("Ticker").endswith("5"), "&").otherwise(F.col("Ticker"))
+    values, tickers = (d.withColumn("Ticker", odd) for d in (values, tickers))
+    tickers = tickers.distinct().union(spark.createDataFrame([("EMPTY",)], "Ticker string"))
+    strips = corr.correlation_strips(values, tickers, "r", num_blocks=3)
+    # A row for each ticker and block of columns, none for a single cell.
+    assert strips.count() <= 3 * tickers.count()
+    csv_files.write_matrix_strips(strips, tickers, str(tmp_path / "strips"))
+    csv_files.write_matrix_csv(corr.correlation_pairs(values, tickers, "r", num_blocks=1),
+                               str(tmp_path / "pairs"), label_a="Ticker_A", label_b="Ticker_B")
+    got, want = ({(r[0], r[1]): r[2] for r in csv_files.read_matrix_csv(
+        spark, str(tmp_path / name)).collect()} for name in ("strips", "pairs"))
+    assert len(got) == tickers.count() ** 2 and got == pytest.approx(want, abs=1e-12)
+
+
 @pytest.mark.parametrize("num_blocks", [1, 3, 7])
 def test_block_correlation_equals_brute_force(spark, num_blocks):
     rng = np.random.default_rng(7)
