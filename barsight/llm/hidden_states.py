@@ -41,6 +41,8 @@ EDGE = 32
 # How many occurrences the states of a word's class count for, beside the word's own.
 CLASS_WEIGHT = 1.0
 FLUSH_WORDS = 100_000
+# Texts that a worker holds in its own arrays at a time.
+SLICE = 2000
 # Texts meet the counts of their rare words in this many parts, one after another, so
 # that only one part's shuffles take up disk at a time.
 PARTS = 4
@@ -74,7 +76,7 @@ class Vocabulary:
         """The class of each code: of the held words, then of the others by ending."""
         own = range(min(OWN_CLASSES, len(self.counts)))
         return np.array([*own, *map(ending_class, list(self.words)[OWN_CLASSES:]),
-                         *range(OWN_CLASSES, OWN_CLASSES + ENDINGS)])
+                         *range(OWN_CLASSES, OWN_CLASSES + ENDINGS)], "i4")
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -115,6 +117,12 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
                       np.array([r["n"] for r in top], "f8"), tokens_in)
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 ABOUT = "row bigint, doc_id bigint, held_out boolean"
 CODED = f"{ABOUT}, codes binary, n_tokens bigint, n_known bigint, base double, rare array<binary>"
 
@@ -129,7 +137,7 @@ def coded(docs: DataFrame, words: Vocabulary) -> DataFrame:
         base = np.append(voc.base_log10(voc.counts), 0.0)
         known = {word: np.uint32(k).tobytes() for word, k in voc.words.items()}
         other = np.uint32(held).tobytes()
-        for batch in batches:
+        for batch in _slices(batches):
             columns: list[list] = [[] for _ in range(5)]
             for text in batch.column("text"):
                 found = tokens(text.as_py())
@@ -195,7 +203,7 @@ def overlapping_pieces(sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     low, high = np.maximum(first - EDGE, 0), np.minimum(first + PIECE + EDGE, sizes[text])
     lengths = high - low
     inside = np.arange(PIECE + 2 * EDGE) < lengths[:, None]
-    rows = np.zeros(inside.shape, int)
+    rows = np.zeros(inside.shape, "i4")
     places = ((np.cumsum(sizes) - sizes)[text] + low)[:, None] + np.arange(PIECE + 2 * EDGE)
     rows[inside] = np.concatenate([*sequences, np.empty(0, "u4")])[places[inside]]
     return rows, lengths, first - low, np.minimum(first + PIECE, sizes[text]) - low
@@ -234,11 +242,13 @@ def expected_counts(model: Model, rows: np.ndarray, lengths: np.ndarray, begins:
         n = alive[t]
         counted = (begins[:n] <= t) & (t < ends[:n])
         counted = slice(None) if counted.all() else np.flatnonzero(counted)
-        weights.append((ahead[t] * back[:n])[counted])
+        # Steps are let go of on the way back, as the weights take up their room.
+        weights.append((ahead.pop() * back[:n])[counted])
         classes.append(at[t, :n][counted])
+        later = seen.pop()
         if t:
-            later = seen[t] * back[:n]
-            move += (ahead[t - 1][:n][counted].T @ later[counted]) * model.move
+            later *= back[:n]
+            move += (ahead[-1][:n][counted].T @ later[counted]) * model.move
             back[:n] = later @ backward
         else:
             start += weights[-1].sum(0)
@@ -310,11 +320,11 @@ def train(training: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> tuple
     for _ in range(rounds):
         def expect(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
             sums = [np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros(model.emit.shape)]
-            for batch in batches:
-                for at in range(0, len(batch), 2000):
-                    rows, *about = overlapping_pieces(_sequences(batch.column(0).slice(at, 2000)))
-                    for total, more in zip(sums, expected_counts(model, classes[rows], *about)):
-                        total += more
+            for batch in _slices(batches):
+                rows, *about = overlapping_pieces(_sequences(batch.column(0)))
+                rows = classes[rows]
+                for total, more in zip(sums, expected_counts(model, rows, *about)):
+                    total += more
             stacked = np.vstack([sums[0][None], sums[1], sums[2]])
             used = np.flatnonzero(stacked.any(1))
             yield pa.RecordBatch.from_arrays(
@@ -357,20 +367,17 @@ def word_states(training: DataFrame, words: Vocabulary, model: Model) -> DataFra
                 ["place", "word", *IN_STATES])
 
         total, own = np.zeros((held, STATES)), model.emit[classes[:held]]
-        for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
-                number: dict[bytes, int] = {}
-                rare = [number.setdefault(w, len(number))
-                        for found in part.column(1).to_pylist() for w in found]
-                codes = _local_codes(_sequences(part.column(0)), rare, held)
-                emit = np.vstack([own, model.emit[[ending_class(w) for w in number]]]
-                                 if number else [own])
-                sums = expected_counts(Model(model.start, model.move, emit),
-                                       *overlapping_pieces(codes))[2]
-                total += sums[:held]
-                if number:
-                    yield rows(np.full(len(number), -1), list(number), sums[held:])
+        for part in _slices(batches):
+            number: dict[bytes, int] = {}
+            rare = [number.setdefault(w.as_py(), len(number)) for w in part.column(1).flatten()]
+            codes = _local_codes(_sequences(part.column(0)), rare, held)
+            emit = np.vstack([own, model.emit[[ending_class(w) for w in number]]]
+                             if number else [own])
+            sums = expected_counts(Model(model.start, model.move, emit),
+                                   *overlapping_pieces(codes))[2]
+            total += sums[:held]
+            if number:
+                yield rows(np.full(len(number), -1), list(number), sums[held:])
         used = np.flatnonzero(total.any(1))
         yield rows(used, [None] * len(used), total[used])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from itertools import product
 from math import log10
@@ -53,6 +54,16 @@ def test_training_rounds_never_lower_the_likelihood():
         last, model = now, hs.Model.from_counts(*hs.expected_counts(model, *hs.overlapping_pieces(sequences)))
 
 
+def test_expected_counts_keep_little_beside_the_states_of_each_word():
+    rng = np.random.default_rng(5)
+    sequences = [rng.integers(0, 7, 500).astype("u4") for _ in range(400)]
+    tracemalloc.start()
+    hs.expected_counts(_model(), *hs.overlapping_pieces(sequences))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * 400 * 500
+
+
 def test_long_texts_are_counted_as_if_in_one_piece(monkeypatch):
     model, rng = _model(), np.random.default_rng(4)
     # States that last, so that what stands before a cut matters behind it.
