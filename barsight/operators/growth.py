@@ -8,7 +8,7 @@ of ln(1 + return)); null and non-positive growth factors are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsight.functions.amounts import lakh_format
@@ -71,7 +71,6 @@ def drawdowns(growth: DataFrame, value_col: str = "Investment_Value_Numeric") ->
         F.col("_w.trough_value").alias("Trough_Value"))
 
 
-def growth_values(frame: DataFrame, principal: float = PRINCIPAL) -> DataFrame:
-    """Investment values from rows carrying the unrounded Growth factor (ties to even)."""
-    return frame.select("Date", "Ticker", round_half_even(
-        F.col("Growth") * F.lit(principal), 0).alias("Investment_Value_Numeric"))
+def investment_value(principal: float = PRINCIPAL) -> Column:
+    """The value of a stake from a row's unrounded Growth factor (ties to even)."""
+    return round_half_even(F.col("Growth") * F.lit(principal), 0)

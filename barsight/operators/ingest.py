@@ -73,20 +73,31 @@ def union_landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
     return bars.select(*BAR_COLUMNS).unionByName(valid_updates(updates).select(*BAR_COLUMNS))
 
 
+def _landed(bars: DataFrame) -> DataFrame:
+    load = F.col("load_id") if "load_id" in bars.columns else F.lit(None)
+    return bars.select(*BAR_COLUMNS, load.isNotNull().cast("int").alias("_is_update"),
+                       load.cast("long").alias("load_id"))
+
+
 def _landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
     """All landed rows with what decides between rows landed at the same time.
 
     Bars that an earlier merge took from an update name its load in ``load_id``.
     """
-    load = F.col("load_id") if "load_id" in bars.columns else F.lit(None)
-    history = bars.select(*BAR_COLUMNS, load.isNotNull().cast("int").alias("_is_update"),
-                          load.cast("long").alias("load_id"))
-    return history.unionByName(valid_updates(updates).withColumn("_is_update", F.lit(1)))
+    return _landed(bars).unionByName(valid_updates(updates).withColumn("_is_update", F.lit(1)))
 
 
 def merge_landings(bars: DataFrame, updates: DataFrame) -> DataFrame:
     """``bar_upsert`` with the load each bar came from, so that later loads can be merged in."""
-    candidates = _landings(bars, updates)
+    return _winners(_landings(bars, updates))
+
+
+def merged_bars(bars: DataFrame) -> DataFrame:
+    """One row per (ticker, sector, trade_date) of bars that may each name their load."""
+    return _winners(_landed(bars))
+
+
+def _winners(candidates: DataFrame) -> DataFrame:
     winner = F.max(F.struct(
         F.col("loaded_at"), F.col("_is_update"), F.col("load_id"),
         nan_to_null("close").alias("close"), F.col("adj_close"), F.col("volume")))

@@ -30,11 +30,12 @@ def series_state(series: DataFrame, window: int = 50) -> DataFrame:
     return with_moving_average(state, window=window).select(*STATE_COLUMNS)
 
 
-def state_tail(state: DataFrame, window: int = 50) -> DataFrame:
-    """Each ticker's last ``window`` state rows."""
-    newest_first = Window.partitionBy("Ticker").orderBy(F.col("Date").desc())
-    return (state.withColumn("_k", F.row_number().over(newest_first))
-            .filter(F.col("_k") <= window).drop("_k"))
+def with_tail(state: DataFrame, window: int = 50) -> DataFrame:
+    """Add ``_tail``: whether a row is among its ticker's last ``window``.
+
+    It looks ahead in date order, as the state does, so it needs no sort of its own.
+    """
+    return state.withColumn("_tail", F.lead(F.lit(True), window).over(by_ticker()).isNull())
 
 
 def extend_state(tail: DataFrame, new_series: DataFrame, window: int = 50) -> DataFrame:

@@ -192,13 +192,15 @@ class UpdateMerger:
         if quarantine is not None:
             quarantine.write.mode("errorifexists").parquet(f"{attempt}/quarantine")
         if self.per_ticker or self.track_series:
-            (prices.withColumn("_bucket", self.bucket_of())
+            # Copies of a bar collapse here once, and not again in every batch.
+            copy = ingest.merged_bars(prices if self.per_ticker else _closes(prices))
+            (copy.withColumn("_bucket", self.bucket_of())
              .write.partitionBy("_bucket").mode("errorifexists").parquet(f"{attempt}/history"))
         for name, fn in self.per_ticker.items():
             fn(prices.drop("load_id")).write.mode("errorifexists").parquet(f"{attempt}/{name}")
         if self.track_series:
-            state = stage(series_state_ops.series_state(price_series(prices)), "series-base")
-            self._write_series(attempt, -1, state, series_state_ops.state_tail(state), "replace")
+            copy = self.spark.read.schema(_HISTORY).parquet(f"{attempt}/history")
+            self._write_series(attempt, -1, _series_state(copy), "replace")
         publish.mark_published(self.spark, attempt, {"upto": upto})
 
     def ensure_base(self) -> None:
@@ -222,21 +224,29 @@ class UpdateMerger:
         self._write_base(last + 1, merge_changes(self.history(), self.changes()),
                          self.quarantine())
 
-    def _write_series(self, attempt: str, batch_id: int, state: DataFrame, tail: DataFrame,
-                      kind: str) -> None:
-        tag = [F.lit(batch_id).cast("long").alias("_batch"), F.lit(kind).alias("_kind")]
-        (growth_ops.growth_values(state).select("*", *tag)
-         .write.mode("append").parquet(f"{attempt}/growth"))
-        tail.select("*", tag[0]).write.mode("append").parquet(f"{attempt}/tail")
+    def _write_series(self, attempt: str, batch_id: int, state: DataFrame, kind: str) -> None:
+        """Write the values of ``state`` and, for each ticker's last 50 rows, their state.
 
-    def _series_parts(self, name: str) -> DataFrame:
-        paths = [f"{self._base_attempt()}/{name}"] + [f"{a}/{name}" for a in self.published()]
+        Rows marked ``_old`` are there for the tail alone: their values are stored already.
+        """
+        old = F.col("_old") if "_old" in state.columns else F.lit(False)
+        marked = series_state_ops.with_tail(state.withColumn("_old", old))
+        value = growth_ops.investment_value().alias("Investment_Value_Numeric")
+        kept = [F.when(F.col("_tail"), F.col(c)).alias(c)
+                for c in series_state_ops.STATE_COLUMNS if c not in ("Date", "Ticker")]
+        (marked.filter(F.col("_tail") | ~F.col("_old"))
+         .select("Date", "Ticker", value, *kept, "_tail", "_old",
+                 F.lit(batch_id).cast("long").alias("_batch"), F.lit(kind).alias("_kind"))
+         .write.mode("append").parquet(f"{attempt}/series"))
+
+    def _series_parts(self) -> DataFrame:
+        paths = [f"{a}/series" for a in [self._base_attempt(), *self.published()]]
         return reduce(DataFrame.unionByName, [self.spark.read.parquet(p) for p in paths])
 
     def series_tails(self) -> DataFrame:
         """Each ticker's last 50 rows of series state, as of its newest batch."""
         self.ensure_base()
-        tails = self._series_parts("tail")
+        tails = self._series_parts().filter("_tail")
         newest = tails.groupBy("Ticker").agg(F.max("_batch").alias("_newest"))
         return (tails.join(newest, "Ticker").filter(F.col("_batch") == F.col("_newest"))
                 .select(*series_state_ops.STATE_COLUMNS))
@@ -254,9 +264,10 @@ class UpdateMerger:
         appended by later batches.
         """
         self.ensure_base()
-        parts = self._series_parts("growth")
-        last_full = (parts.filter(F.col("_kind") == "replace").groupBy("Ticker")
-                     .agg(F.max("_batch").alias("_full")))
+        parts = self._series_parts().filter("NOT _old")
+        # Stored, as Spark then knows how small it is and need not shuffle the values.
+        last_full = stage(parts.filter(F.col("_kind") == "replace").groupBy("Ticker")
+                          .agg(F.max("_batch").alias("_full")), "series-newest")
         # A ticker first seen in an update load has appended rows only.
         full = F.coalesce(F.col("_full"), F.lit(-2).cast("long"))
         kept = parts.join(last_full, "Ticker", "left").filter(
@@ -343,19 +354,16 @@ class UpdateMerger:
         new_series = price_series(arrived.join(appending.withColumnRenamed("Ticker", "ticker"),
                                                "ticker", "left_semi"))
         grown = stage(series_state_ops.extend_state(old, new_series), "series-append")
-        self._write_series(attempt, batch_id, grown,
-                           series_state_ops.state_tail(old.unionByName(grown)), "append")
+        self._write_series(attempt, batch_id, old.withColumn("_old", F.lit(True)).unionByName(
+            grown.withColumn("_old", F.lit(False))), "append")
         # At most ``buckets`` values: the bucket list is bounded by construction.
         buckets = sorted(r[0] for r in refreshing.select(self.bucket_of("Ticker").alias("b"))
                          .distinct().collect())
         if buckets:
-            merged = merge_changes(self._history_buckets(buckets),
-                                   self.changes(self.published() + [attempt], buckets))
-            bars = merged.join(refreshing.withColumnRenamed("Ticker", "ticker"), "ticker",
-                               "left_semi")
-            state = stage(series_state_ops.series_state(price_series(bars)), "series-full")
-            self._write_series(attempt, batch_id, state, series_state_ops.state_tail(state),
-                               "replace")
+            changed = ingest.merged_bars(_closes(self.changes(self.published() + [attempt], buckets)))
+            bars = _closes(self._history_buckets(buckets)).unionByName(changed).join(
+                refreshing.withColumnRenamed("Ticker", "ticker"), "ticker", "left_semi")
+            self._write_series(attempt, batch_id, _series_state(bars), "replace")
 
     def start(self, stream: DataFrame, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:
@@ -375,6 +383,21 @@ _CHANGE_SCHEMA = ("trade_date date, ticker string, sector string, close double,
                   "adj_close double, volume long, loaded_at timestamp, load_id long")
 
 
+def _closes(bars: DataFrame) -> DataFrame:
+    """Bars without the figures that the series state does not use, nor the choice of a close."""
+    return bars.select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                         if f.name in ("adj_close", "volume") else F.col(f.name) for f in _HISTORY])
+
+
+def _series_state(bars: DataFrame) -> DataFrame:
+    """The series state of bars without large groups of copies.
+
+    They are shuffled once, by ticker, which serves the merge, the series and its windows.
+    """
+    merged = ingest.merged_bars(_closes(bars).repartition("ticker"))
+    return series_state_ops.series_state(price_series(merged))
+
+
 def merge_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert already validated change rows into the history (batch upsert's winner rule).
 

@@ -184,3 +184,15 @@ def test_latest_per_key_without_batches_is_an_empty_table(spark):
                                "Ticker string, Rows long")
     assert sink.table().count() == 0
     assert sink.table().columns == ["Ticker", "Rows"]
+
+
+def test_copies_of_a_bar_are_kept_once_and_series_are_shuffled_once(spark):
+    root = work_dir(spark, "test-stream-copies")
+    hist = history(spark)
+    hist.union(hist).union(hist).write.parquet(f"{root}/history")
+    merger = stream.UpdateMerger(spark, f"{root}/history", f"{root}/state", track_series=True)
+    merger.ensure_base()
+    copy = spark.read.parquet(f"{merger._base_attempt()}/history")
+    assert copy.count() == hist.count() == merger.current_growth().count()
+    plan = stream._series_state(copy)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
