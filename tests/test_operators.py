@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import math
 
@@ -15,7 +16,7 @@ from barsight.functions.labels import (NEUTRAL, STRONG_BEARISH, STRONG_BULLISH,
 from barsight.functions.landing import landed_date, rejection_reason
 from barsight.functions.numeric import round_half_even, round_half_up
 from barsight.operators import correlation as corr
-from barsight.operators import growth, risk
+from barsight.operators import dashboard, growth, risk
 from barsight.operators.ranking import numbered
 from barsight.operators.series import price_series, with_moving_average, with_returns
 from barsight.schemas import DAILY_BARS
@@ -394,3 +395,18 @@ def test_trailing_figures_take_each_tickers_frames_together(spark):
         # Window frames would add up ten rows again for every row.
         assert "Window" not in rows._jdf.queryExecution().executedPlan().toString()
         assert rows.count() == 120 and rows.filter(F.col(rows.columns[2]).isNotNull()).count() == 93
+
+
+def test_rows_of_one_large_sector_are_made_in_several_tasks(spark):
+    risk_rows = spark.createDataFrame(
+        [(f"T{i}", "Banks", float(i), 1.0) for i in range(40)],
+        "Ticker string, Sector string, Volatility_Annual_Pct double, Return_Annual_Pct double")
+    screens = spark.createDataFrame(
+        [(i, None if i % 2 else ["Banks", "Banks", "Steel"]) for i in range(100)] + [(100, [])],
+        "screen_id long, sectors array<string>")
+    got = dashboard.screen_risk_views(risk_rows.coalesce(1), screens)
+    made = got.select("screen_id", "Ticker", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.screen_id, r.Ticker) for r in made) == sorted(
+        (s, f"T{i}") for s in range(100) for i in range(40))
+    shares = collections.Counter(r.task for r in made)
+    assert max(shares.values()) < len(made) / 3
