@@ -51,6 +51,11 @@ def test_refresh_all_publishes_four_outputs_with_their_counts(spark, sf01):
     assert out["signals"] == bars.filter(F.col("trade_date") == latest).select("ticker").distinct().count()
 
 
+def test_matrix_table_is_stored_small(spark, sf01):
+    files = correlation.correlation_pairwise(spark, sf01).select("_metadata.file_name").distinct()
+    assert all(name.endswith(".zstd.parquet") for name, in files.collect())
+
+
 def test_unmarked_run_is_never_current(spark, sf01):
     root = work_dir(spark, "test-publish")
     done = plans.refresh_all(spark, f"{sf01}/daily_bars.parquet", root)
