@@ -56,6 +56,12 @@ def test_matrix_table_is_stored_small(spark, sf01):
     assert all(name.endswith(".zstd.parquet") for name, in files.collect())
 
 
+def test_published_matrix_is_stored_small(spark, sf01):
+    done = plans.refresh_all(spark, f"{sf01}/daily_bars.parquet", work_dir(spark, "test-small"))
+    files = spark.read.parquet(f"{done.run_dir}/correlation").select("_metadata.file_name").distinct()
+    assert all(name.endswith(".zstd.parquet") for name, in files.collect())
+
+
 def test_unmarked_run_is_never_current(spark, sf01):
     root = work_dir(spark, "test-publish")
     done = plans.refresh_all(spark, f"{sf01}/daily_bars.parquet", root)
